@@ -116,8 +116,8 @@ def driving_features(
     )
 
 
-def grade_columns(thresholds: Thresholds = DEFAULT) -> list[Column]:
-    """The four event levels as columns over the feature columns."""
+def grade_levels(thresholds: Thresholds = DEFAULT) -> dict[str, Column]:
+    """The four event levels (0, 1 or 2) as expressions over the feature columns."""
     t = thresholds
     yaw, jerk = F.col("yaw_rate"), F.col("jerk")
     dv, ds, ov = F.col("speed_variation"), F.col("steering_variation"), F.col("overspeed_value")
@@ -157,12 +157,17 @@ def grade_columns(thresholds: Thresholds = DEFAULT) -> list[Column]:
         )
         .otherwise(0)
     )
-    return [
-        braking.cast("int").alias("hard_braking"),
-        acceleration.cast("int").alias("hard_acceleration"),
-        overspeeding.cast("int").alias("overspeeding"),
-        steering.cast("int").alias("aggressive_steering"),
-    ]
+    return {
+        "hard_braking": braking,
+        "hard_acceleration": acceleration,
+        "overspeeding": overspeeding,
+        "aggressive_steering": steering,
+    }
+
+
+def grade_columns(thresholds: Thresholds = DEFAULT) -> list[Column]:
+    """The four event levels as named int columns."""
+    return [c.cast("int").alias(n) for n, c in grade_levels(thresholds).items()]
 
 
 def grade_events(features: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:

@@ -115,3 +115,41 @@ def with_previous(
         )
         out_cols += [p1.alias(f"__p1_{c}"), p2.alias(f"__p2_{c}")]
     return joined.select(*out_cols)
+
+
+def with_prior_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    tick: str,
+    block_ticks: int,
+) -> DataFrame:
+    """Add ``__prior_max``: the largest ``value`` among the earlier rows of the same key.
+
+    Rows are split into blocks of ``block_ticks`` along ``tick`` (the leading
+    order column); the maximum inside a block comes from a window over the
+    block, the maximum of all earlier blocks from a small per-block summary.
+    """
+    keys = list(keys)
+    part_cols: list[str] = []
+    extra: list[Column] = []
+    for i, k in enumerate(keys):
+        val, isnull, cols = _null_safe(df, k, i)
+        part_cols += [val, isnull]
+        extra += cols
+    block = F.when(F.col(tick).isNull(), F.lit(NULL_BLOCK)).otherwise(
+        F.floor(F.col(tick) / F.lit(block_ticks))
+    )
+    base = df.select("*", *extra, block.alias("__blk"))
+    blk_cols = part_cols + ["__blk"]
+    w = Window.partitionBy(*blk_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = base.select("*", F.max(value).over(w).alias("__in"))
+    summary = base.groupBy(*blk_cols).agg(F.max(value).alias("__bmax"))
+    sw = Window.partitionBy(*part_cols).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*blk_cols, F.max("__bmax").over(sw).alias("__carry"))
+    joined = inside.join(carry, on=blk_cols, how="left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.greatest(F.col("__in"), F.col("__carry")).alias("__prior_max"),
+    )

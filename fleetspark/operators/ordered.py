@@ -45,8 +45,9 @@ def with_previous(
 ) -> DataFrame:
     """Add the values of ``columns`` in the two preceding rows of each key.
 
-    Adds ``__first`` (no preceding row), and ``__p1_<c>`` / ``__p2_<c>`` for
-    every column ``c`` (null when that row does not exist).  ``order`` must
+    Adds ``__first`` (no preceding row), ``__pos`` (the row's position in the
+    key as a sortable (block, row) struct), and ``__p1_<c>`` / ``__p2_<c>``
+    for every column ``c`` (null when that row does not exist).  ``order`` must
     start with ``tick`` ascending, nulls first; rows are blocked by
     ``floor(tick / block_ticks)``.  ``block_ticks=None`` uses one window per
     key, which is cheaper when no key is large.
@@ -54,7 +55,10 @@ def with_previous(
     keys = list(keys)
     if block_ticks is None:
         w = Window.partitionBy(*keys).orderBy(*order)
-        out = df.withColumn("__first", F.row_number().over(w) == 1)
+        rn = F.row_number().over(w)
+        out = df.withColumn("__first", rn == 1).withColumn(
+            "__pos", F.struct(F.lit(0).cast("bigint").alias("blk"), rn.alias("rn"))
+        )
         for c in columns:
             out = out.withColumn(f"__p1_{c}", F.lag(c, 1).over(w))
             out = out.withColumn(f"__p2_{c}", F.lag(c, 2).over(w))
@@ -106,6 +110,7 @@ def with_previous(
     rn = F.col("__rn")
     out_cols = [F.col(c) for c in df.columns]
     out_cols.append(((rn == 1) & F.col("__c1").isNull()).alias("__first"))
+    out_cols.append(F.struct(F.col("__blk").alias("blk"), rn.alias("rn")).alias("__pos"))
     for c in columns:
         p1 = F.when(rn >= 2, F.col(f"__l1_{c}")).otherwise(F.col("__c1")[c])
         p2 = (
@@ -153,3 +158,31 @@ def with_prior_max(
         *[F.col(c) for c in df.columns],
         F.greatest(F.col("__in"), F.col("__carry")).alias("__prior_max"),
     )
+
+
+
+def last_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n: int = 2,
+    block_ticks: int = 256,
+) -> DataFrame:
+    """The last ``n`` rows of every key, ordering by the ``order`` columns ascending, nulls first.
+
+    ``order[0]`` is the tick.  Each block of ticks first keeps its own last
+    ``n`` rows; only those few candidates per block are then ranked per key,
+    so no task holds a whole key.
+    """
+    keys = list(keys)
+    tick = order[0]
+    block = F.when(F.col(tick).isNull(), F.lit(NULL_BLOCK)).otherwise(
+        F.floor(F.col(tick) / F.lit(block_ticks))
+    )
+    backwards = [F.col(c).desc_nulls_last() for c in order]
+    with_block = df.select("*", block.alias("__blk"))
+    w_block = Window.partitionBy(*keys, "__blk").orderBy(*backwards)
+    cand = with_block.select("*", F.row_number().over(w_block).alias("__r")).where(F.col("__r") <= n)
+    w_key = Window.partitionBy(*keys).orderBy(F.col("__blk").desc(), *backwards)
+    ranked = cand.select("*", F.row_number().over(w_key).alias("__k"))
+    return ranked.where(F.col("__k") <= n).drop("__blk", "__r", "__k")

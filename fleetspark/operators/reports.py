@@ -46,36 +46,35 @@ def score_lists(typed: DataFrame) -> DataFrame:
     )
 
 
-def feature_series(
-    features: DataFrame, keys: Sequence[str] = ("trip",), block_ticks: int = 256
-) -> DataFrame:
+def _field(name: str):
+    """A one-argument lambda picking a struct field (for ``F.transform``)."""
+    return lambda r: r[name]
+
+
+def feature_series(features: DataFrame, keys: Sequence[str] = ("trip",)) -> DataFrame:
     """Seven parallel arrays per key: ticks and the six features in sample order.
 
-    ``features`` must carry every telemetry column (for the order) and the
-    six features.  Rows are first sorted inside blocks of ticks, then the
-    sorted blocks are concatenated, so a long trip is sorted by many tasks.
+    ``features`` carries ``position`` from the look-back, so element i of
+    every array describes the same row even among exact repeats.  Rows are
+    sorted inside each block of ticks first, then the sorted blocks are
+    concatenated, so a long trip is sorted by many tasks.
     """
-    order_fields = ["timestamp"] + TIE_BREAKERS
     row = F.struct(
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_fields)],
-        *[F.col(c) for c in FEATURE_COLUMNS],
-    )
-    block = F.when(F.col("timestamp").isNull(), F.lit(None)).otherwise(
-        F.floor(F.col("timestamp") / F.lit(block_ticks))
+        F.col("position.rn").alias("rn"), F.col("timestamp"), *[F.col(c) for c in FEATURE_COLUMNS]
     )
-    blocks = features.groupBy(*keys, block.alias("blk")).agg(
+    blocks = features.groupBy(*keys, F.col("position.blk").alias("blk")).agg(
         F.sort_array(F.collect_list(row)).alias("rows")
     )
     whole = blocks.groupBy(*keys).agg(
         F.flatten(
             F.transform(
-                F.sort_array(F.collect_list(F.struct("blk", "rows"))), lambda b: b["rows"]
+                F.sort_array(F.collect_list(F.struct("blk", "rows"))), _field("rows")
             )
         ).alias("rows")
     )
     series = F.struct(
-        F.transform("rows", lambda r: r["o0"]).alias("timestamp"),
-        *[F.transform("rows", lambda r, c=c: r[c]).alias(c) for c in FEATURE_COLUMNS],
+        F.transform("rows", _field("timestamp")).alias("timestamp"),
+        *[F.transform("rows", _field(c)).alias(c) for c in FEATURE_COLUMNS],
     )
     return whole.select(*keys, series.alias("input_data"))
 

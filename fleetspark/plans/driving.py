@@ -136,7 +136,7 @@ def overspeed_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each trip's ticks and six features as parallel arrays in time order."""
     features = dv.driving_features(
-        telemetry(spark, base_dir), TRIP, keep=dv.TELEMETRY_COLUMNS
+        telemetry(spark, base_dir), TRIP, keep=("trip", "timestamp"), position=True
     )
     return reports.feature_series(features)
 
@@ -175,8 +175,9 @@ def trip_score_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driving_report_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report row per trip: event counts, score list and feature series."""
-    features = dv.driving_features(telemetry(spark, base_dir), TRIP, keep=dv.TELEMETRY_COLUMNS)
-    features = features.persist()
+    features = dv.driving_features(
+        telemetry(spark, base_dir), TRIP, keep=("trip", "timestamp"), position=True
+    ).persist()
     counts = dv.event_counts(dv.grade_events(features), TRIP)
     series = reports.feature_series(features)
     scores = reports.score_lists(score_table(spark, base_dir))
@@ -219,3 +220,91 @@ def approx_speed_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
             F.col("q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+def score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit score ~ per-bucket event counts by least squares; save and return the coefficients."""
+    from fleetspark.operators.models import least_squares
+
+    examples = score_table(spark, base_dir).where(
+        F.col("valid") & F.col("trip").isNotNull() & F.col("bucket").isNotNull()
+    )
+    events = dv.driving_events(telemetry(spark, base_dir), TRIP, keep=("trip", "timestamp"))
+    counts = reports.bucket_event_counts(events)
+    joined = examples.join(counts, ["trip", "bucket"], "left").select(
+        "score", *[F.coalesce(F.col(e), F.lit(0)).alias(e) for e in dv.EVENT_COLUMNS]
+    )
+    model = least_squares(spark, joined, dv.EVENT_COLUMNS, "score")
+    target = os.path.join(run_dir(spark, "score_model"), "coefficients")
+    model.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+STYLE_FEATURES = [
+    "braking_per_1000", "acceleration_per_1000", "overspeeding_per_1000", "steering_per_1000",
+    "avg_speed", "max_speed", "speed_stddev",
+]
+
+
+def trip_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-trip event rates and speed profile."""
+    events = dv.driving_events(telemetry(spark, base_dir), TRIP, keep=("trip", "timestamp", "speed"))
+    per_trip = events.groupBy("trip").agg(
+        F.count(F.lit(1)).alias("samples"),
+        *dv.event_count_columns(),
+        F.avg("speed").alias("avg_speed"),
+        F.max("speed").cast("double").alias("max_speed"),
+        F.stddev_samp("speed").alias("speed_stddev"),
+    )
+    names = ["braking", "acceleration", "overspeeding", "steering"]
+    return per_trip.select(
+        "trip", "samples",
+        *[(F.col(e) * 1000.0 / F.col("samples")).alias(f"{n}_per_1000")
+          for e, n in zip(dv.EVENT_COLUMNS, names)],
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ["avg_speed", "max_speed", "speed_stddev"]],
+    )
+
+
+def driving_style_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Trips grouped into ``k`` driving styles by k-means on event rates and speed profile."""
+    from fleetspark.operators.models import style_clusters
+
+    return style_clusters(trip_profiles(spark, base_dir), STYLE_FEATURES, k=k)
+
+
+def incremental_grading(spark: SparkSession, base_dir: str, passes: int = 2) -> DataFrame:
+    """Grade the store in passes over its arrival order, carrying each trip's last rows between passes.
+
+    Arrival order is the row position in the stored files (files in name
+    order).  Each pass takes the next share of rows after the previous
+    pass's cursor; the carry (two rows per trip) is checkpointed between
+    passes so lineage stays short.  Returns the union of all passes.
+    """
+    stored = telemetry(spark, base_dir).select(
+        *dv.TELEMETRY_COLUMNS,
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )
+    # One row per stored file: where each file starts in arrival order.
+    files = stored.groupBy("__file").agg(F.count(F.lit(1)).alias("n")).orderBy("__file").collect()
+    starts, total = [], 0
+    for f in files:
+        starts += [F.lit(f["__file"]), F.lit(total)]
+        total += f["n"]
+    if not files:
+        return dv.driving_events(stored.select(*dv.TELEMETRY_COLUMNS), TRIP)
+    arrival = F.create_map(*starts)[F.col("__file")] + F.col("__row")
+    numbered = stored.select(*dv.TELEMETRY_COLUMNS, arrival.alias("__arrival"))
+    size = -(-total // passes)
+    carry, outputs = None, []
+    for p in range(passes):
+        batch = numbered.where(
+            (F.col("__arrival") >= p * size) & (F.col("__arrival") < (p + 1) * size)
+        ).drop("__arrival")
+        events, carry = dv.grade_increment(batch, carry)
+        carry = carry.checkpoint(eager=True)
+        outputs.append(events)
+    result = outputs[0]
+    for o in outputs[1:]:
+        result = result.unionByName(o)
+    return result

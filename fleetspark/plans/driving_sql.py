@@ -209,3 +209,15 @@ scores AS (
 SELECT c.trip, c.hard_braking, c.hard_acceleration, c.overspeeding, c.aggressive_steering,
   coalesce(s.scored_buckets, 0) AS scored_buckets, s.avg_score
 FROM counts c LEFT JOIN scores s ON c.trip = s.trip"""
+
+FEATURE_SERIES_SQL = GRADED_BY_TRIP + """
+SELECT trip, struct_pack(
+  timestamp := list(timestamp ORDER BY rn),
+  acceleration := list(acceleration ORDER BY rn),
+  jerk := list(jerk ORDER BY rn),
+  speed_variation := list(CAST(speed_variation AS BIGINT) ORDER BY rn),
+  steering_variation := list(CAST(steering_variation AS BIGINT) ORDER BY rn),
+  overspeed_value := list(CAST(overspeed_value AS BIGINT) ORDER BY rn),
+  yaw_rate := list(yaw_rate ORDER BY rn)
+) AS input_data
+FROM g GROUP BY trip"""

@@ -38,6 +38,7 @@ CASES = [
     ("score_table_load", plans.score_table_load, sql.SCORE_TABLE_LOAD_SQL),
     ("score_list", plans.score_list, sql.SCORE_LIST_SQL),
     ("trip_score_events", plans.trip_score_events, sql.TRIP_SCORE_EVENTS_SQL),
+    ("feature_series", plans.feature_series, sql.FEATURE_SERIES_SQL),
 ]
 
 
@@ -134,3 +135,35 @@ def test_feature_series_lists_are_parallel(spark, sf_odd):
     for r in lens:
         assert len(set(r)) == 1
     assert series.count() == counts.count()
+
+
+def test_score_regression_matches_numpy(spark, sf_odd):
+    import numpy as np
+
+    coef = {r.term: r.coefficient for r in plans.score_regression(spark, sf_odd).collect()}
+    events = dv.driving_events(plans.telemetry(spark, sf_odd), ("trip",), keep=("trip", "timestamp"))
+    from fleetspark.operators import reports
+    counts = reports.bucket_event_counts(events)
+    ex = plans.score_table(spark, sf_odd).where("valid AND trip IS NOT NULL AND bucket IS NOT NULL")
+    rows = ex.join(counts, ["trip", "bucket"], "left").fillna(0, subset=dv.EVENT_COLUMNS).select(
+        "score", *dv.EVENT_COLUMNS).collect()
+    x = np.array([[1.0] + [float(r[e]) for e in dv.EVENT_COLUMNS] for r in rows])
+    y = np.array([r.score for r in rows])
+    want = np.linalg.lstsq(x, y, rcond=None)[0]
+    for term, w in zip(["intercept", *dv.EVENT_COLUMNS], want):
+        assert abs(coef[term] - w) < 1e-6 * max(1.0, abs(w))
+
+
+def test_single_pass_incremental_equals_batch(spark, sf_odd):
+    one = plans.incremental_grading(spark, sf_odd, passes=1)
+    batch = plans.driving_events_by_trip(spark, sf_odd)
+    assert one.exceptAll(batch).count() == 0 and batch.exceptAll(one).count() == 0
+    three = plans.incremental_grading(spark, sf_odd, passes=3)
+    assert three.count() == batch.count()
+
+
+def test_style_clusters_cover_every_trip(spark, sf_odd):
+    styles = plans.driving_style_clusters(spark, sf_odd, k=3)
+    trips = plans.row_counts_by_trip(spark, sf_odd)
+    assert styles.count() == trips.count()
+    assert {r.style for r in styles.select("style").distinct().collect()} <= {0, 1, 2}

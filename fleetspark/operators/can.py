@@ -259,7 +259,7 @@ def frame_gaps(frames: DataFrame, gap_seconds: int = 600, block_hours: int = 1)
     )
     prev = with_previous(
         times, keys, [F.col("tick").asc_nulls_first()], ["ts"], tick="tick",
-        block_ticks=block_hours * 3600 * 1_000_000,
+        block_ticks="auto", auto_block=block_hours * 3600 * 1_000_000,
     )
     gap = (F.unix_micros("ts") - F.unix_micros("__p1_ts")) / 1_000_000.0
     return prev.where(F.col("__p1_ts").isNotNull() & (gap > gap_seconds)).select(

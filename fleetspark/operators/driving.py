@@ -74,7 +74,7 @@ def driving_features(
     df: DataFrame,
     keys: Sequence[str] = ("weather",),
     thresholds: Thresholds = DEFAULT,
-    block_ticks: int | None = 256,
+    block_ticks: int | str | None = "auto",
     keep: Sequence[str] = ("trip", "timestamp", "weather"),
     position: bool = False,
 ) -> DataFrame:
@@ -182,7 +182,7 @@ def driving_events(
     df: DataFrame,
     keys: Sequence[str] = ("weather",),
     thresholds: Thresholds = DEFAULT,
-    block_ticks: int | None = 256,
+    block_ticks: int | str | None = "auto",
     keep: Sequence[str] = ("trip", "timestamp", "weather"),
 ) -> DataFrame:
     """Features and event levels of every telemetry row (lags within ``keys``)."""
@@ -238,7 +238,7 @@ def event_flags(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def grade_increment(
     new_rows: DataFrame, carry: DataFrame | None, thresholds: Thresholds = DEFAULT,
-    block_ticks: int | None = 256,
+    block_ticks: int | str | None = "auto",
 ) -> tuple[DataFrame, DataFrame]:
     """Grade rows added since the last pass, continuing look-backs within each trip.
 
@@ -259,6 +259,6 @@ def grade_increment(
     events = graded.where(~F.col("__carried")).drop("__carried")
     next_carry = last_rows(
         rows.drop("__carried"), ["trip"], ["timestamp", *TIE_BREAKERS], n=2,
-        block_ticks=block_ticks or 256,
+        block_ticks=block_ticks if isinstance(block_ticks, int) else 256,
     )
     return events, next_carry

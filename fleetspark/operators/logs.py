@@ -213,7 +213,7 @@ def request_pairs(parsed: DataFrame, hour_blocks: int = 1) -> DataFrame:
     prev = with_previous(
         events.select("*", F.struct("is_request", "method", "event_time", "file_path", "line_no").alias("me")),
         ["service", "endpoint"], order, ["me"], tick="tick",
-        block_ticks=hour_blocks * 3600 * 1_000_000,
+        block_ticks="auto", auto_block=hour_blocks * 3600 * 1_000_000,
     )
     done = prev.where(~F.col("is_request") & F.coalesce(F.col("__p1_me.is_request"), F.lit(False)))
     completed = done.select(

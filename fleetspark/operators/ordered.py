@@ -35,13 +35,36 @@ def _null_safe(df: DataFrame, key: str, i: int) -> tuple[str, str, list[Column]]
     return val, isnull, cols
 
 
+# Keys with at most this many rows are looked back with one window per key;
+# larger keys are split into tick blocks.  A window partition is buffered by
+# one task (spilling to disk), so this bounds the work of any single task.
+MAX_KEY_ROWS = 2_000_000
+
+
+def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the most frequent key (one partial-then-final aggregate over the key columns)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def choose_block_ticks(
+    df: DataFrame, keys: Sequence[str], block_ticks, auto_block: int = 256,
+    max_key_rows: int = MAX_KEY_ROWS,
+) -> int | None:
+    """Resolve ``block_ticks="auto"``: ``auto_block`` when some key exceeds ``max_key_rows``, else none."""
+    if block_ticks != "auto":
+        return block_ticks
+    return None if largest_key_rows(df, keys) <= max_key_rows else auto_block
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     columns: Sequence[str],
     tick: str = "timestamp",
-    block_ticks: int | None = 256,
+    block_ticks: int | str | None = "auto",
+    auto_block: int = 256,
 ) -> DataFrame:
     """Add the values of ``columns`` in the two preceding rows of each key.
 
@@ -50,9 +73,11 @@ def with_previous(
     for every column ``c`` (null when that row does not exist).  ``order`` must
     start with ``tick`` ascending, nulls first; rows are blocked by
     ``floor(tick / block_ticks)``.  ``block_ticks=None`` uses one window per
-    key, which is cheaper when no key is large.
+    key, which is cheaper when no key is large; ``"auto"`` picks between the
+    two by the size of the largest key.
     """
     keys = list(keys)
+    block_ticks = choose_block_ticks(df, keys, block_ticks, auto_block)
     if block_ticks is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         rn = F.row_number().over(w)
@@ -128,15 +153,22 @@ def with_prior_max(
     order: Sequence[Column],
     value: str,
     tick: str,
-    block_ticks: int,
+    block_ticks: int | str | None = "auto",
+    auto_block: int = 3600 * 1_000_000,
 ) -> DataFrame:
     """Add ``__prior_max``: the largest ``value`` among the earlier rows of the same key.
 
     Rows are split into blocks of ``block_ticks`` along ``tick`` (the leading
     order column); the maximum inside a block comes from a window over the
     block, the maximum of all earlier blocks from a small per-block summary.
+    ``block_ticks`` None uses one window per key; ``"auto"`` decides by the
+    size of the largest key.
     """
     keys = list(keys)
+    block_ticks = choose_block_ticks(df, keys, block_ticks, auto_block)
+    if block_ticks is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", F.max(value).over(w).alias("__prior_max"))
     part_cols: list[str] = []
     extra: list[Column] = []
     for i, k in enumerate(keys):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators.driving import TELEMETRY_COLUMNS, sample_order
+from fleetspark.operators.ordered import choose_block_ticks, with_previous, with_prior_max
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
@@ -53,27 +54,34 @@ def telemetry_quality(df: DataFrame) -> DataFrame:
     )
 
 
-def overspeed_episodes(df: DataFrame, limit: int = 90) -> DataFrame:
+def overspeed_episodes(
+    df: DataFrame, limit: int = 90, block_ticks: int | str | None = "auto"
+) -> DataFrame:
     """Maximal runs of consecutive samples above ``limit`` within each trip.
 
-    Runs are found as islands: the difference between a row's position in
-    the trip and its position among the trip's fast rows is constant along
-    a run.  A null speed ends a run.
+    A run starts at a fast row whose previous row (in sample order) is not
+    fast; every fast row belongs to the latest start at or before it.  Both
+    steps use blocked look-backs, so a long trip is spread over many tasks.
+    A null speed ends a run.
     """
     fast = F.coalesce(F.col("speed") > limit, F.lit(False))
-    w_all = Window.partitionBy("trip").orderBy(*sample_order())
-    w_fast = Window.partitionBy("trip", "__fast").orderBy(*sample_order())
-    marked = df.select("trip", "timestamp", "speed", "steering_angle", "weather",
-                       "accel_x", "accel_y", "accel_z", "gyro_x", "gyro_y", "gyro_z",
-                       fast.alias("__fast"))
-    islands = marked.select(
-        "trip", "timestamp", "speed", "__fast",
-        (F.row_number().over(w_all) - F.row_number().over(w_fast)).alias("__island"),
-        F.row_number().over(w_all).alias("__pos"),
-    ).where("__fast")
-    return islands.groupBy("trip", "__island").agg(
+    marked = df.select(*TELEMETRY_COLUMNS, fast.alias("__fast"))
+    block_ticks = choose_block_ticks(df, ["trip"], block_ticks)
+    prev = with_previous(marked, ["trip"], sample_order(), ["__fast"], block_ticks=block_ticks)
+    starts = F.col("__fast") & ~F.coalesce(F.col("__p1___fast"), F.lit(False))
+    flagged = prev.select(
+        *TELEMETRY_COLUMNS, "__fast", "__pos",
+        F.when(starts, F.col("__pos")).alias("__start"),
+    )
+    # Order by the look-back's own positions, so exact repeats keep one order.
+    latest = with_prior_max(
+        flagged, ["trip"], [F.col("__pos")], "__start", tick="timestamp", block_ticks=block_ticks
+    )
+    episode = F.greatest(F.col("__start"), F.col("__prior_max"))
+    fast_rows = latest.where("__fast").select("trip", "timestamp", "speed", "__pos", episode.alias("__ep"))
+    return fast_rows.groupBy("trip", "__ep").agg(
         F.min_by("timestamp", "__pos").alias("start_tick"),
         F.max_by("timestamp", "__pos").alias("end_tick"),
         F.count(F.lit(1)).alias("samples"),
         F.max("speed").alias("max_speed"),
-    ).drop("__island")
+    ).drop("__ep")

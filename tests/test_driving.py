@@ -122,7 +122,11 @@ def test_event_flags_total_has_no_unpartitioned_window(spark, sf_small):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "partial_sum" in lines[i + 1]
-    assert "Window [" not in plan or "SinglePartition" not in plan.split("Window [")[0]
+    # No window runs without a partition key (which would put every row in one task).
+    import re
+    for line in lines:
+        if "Window [" in line:
+            assert not re.search(r"\], \[\](, \[|$)", line)
 
 
 def test_feature_series_lists_are_parallel(spark, sf_odd):
@@ -167,3 +171,24 @@ def test_style_clusters_cover_every_trip(spark, sf_odd):
     trips = plans.row_counts_by_trip(spark, sf_odd)
     assert styles.count() == trips.count()
     assert {r.style for r in styles.select("style").distinct().collect()} <= {0, 1, 2}
+
+
+@pytest.mark.parametrize("block_ticks", [2, 7])
+def test_blocked_episodes_equal_plain(spark, sf_odd, block_ticks):
+    from fleetspark.operators import quality
+
+    t = plans.telemetry(spark, sf_odd)
+    a = quality.overspeed_episodes(t, block_ticks=block_ticks)
+    b = quality.overspeed_episodes(t, block_ticks=None)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_blocked_prior_max_equals_plain(spark, sf_odd):
+    from fleetspark.operators.ordered import with_prior_max
+
+    t = plans.telemetry(spark, sf_odd)
+    order = dv.sample_order()
+    a = with_prior_max(t, ["trip"], order, "speed", tick="timestamp", block_ticks=5)
+    b = with_prior_max(t, ["trip"], order, "speed", tick="timestamp", block_ticks=None)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -463,3 +463,9 @@ def cleared_codes(fields: DataFrame) -> DataFrame:
     return scanned.select(
         "vin", "ecuName", F.explode("gone").alias("diagnosticTroubleCode"), "scanned_at", "cleared_at"
     ).distinct()
+
+
+def route_documents(fields: DataFrame, routes=None) -> dict[str, DataFrame]:
+    """Fan one parsed input out to one table per route (persist ``fields`` when writing several)."""
+    routes = routes or list(TARGETS) + ["hardware_requests"]
+    return {name: route(fields, name) for name in routes}

@@ -94,13 +94,18 @@ def service_name(path: Column | str = "file_path") -> Column:
 
 
 def distinct_per_service(parsed: DataFrame) -> DataFrame:
-    """Well-formed lines with service and event_time, a line text repeated within a service kept once."""
-    rows = parsed.where(~F.col("blank") & F.col("reason").isNull()).select(
-        service_name("file_path").alias("service"), "text", "v"
+    """Well-formed lines with service and event_time, a line text repeated within a service kept once.
+
+    Only (service, text) is shuffled for the de-duplication; the surviving
+    lines are parsed again afterwards, which is cheaper than moving the
+    parsed values through the shuffle.
+    """
+    once = (
+        parsed.where(~F.col("blank") & F.col("reason").isNull())
+        .select(service_name("file_path").alias("service"), "text")
+        .distinct()
     )
-    # Identical text gives identical fields, so any copy may stand for the group.
-    once = rows.groupBy("service", "text").agg(F.any_value("v").alias("v"))
-    return once.select(
+    return once.select("service", F.try_parse_json("text").alias("v")).select(
         "service", *log_fields()
     ).select("*", parse_iso_instant(F.col("@timestamp")).alias("event_time"))
 

@@ -50,7 +50,7 @@ def read_log_lines(spark: SparkSession, path: str, glob: str = "*.log", recursiv
     """
     files = (
         spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", recursive)
-        .option("wholetext", True).text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )
     # A final newline ends the last line rather than starting an empty one.
@@ -73,7 +73,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | s
     """
     if schema is not None:
         return spark.read.schema(schema).option("multiLine", True).json(path)
-    whole = spark.read.option("wholetext", True).text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.try_parse_json("value").alias("root")
     )
     return whole.select(

@@ -87,6 +87,18 @@ def flattened_leaves(bodies: pd.Series) -> pd.Series:
     return bodies.map(flatten_array_text)
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each evaluated exactly once per row.
+
+    Filters on a plain projection are pushed below it by substituting the
+    column's expression, so an expensive parse used in a filter and in the
+    output would run twice.  Producing the columns from a one-element
+    generator stops that substitution.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def decode_json(df: DataFrame, schema: T.StructType | str, column: str = "value") -> DataFrame:
     """Bytes or text -> JSON -> typed fields, as ``data``."""
     text = F.col(column).cast("string")
@@ -112,6 +124,34 @@ def json_kind(v: Column) -> Column:
     )
 
 
+def json_kind_of_text(text: Column, parsed: Column) -> Column:
+    """The JSON type of ``text`` (already trimmed) given its parsed variant (null when invalid).
+
+    Reads only the first character, where ``json_kind`` walks the whole value.
+    """
+    first = F.substring(text, 1, 1)
+    return (
+        F.when(parsed.isNull(), F.lit(None))
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "n", "null")
+        .otherwise("number")
+    )
+
+
+def container_kind(v: Column) -> Column:
+    """'object', 'array', 'null' or 'scalar' for a variant, looking at its top level only."""
+    return (
+        F.when(v.isNull(), F.lit(None))
+        .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), "object")
+        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), "array")
+        .when(F.is_variant_null(v), "null")
+        .otherwise("scalar")
+    )
+
+
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 

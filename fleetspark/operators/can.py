@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.functions.jsontext import evaluate_once
 from fleetspark.functions.time import floor_utc, utc_date
-from fleetspark.operators.ordered import with_previous
+from fleetspark.operators.ordered import choose_block_ticks, with_previous
 
 BIT31 = 2**31
 
@@ -122,29 +123,81 @@ def messages(signals: DataFrame) -> DataFrame:
     )
 
 
-def bit_field(payload: Column, start: Column, length: Column) -> Column:
-    """Unsigned little-endian bit field: bit i is bit (i mod 8) of byte floor(i / 8).
+TWO_64 = 2**64
 
-    Null when the field's last bit lies beyond the payload.  Fields may span
-    up to nine bytes.
-    """
-    first = F.floor(start / 8)
-    count = F.floor((start + length - 1) / 8) - first + 1
-    hx = F.hex(F.substring(payload, (first + 1).cast("int"), 9))
+
+def payload_bytes(payload: Column) -> Column:
+    """The payload as an array of byte values 0..255; computed once per frame."""
+    hx = F.hex(payload)
+    n = F.octet_length(payload)
+    unpacked = F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda k: F.conv(F.substring(hx, k * 2 + 1, 2), 16, 10).cast("bigint"),
+    )
+    return F.when(n > 0, unpacked).otherwise(F.array().cast("array<bigint>"))
+
+
+def _shl(x: Column, n: Column) -> Column:
+    return F.call_function("shiftleft", x, n)
+
+
+def _word(data: Column, first: Column, count: Column) -> Column:
+    """Up to eight bytes from ``first`` as a little-endian 64-bit word (two's complement)."""
+    return F.aggregate(
+        F.sequence(F.lit(0), count - 1),
+        F.lit(0).cast("bigint"),
+        lambda acc, k: acc.bitwiseOR(_shl(F.element_at(data, first + k + 1), (k * 8).cast("int"))),
+    )
+
+
+def _wide_field(data: Column, first: Column, count: Column, shift: Column, length: Column) -> Column:
+    """A field spread over nine bytes, read exactly in DECIMAL(38,0)."""
     dec = "decimal(38,0)"
     value = F.aggregate(
-        F.sequence(F.lit(0).cast("bigint"), count - 1),
+        F.sequence(F.lit(0), count - 1),
         F.lit(0).cast(dec),
         lambda acc, k: (
-            acc
-            + F.conv(F.substring(hx, (k * 2 + 1).cast("int"), 2), 16, 10).cast(dec)
-            * F.pow(F.lit(256.0), k).cast(dec)
+            acc + F.element_at(data, first + k + 1).cast(dec) * F.pow(F.lit(256.0), k).cast(dec)
         ).cast(dec),
     )
-    shifted = F.floor(value / F.pow(F.lit(2.0), start % 8).cast(dec))
-    field = F.pmod(shifted, F.pow(F.lit(2.0), length).cast(dec))
-    fits = (start + length) <= F.octet_length(payload) * 8
-    return F.when(fits & (length >= 1) & (length <= 64), field.cast("decimal(20,0)"))
+    shifted = F.floor(value / F.pow(F.lit(2.0), shift).cast(dec))
+    return F.pmod(shifted, F.pow(F.lit(2.0), length).cast(dec)).cast("decimal(20,0)")
+
+
+def field_from_bytes(data: Column, size: Column, start: Column, length: Column, signed: Column) -> Column:
+    """Raw value of a little-endian bit field: bit i is bit (i mod 8) of byte floor(i / 8).
+
+    ``data`` is :func:`payload_bytes`, ``size`` the payload length in bytes.
+    Unsigned fields read as 0 .. 2^length - 1, signed fields as two's
+    complement; null when the field's last bit lies beyond the payload.
+    """
+    first = F.floor(start / 8).cast("int")
+    shift = (start % 8).cast("int")
+    count = (F.floor((start + length - 1) / 8) - first + 1).cast("int")
+    fits = ((start + length) <= size * 8) & (length >= 1) & (length <= 64)
+    word = _word(data, first, count)
+    moved = F.call_function("shiftrightunsigned", word, shift)
+    one = F.lit(1).cast("bigint")
+    masked = moved.bitwiseAND(_shl(one, length.cast("int")) - one)
+    small_signed = F.when(
+        masked >= _shl(one, (length - 1).cast("int")), masked - _shl(one, length.cast("int"))
+    ).otherwise(masked)
+    dec = "decimal(20,0)"
+    full_unsigned = F.when(word < 0, word.cast("decimal(21,0)") + F.lit(str(TWO_64)).cast("decimal(21,0)")) \
+        .otherwise(word.cast("decimal(21,0)")).cast(dec)
+    narrow = F.when(length == 64, F.when(signed, word.cast(dec)).otherwise(full_unsigned)).otherwise(
+        F.when(signed, small_signed).otherwise(masked).cast(dec)
+    )
+    wide_u = _wide_field(data, first, count, shift, length)
+    wide = F.when(signed, signed_value(wide_u, length)).otherwise(wide_u)
+    return F.when(fits, F.when(shift + length <= 64, narrow).otherwise(wide))
+
+
+def bit_field(payload: Column, start: Column, length: Column) -> Column:
+    """Unsigned little-endian bit field of a payload (null when beyond the payload)."""
+    return field_from_bytes(
+        payload_bytes(payload), F.octet_length(payload), start, length, F.lit(False)
+    )
 
 
 def signed_value(unsigned: Column, length: Column) -> Column:
@@ -176,15 +229,21 @@ def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000
         raise ValueError("big-endian (Motorola) signals are not supported")
     if signals.count() <= broadcast_limit:
         sig = F.broadcast(sig)
-    joined = frames.join(sig, ["can_id", "is_extended"])
-    payload, start, length = F.col("payload"), F.col("start_bit"), F.col("bit_length")
-    unsigned = bit_field(payload, start, length)
-    raw = F.when(F.col("signed"), signed_value(unsigned, length)).otherwise(unsigned)
-    selector = bit_field(payload, F.col("sel_start"), F.col("sel_length"))
-    emitted = unsigned.isNotNull() & (
-        F.col("mux_value").isNull() | (selector == F.col("mux_value").cast("decimal(20,0)"))
+    unpacked = frames.select(
+        "*", payload_bytes(F.col("payload")).alias("__bytes"), F.octet_length("payload").alias("__size")
+    )
+    joined = unpacked.join(sig, ["can_id", "is_extended"])
+    data, size = F.col("__bytes"), F.col("__size")
+    fields = evaluate_once(
+        joined,
+        raw=field_from_bytes(data, size, F.col("start_bit"), F.col("bit_length"), F.col("signed")),
+        __sel=field_from_bytes(data, size, F.col("sel_start"), F.col("sel_length"), F.lit(False)),
+    )
+    raw = F.col("raw")
+    emitted = raw.isNotNull() & (
+        F.col("mux_value").isNull() | (F.col("__sel") == F.col("mux_value").cast("decimal(20,0)"))
     )
-    out = joined.where(emitted).select(
+    out = fields.where(emitted).select(
         "vehicle_id", "ts", "can_id", "is_extended", "message", "signal",
         raw.alias("raw"),
         (raw.cast("double") * F.col("factor") + F.col("offset")).alias("value"),
@@ -254,12 +313,14 @@ def resample_minutes(decoded: DataFrame) -> DataFrame:
 def frame_gaps(frames: DataFrame, gap_seconds: int = 600, block_hours: int = 1) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive distinct frame times of a message."""
     keys = ["vehicle_id", "can_id", "is_extended"]
+    # Frames per message (repeats included) bound the distinct times per message.
+    blocks = choose_block_ticks(frames.select(*keys), keys, "auto", block_hours * 3600 * 1_000_000)
     times = frames.select(*keys, "ts").dropDuplicates().select(
         "*", F.unix_micros("ts").alias("tick")
     )
     prev = with_previous(
         times, keys, [F.col("tick").asc_nulls_first()], ["ts"], tick="tick",
-        block_ticks="auto", auto_block=block_hours * 3600 * 1_000_000,
+        block_ticks=blocks,
     )
     gap = (F.unix_micros("ts") - F.unix_micros("__p1_ts")) / 1_000_000.0
     return prev.where(F.col("__p1_ts").isNotNull() & (gap > gap_seconds)).select(

@@ -15,7 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.functions.jsontext import is_json_integer, json_kind
+from fleetspark.functions.jsontext import (
+    container_kind,
+    evaluate_once,
+    is_json_integer,
+    json_kind_of_text,
+)
 from fleetspark.functions.text import page_label
 from fleetspark.functions.time import parse_wall_clock
 
@@ -68,9 +73,13 @@ def _present(doc: str, path: str) -> Column:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Each file with its parsed body and the kind of its root value ('invalid' if unparsable)."""
-    parsed = files.select("file_name", "modified_at", F.try_parse_json("body").alias("root"))
+    lead = F.regexp_replace(F.substring("body", 1, 64), r"^\s+", "")
+    parsed = evaluate_once(
+        files.select("file_name", "modified_at", "body"), root=F.try_parse_json("body"), __lead=lead
+    ).drop("body")
+    kind = json_kind_of_text(F.col("__lead"), F.col("root"))
     return parsed.select(
-        "*", F.coalesce(json_kind(F.col("root")), F.lit("invalid")).alias("root_kind")
+        "file_name", "modified_at", "root", F.coalesce(kind, F.lit("invalid")).alias("root_kind")
     )
 
 
@@ -87,7 +96,7 @@ def document_fields(docs: DataFrame) -> DataFrame:
     """Documents with the request fields that routing and reports read."""
     return docs.select(
         "*",
-        json_kind(F.col("doc")).alias("doc_kind"),
+        container_kind(F.col("doc")).alias("doc_kind"),
         _get("doc", "$.vin").alias("vin"),
         _get("doc", "$.user").alias("user"),
         _get("doc", "$.createAt").alias("createAt"),
@@ -98,7 +107,7 @@ def document_fields(docs: DataFrame) -> DataFrame:
         _get("doc", "$.request.dllCallMethod").alias("method"),
         _get("doc", "$.request.ecuName").alias("request_ecuName"),
         F.try_variant_get(F.col("doc"), "$.response.data.data", "variant").alias("payload"),
-    ).select("*", json_kind(F.col("payload")).alias("payload_kind"))
+    ).select("*", container_kind(F.col("payload")).alias("payload_kind"))
 
 
 # --- route predicates -------------------------------------------------------

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.jsontext import json_kind
+from fleetspark.functions.jsontext import evaluate_once, json_kind_of_text
 from fleetspark.functions.text import strip_chars
 from fleetspark.functions.time import floor_utc, iso_offset_minutes, parse_iso_instant, utc_date
 from fleetspark.operators.ordered import with_previous
@@ -47,10 +47,10 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Keeps every input column.
     """
     text = trim_white(F.col(line))
-    parsed = lines.select("*", text.alias("text")).select(
-        "*", F.try_parse_json(F.col("text")).alias("v")
+    parsed = evaluate_once(
+        lines.select("*", text.alias("text")), v=F.try_parse_json(F.col("text"))
     )
-    kind = json_kind(F.col("v"))
+    kind = json_kind_of_text(F.col("text"), F.col("v"))
     return parsed.select(
         "*",
         (F.col("text") == "").alias("blank"),
@@ -190,18 +190,22 @@ def time_normalize(parsed: DataFrame) -> DataFrame:
     )
 
 
-def request_pairs(parsed: DataFrame, hour_blocks: int = 1) -> DataFrame:
+def request_pairs(parsed: DataFrame, hour_blocks: int = 1, block_ticks="auto") -> DataFrame:
     """Pair each 'Time Taken' line with the 'Request received' line just before it.
 
     Lines are ordered per (service, endpoint) by event time, file and line
     number; a completion is paired when the line before it on the same
     service and endpoint is a request.  Unpaired requests are kept with null
-    completion columns.
+    completion columns.  ``block_ticks`` is passed to the look-back (an int
+    for hour-blocked, None for one window per key, "auto" to measure).
     """
-    rows = parsed.where(~F.col("blank") & F.col("reason").isNull()).select(
-        service_name("file_path").alias("service"), "file_path", "line_no",
-        F.try_variant_get(F.col("v"), "$.message", "string").alias("message"),
-        parse_iso_instant(F.try_variant_get(F.col("v"), "$['@timestamp']", "string")).alias("event_time"),
+    rows = evaluate_once(
+        parsed.where(~F.col("blank") & F.col("reason").isNull()).select("file_path", "line_no", "v"),
+        message=F.try_variant_get(F.col("v"), "$.message", "string"),
+        ts_text=F.try_variant_get(F.col("v"), "$['@timestamp']", "string"),
+    ).select(
+        service_name("file_path").alias("service"), "file_path", "line_no", "message",
+        parse_iso_instant(F.col("ts_text")).alias("event_time"),
     )
     msg = F.col("message")
     is_req, is_done = msg.rlike(REQUEST_RECEIVED), msg.rlike(TIME_TAKEN)
@@ -218,7 +222,7 @@ def request_pairs(parsed: DataFrame, hour_blocks: int = 1) -> DataFrame:
     prev = with_previous(
         events.select("*", F.struct("is_request", "method", "event_time", "file_path", "line_no").alias("me")),
         ["service", "endpoint"], order, ["me"], tick="tick",
-        block_ticks="auto", auto_block=hour_blocks * 3600 * 1_000_000,
+        block_ticks=block_ticks, auto_block=hour_blocks * 3600 * 1_000_000,
     )
     done = prev.where(~F.col("is_request") & F.coalesce(F.col("__p1_me.is_request"), F.lit(False)))
     completed = done.select(

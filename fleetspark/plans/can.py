@@ -13,7 +13,7 @@ from fleetspark.tables import read_table, run_dir
 
 
 def frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "can_frames")
+    return read_table(spark, base_dir, "can_frames", spread=True)
 
 
 def can_signal_catalog(spark: SparkSession, base_dir: str) -> DataFrame:

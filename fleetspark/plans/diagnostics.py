@@ -14,7 +14,7 @@ from fleetspark.tables import read_table, run_dir
 
 
 def files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "diag_files")
+    return read_table(spark, base_dir, "diag_files", spread=True)
 
 
 def fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def vehicle_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("documents")
     )
     codes = dg.code_reports(f).groupBy("vin").agg(F.count(F.lit(1)).alias("dtc_reports"))
-    frames = read_table(spark, base_dir, "can_frames").groupBy(
+    frames = read_table(spark, base_dir, "can_frames", spread=True).groupBy(
         F.col("vehicle_id").alias("vin")
     ).agg(
         F.count(F.lit(1)).alias("frames"),

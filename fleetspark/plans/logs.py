@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import logs as lg
+from fleetspark.operators.ordered import choose_block_ticks
 from fleetspark.tables import read_table, run_dir
 
 
 def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lg.parse_lines(read_table(spark, base_dir, "service_logs"))
+    return lg.parse_lines(read_table(spark, base_dir, "service_logs", spread=True))
 
 
 def distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def service_log_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_lines_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line as text with surrounding white space removed."""
-    lines = read_table(spark, base_dir, "service_logs")
+    lines = read_table(spark, base_dir, "service_logs", spread=True)
     return lines.select("file_path", "line_no", lg.trim_white(F.col("line")).alias("text"))
 
 
@@ -90,4 +91,9 @@ def log_time_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_request_pairing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each request line with the completion line that follows it on the same service and endpoint."""
-    return lg.request_pairs(parsed(spark, base_dir))
+    lines = read_table(spark, base_dir, "service_logs", spread=True)
+    # Lines per service bound the lines of any (service, endpoint); counting
+    # them reads only the file paths.
+    per_service = lines.select(lg.service_name("file_path").alias("service"))
+    blocks = choose_block_ticks(per_service, ["service"], "auto", auto_block=3600 * 1_000_000)
+    return lg.request_pairs(lg.parse_lines(lines), block_ticks=blocks)

@@ -8,13 +8,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base_dir``.
 
     Tables are stored as ``<base_dir>/<name>.parquet`` (a file or a folder of
     part files).  Column pruning and filters reach the Parquet scan.
+    ``spread`` is for tables whose rows need heavy per-row parsing: see
+    :func:`spread_rows`.
     """
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than there are cores.
+
+    A small table stored as one file is read by one task; per-row parsing
+    (JSON, bit fields) would then use one core.  Large inputs already have
+    many splits and are returned unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -123,7 +123,13 @@ def messages(signals: DataFrame) -> DataFrame:
     )
 
 
-TWO_64 = 2**64
+# Exact powers of two 2^0 .. 2^72 as DECIMAL(38,0); a double from pow() is not exact there.
+POWERS_OF_TWO = [str(2**i) for i in range(73)]
+
+
+def _pow2(n: Column) -> Column:
+    table = F.array(*[F.lit(v).cast("decimal(38,0)") for v in POWERS_OF_TWO])
+    return F.element_at(table, n.cast("int") + 1)
 
 
 def payload_bytes(payload: Column) -> Column:
@@ -156,12 +162,10 @@ def _wide_field(data: Column, first: Column, count: Column, shift: Column, lengt
     value = F.aggregate(
         F.sequence(F.lit(0), count - 1),
         F.lit(0).cast(dec),
-        lambda acc, k: (
-            acc + F.element_at(data, first + k + 1).cast(dec) * F.pow(F.lit(256.0), k).cast(dec)
-        ).cast(dec),
+        lambda acc, k: (acc + F.element_at(data, first + k + 1).cast(dec) * _pow2(k * 8)).cast(dec),
     )
-    shifted = F.floor(value / F.pow(F.lit(2.0), shift).cast(dec))
-    return F.pmod(shifted, F.pow(F.lit(2.0), length).cast(dec)).cast("decimal(20,0)")
+    shifted = F.floor(value / _pow2(shift))
+    return F.pmod(shifted, _pow2(length)).cast("decimal(20,0)")
 
 
 def field_from_bytes(data: Column, size: Column, start: Column, length: Column, signed: Column) -> Column:
@@ -170,23 +174,25 @@ def field_from_bytes(data: Column, size: Column, start: Column, length: Column,
     ``data`` is :func:`payload_bytes`, ``size`` the payload length in bytes.
     Unsigned fields read as 0 .. 2^length - 1, signed fields as two's
     complement; null when the field's last bit lies beyond the payload.
+    Fields within eight bytes use 64-bit arithmetic; wider spans use decimals.
     """
     first = F.floor(start / 8).cast("int")
     shift = (start % 8).cast("int")
     count = (F.floor((start + length - 1) / 8) - first + 1).cast("int")
     fits = ((start + length) <= size * 8) & (length >= 1) & (length <= 64)
+    bits = length.cast("int")
     word = _word(data, first, count)
     moved = F.call_function("shiftrightunsigned", word, shift)
-    one = F.lit(1).cast("bigint")
-    masked = moved.bitwiseAND(_shl(one, length.cast("int")) - one)
-    small_signed = F.when(
-        masked >= _shl(one, (length - 1).cast("int")), masked - _shl(one, length.cast("int"))
-    ).otherwise(masked)
+    all_ones = F.lit(-1).cast("bigint")
+    masked = moved.bitwiseAND(F.call_function("shiftrightunsigned", all_ones, 64 - bits))
+    top_bit = F.call_function("shiftrightunsigned", masked, bits - 1).bitwiseAND(F.lit(1).cast("bigint"))
+    extended = F.when(top_bit == 1, masked.bitwiseOR(_shl(all_ones, bits))).otherwise(masked)
     dec = "decimal(20,0)"
-    full_unsigned = F.when(word < 0, word.cast("decimal(21,0)") + F.lit(str(TWO_64)).cast("decimal(21,0)")) \
-        .otherwise(word.cast("decimal(21,0)")).cast(dec)
-    narrow = F.when(length == 64, F.when(signed, word.cast(dec)).otherwise(full_unsigned)).otherwise(
-        F.when(signed, small_signed).otherwise(masked).cast(dec)
+    unsigned64 = F.when(masked < 0, masked.cast("decimal(21,0)") + _pow2(F.lit(64))).otherwise(
+        masked.cast("decimal(21,0)")
+    )
+    narrow = F.when(signed, extended.cast(dec)).otherwise(
+        F.when(bits == 64, unsigned64).otherwise(masked).cast(dec)
     )
     wide_u = _wide_field(data, first, count, shift, length)
     wide = F.when(signed, signed_value(wide_u, length)).otherwise(wide_u)
@@ -202,9 +208,9 @@ def bit_field(payload: Column, start: Column, length: Column) -> Column:
 
 def signed_value(unsigned: Column, length: Column) -> Column:
     """Two's complement reading of an unsigned field of ``length`` bits."""
-    half = F.pow(F.lit(2.0), length - 1).cast("decimal(38,0)")
-    full = F.pow(F.lit(2.0), length).cast("decimal(38,0)")
-    return F.when(unsigned >= half, unsigned - full).otherwise(unsigned).cast("decimal(20,0)")
+    return F.when(unsigned >= _pow2(length - 1), unsigned - _pow2(length)).otherwise(
+        unsigned
+    ).cast("decimal(20,0)")
 
 
 def _with_selector(signals: DataFrame) -> DataFrame:

@@ -202,64 +202,64 @@ GRADED_FEATURES = (
 def _grade_trip(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, limit: int = 90, divisor: float = 2.0
 ) -> Iterator[pd.DataFrame]:
-    """Features of one trip's new records, continuing from the trip's stored last sample."""
+    """Features of one trip's new records, continuing from the trip's stored last sample.
+
+    Records are taken in (record time, partition, offset) order.  A record
+    whose tick is null or not above the highest tick taken so far is late:
+    it gets null features and leaves the state alone.
+    """
     pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.sort_values(["record_time", "partition", "offset"], kind="stable").reset_index(drop=True)
-    if state.exists:
-        last_tick, last_speed, last_acc, last_steer = state.get
-    else:
-        last_tick = last_speed = last_acc = last_steer = None
-    has_prev = last_tick is not None
-
-    tick = pdf["timestamp"].astype("Float64")
-    floor = -np.inf if last_tick is None else float(last_tick)
-    seen = tick.fillna(-np.inf).astype(float).cummax().shift(1, fill_value=-np.inf)
-    prior = np.maximum(seen.to_numpy(), floor)
-    late = (tick.isna() | (tick.fillna(-np.inf).astype(float) <= prior)).to_numpy(dtype=bool)
-
-    ok = pdf[~late]
-    speed = ok["speed"].astype("Float64")
-    steer = ok["steering_angle"].astype("Float64")
-    prev_speed = speed.shift(1)
-    prev_steer = steer.shift(1)
-    first = pd.Series(False, index=ok.index)
-    if len(ok):
-        pos0 = ok.index[0]
-        prev_speed.loc[pos0] = np.nan if last_speed is None else last_speed
-        prev_steer.loc[pos0] = np.nan if last_steer is None else last_steer
-        first.loc[pos0] = not has_prev
-    acc = ((speed - prev_speed) / divisor).fillna(0.0)
-    prev_acc = acc.shift(1)
-    if len(ok):
-        prev_acc.loc[ok.index[0]] = 0.0 if (last_acc is None or not has_prev) else last_acc
-    jerk = (acc - prev_acc.fillna(0.0))
-    sv = (speed.fillna(0) - prev_speed.fillna(0)).where(~first, 0)
-    stv = (steer.fillna(0) - prev_steer.fillna(0)).where(~first, 0)
-    gz = ok["gyro_z"].astype("Float64")
-    yaw = gz.where(~(gz.isna() | np.isnan(gz.fillna(0).astype(float))), 0.0).fillna(0.0)
+    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(),
+                        pdf["record_time"].to_numpy()))
+    pdf = pdf.iloc[order].reset_index(drop=True)
+
+    def floats(name: str) -> np.ndarray:
+        return pdf[name].to_numpy(dtype="float64", na_value=np.nan)
+
+    tick, speed, steer, gyro = floats("timestamp"), floats("speed"), floats("steering_angle"), floats("gyro_z")
+    has_prev = state.exists
+    last_tick, last_speed, last_acc, last_steer = state.get if has_prev else (None, None, 0.0, None)
+
+    start = -np.inf if last_tick is None else float(last_tick)
+    seen = np.maximum.accumulate(np.concatenate(([start], np.where(np.isnan(tick), -np.inf, tick))))[:-1]
+    late = np.isnan(tick) | (tick <= seen)
+    ok = ~late
+
+    s, st = speed[ok], steer[ok]
+    nan = np.nan
+    prev_s = np.concatenate(([nan if last_speed is None else last_speed], s[:-1]))
+    prev_st = np.concatenate(([nan if last_steer is None else last_steer], st[:-1]))
+    acc = np.where(np.isnan(s) | np.isnan(prev_s), 0.0, (s - prev_s) / divisor)
+    jerk = acc - np.concatenate(([last_acc if has_prev else 0.0], acc[:-1]))
+    sv = np.nan_to_num(s) - np.nan_to_num(prev_s)
+    stv = np.nan_to_num(st) - np.nan_to_num(prev_st)
+    if not has_prev and len(s):
+        sv[0] = stv[0] = 0.0
+    g = gyro[ok]
+    yaw = np.where(np.isnan(g), 0.0, g)
+
+    def spread(values: np.ndarray, dtype: str) -> pd.Series:
+        """Values of the on-time records in place; late records get a null."""
+        full = np.zeros(len(pdf))
+        full[ok] = values
+        if dtype == "Int64":
+            full = full.astype("int64")
+        return pd.Series(pd.array(full, dtype=dtype)).where(ok, pd.NA)
 
     out = pd.DataFrame({
         "partition": pdf["partition"], "offset": pdf["offset"], "trip": pdf["trip"],
         "timestamp": pdf["timestamp"], "late": late,
+        "acceleration": spread(acc, "Float64"), "jerk": spread(jerk, "Float64"),
+        "speed_variation": spread(sv, "Int64"), "steering_variation": spread(stv, "Int64"),
+        "overspeed_value": spread(limit - np.nan_to_num(s), "Int64"), "yaw_rate": spread(yaw, "Float64"),
     })
-    for name, series, dtype in [
-        ("acceleration", acc, "Float64"), ("jerk", jerk, "Float64"),
-        ("speed_variation", sv, "Int64"), ("steering_variation", stv, "Int64"),
-        ("overspeed_value", (limit - speed.fillna(0)), "Int64"), ("yaw_rate", yaw, "Float64"),
-    ]:
-        col = pd.Series(pd.NA, index=pdf.index, dtype=dtype)
-        col.loc[ok.index] = series.astype(dtype)
-        out[name] = col
-
-    if len(ok):
-        tail = ok.index[-1]
-        new_speed = ok.loc[tail, "speed"]
-        new_steer = ok.loc[tail, "steering_angle"]
+    if ok.any():
+        i = np.flatnonzero(ok)[-1]
         state.update((
-            int(ok.loc[tail, "timestamp"]),
-            None if pd.isna(new_speed) else int(new_speed),
-            float(acc.loc[tail]),
-            None if pd.isna(new_steer) else int(new_steer),
+            int(tick[i]),
+            None if np.isnan(speed[i]) else int(speed[i]),
+            float(acc[-1]),
+            None if np.isnan(steer[i]) else int(steer[i]),
         ))
     yield out
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -120,6 +120,11 @@ def test_wide_unsigned_fields(spark):
 
 @settings(max_examples=25, deadline=None)
 @given(st.binary(min_size=1, max_size=16), st.integers(0, 127), st.integers(1, 64), st.booleans())
+@example(b"\x00" * 8 + b"\x01", 1, 64, False)
+@example(b"\x00" * 7 + b"\x02", 0, 58, False)
+@example(b"\x00" * 8, 0, 63, False)
+@example(b"\xff" * 8, 0, 63, True)
+@example(b"\xff" * 9, 3, 64, True)
 def test_bit_field_property(spark, payload, start, length, signed):
     df = spark.createDataFrame([(payload, start, length)], "p binary, s int, l int")
     u = can.bit_field(F.col("p"), F.col("s"), F.col("l"))

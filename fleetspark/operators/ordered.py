@@ -41,6 +41,10 @@ def _null_safe(df: DataFrame, key: str, i: int) -> tuple[str, str, list[Column]]
 MAX_KEY_ROWS = 2_000_000
 
 
+# Target rows per block when a key has to be split.
+BLOCK_ROWS = 1_000_000
+
+
 def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
     """Rows of the most frequent key (one partial-then-final aggregate over the key columns)."""
     top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
@@ -49,12 +53,29 @@ def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
 
 def choose_block_ticks(
     df: DataFrame, keys: Sequence[str], block_ticks, auto_block: int = 256,
-    max_key_rows: int = MAX_KEY_ROWS,
+    max_key_rows: int = MAX_KEY_ROWS, tick: str | None = None, block_rows: int = BLOCK_ROWS,
 ) -> int | None:
-    """Resolve ``block_ticks="auto"``: ``auto_block`` when some key exceeds ``max_key_rows``, else none."""
+    """Resolve ``block_ticks="auto"`` by looking at the largest key.
+
+    No blocking when every key has at most ``max_key_rows`` rows.  Otherwise,
+    with ``tick`` given, blocks span as many ticks as hold about
+    ``block_rows`` rows of the largest key (at least 2); without it,
+    ``auto_block`` ticks.
+    """
     if block_ticks != "auto":
         return block_ticks
-    return None if largest_key_rows(df, keys) <= max_key_rows else auto_block
+    if tick is None:
+        return None if largest_key_rows(df, keys) <= max_key_rows else auto_block
+    stats = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), (F.max(tick) - F.min(tick) + 1).alias("span"))
+        .orderBy(F.desc("n"))
+        .first()
+    )
+    if stats is None or stats["n"] <= max_key_rows:
+        return None
+    per_tick = stats["n"] / max(stats["span"] or 1, 1)
+    return max(2, int(block_rows / per_tick))
 
 
 def with_previous(
@@ -77,7 +98,7 @@ def with_previous(
     two by the size of the largest key.
     """
     keys = list(keys)
-    block_ticks = choose_block_ticks(df, keys, block_ticks, auto_block)
+    block_ticks = choose_block_ticks(df, keys, block_ticks, auto_block, tick=tick)
     if block_ticks is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         rn = F.row_number().over(w)

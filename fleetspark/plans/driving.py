@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import driving as dv
 from fleetspark.operators import quality, reports
-from fleetspark.tables import read_table, run_dir
+from fleetspark.tables import ensure_checkpoint_dir, read_table, run_dir
 
 WEATHER = ("weather",)
 TRIP = ("trip",)
@@ -302,6 +302,7 @@ def incremental_grading(spark: SparkSession, base_dir: str, passes: int = 2) ->
             (F.col("__arrival") >= p * size) & (F.col("__arrival") < (p + 1) * size)
         ).drop("__arrival")
         events, carry = dv.grade_increment(batch, carry)
+        ensure_checkpoint_dir(spark)
         carry = carry.checkpoint(eager=True)
         outputs.append(events)
     result = outputs[0]

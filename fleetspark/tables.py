@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +45,28 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, stream checkpoints and sink output below
     this folder, so that every executor can reach them and they survive the
-    loss of any one machine.  The setting must be present in the session.
+    loss of any one machine.  On a cluster the setting must be present.  In
+    local mode, where one machine is the whole cluster, a fresh folder is
+    created and named in the session when the setting is missing.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
+    path = tempfile.mkdtemp(prefix="fleetspark-")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+    return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder; returns that folder."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
     return path
 
 

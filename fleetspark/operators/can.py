@@ -132,77 +132,76 @@ def _pow2(n: Column) -> Column:
     return F.element_at(table, n.cast("int") + 1)
 
 
-def payload_bytes(payload: Column) -> Column:
-    """The payload as an array of byte values 0..255; computed once per frame."""
-    hx = F.hex(payload)
-    n = F.octet_length(payload)
-    unpacked = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda k: F.conv(F.substring(hx, k * 2 + 1, 2), 16, 10).cast("bigint"),
-    )
-    return F.when(n > 0, unpacked).otherwise(F.array().cast("array<bigint>"))
+def _swap_bytes(x: Column) -> Column:
+    """Reverse the byte order of a 64-bit value."""
+    parts = []
+    for k in range(8):
+        byte = F.shiftrightunsigned(x, 8 * k).bitwiseAND(F.lit(0xFF).cast("bigint"))
+        parts.append(F.shiftleft(byte, 56 - 8 * k))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.bitwiseOR(p)
+    return out
 
 
-def _shl(x: Column, n: Column) -> Column:
-    return F.call_function("shiftleft", x, n)
+def payload_words(payload: Column) -> Column:
+    """The payload as little-endian 64-bit words (bytes 0-7, 8-15, ...); computed once per frame.
+
+    Each word is read with one hexadecimal conversion and byte-swapped with
+    shifts; a short last word holds its bytes in the low end.
+    """
+    n = F.octet_length(payload)
+    words = F.floor((n + 7) / 8).cast("int")
 
+    def word(j: Column) -> Column:
+        chunk = F.substring(payload, j * 8 + 1, 8)
+        big_endian = F.conv(F.hex(chunk), 16, -10).cast("bigint")
+        missing = (F.lit(8) - F.octet_length(chunk)) * 8
+        return F.call_function("shiftrightunsigned", _swap_bytes(big_endian), missing.cast("int"))
 
-def _word(data: Column, first: Column, count: Column) -> Column:
-    """Up to eight bytes from ``first`` as a little-endian 64-bit word (two's complement)."""
-    return F.aggregate(
-        F.sequence(F.lit(0), count - 1),
-        F.lit(0).cast("bigint"),
-        lambda acc, k: acc.bitwiseOR(_shl(F.element_at(data, first + k + 1), (k * 8).cast("int"))),
+    return F.when(n > 0, F.transform(F.sequence(F.lit(0), words - 1), word)).otherwise(
+        F.array().cast("array<bigint>")
     )
 
 
-def _wide_field(data: Column, first: Column, count: Column, shift: Column, length: Column) -> Column:
-    """A field spread over nine bytes, read exactly in DECIMAL(38,0)."""
-    dec = "decimal(38,0)"
-    value = F.aggregate(
-        F.sequence(F.lit(0), count - 1),
-        F.lit(0).cast(dec),
-        lambda acc, k: (acc + F.element_at(data, first + k + 1).cast(dec) * _pow2(k * 8)).cast(dec),
-    )
-    shifted = F.floor(value / _pow2(shift))
-    return F.pmod(shifted, _pow2(length)).cast("decimal(20,0)")
+def _shl(x: Column, n: Column) -> Column:
+    return F.call_function("shiftleft", x, n)
 
 
-def field_from_bytes(data: Column, size: Column, start: Column, length: Column, signed: Column) -> Column:
+def field_from_words(words: Column, size: Column, start: Column, length: Column, signed: Column) -> Column:
     """Raw value of a little-endian bit field: bit i is bit (i mod 8) of byte floor(i / 8).
 
-    ``data`` is :func:`payload_bytes`, ``size`` the payload length in bytes.
-    Unsigned fields read as 0 .. 2^length - 1, signed fields as two's
-    complement; null when the field's last bit lies beyond the payload.
-    Fields within eight bytes use 64-bit arithmetic; wider spans use decimals.
+    ``words`` is :func:`payload_words`, ``size`` the payload length in bytes.
+    A field of up to 64 bits lies in one word or spans two; unsigned fields
+    read as 0 .. 2^length - 1 (exact as DECIMAL(20,0)), signed fields as two's
+    complement.  Null when the field's last bit lies beyond the payload.
     """
-    first = F.floor(start / 8).cast("int")
-    shift = (start % 8).cast("int")
-    count = (F.floor((start + length - 1) / 8) - first + 1).cast("int")
-    fits = ((start + length) <= size * 8) & (length >= 1) & (length <= 64)
     bits = length.cast("int")
-    word = _word(data, first, count)
-    moved = F.call_function("shiftrightunsigned", word, shift)
+    w = F.floor(start / 64).cast("int")
+    o = (start % 64).cast("int")
+    fits = ((start + length) <= size * 8) & (length >= 1) & (length <= 64)
+    low = F.call_function("shiftrightunsigned", F.try_element_at(words, w + 1), o)
+    high = F.when(o + bits > 64, _shl(F.try_element_at(words, w + 2), 64 - o)).otherwise(
+        F.lit(0).cast("bigint")
+    )
     all_ones = F.lit(-1).cast("bigint")
-    masked = moved.bitwiseAND(F.call_function("shiftrightunsigned", all_ones, 64 - bits))
+    masked = low.bitwiseOR(high).bitwiseAND(F.call_function("shiftrightunsigned", all_ones, 64 - bits))
     top_bit = F.call_function("shiftrightunsigned", masked, bits - 1).bitwiseAND(F.lit(1).cast("bigint"))
     extended = F.when(top_bit == 1, masked.bitwiseOR(_shl(all_ones, bits))).otherwise(masked)
     dec = "decimal(20,0)"
     unsigned64 = F.when(masked < 0, masked.cast("decimal(21,0)") + _pow2(F.lit(64))).otherwise(
         masked.cast("decimal(21,0)")
     )
-    narrow = F.when(signed, extended.cast(dec)).otherwise(
+    value = F.when(signed, extended.cast(dec)).otherwise(
         F.when(bits == 64, unsigned64).otherwise(masked).cast(dec)
     )
-    wide_u = _wide_field(data, first, count, shift, length)
-    wide = F.when(signed, signed_value(wide_u, length)).otherwise(wide_u)
-    return F.when(fits, F.when(shift + length <= 64, narrow).otherwise(wide))
+    return F.when(fits, value)
 
 
 def bit_field(payload: Column, start: Column, length: Column) -> Column:
     """Unsigned little-endian bit field of a payload (null when beyond the payload)."""
-    return field_from_bytes(
-        payload_bytes(payload), F.octet_length(payload), start, length, F.lit(False)
+    return field_from_words(
+        payload_words(payload), F.octet_length(payload), start, length, F.lit(False)
     )
 
 
@@ -236,14 +235,18 @@ def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000
     if signals.count() <= broadcast_limit:
         sig = F.broadcast(sig)
     unpacked = frames.select(
-        "*", payload_bytes(F.col("payload")).alias("__bytes"), F.octet_length("payload").alias("__size")
+        "*", payload_words(F.col("payload")).alias("__words"), F.octet_length("payload").alias("__size")
     )
     joined = unpacked.join(sig, ["can_id", "is_extended"])
-    data, size = F.col("__bytes"), F.col("__size")
+    data, size = F.col("__words"), F.col("__size")
+    selector = F.when(
+        F.col("mux_value").isNotNull(),
+        field_from_words(data, size, F.col("sel_start"), F.col("sel_length"), F.lit(False)),
+    )
     fields = evaluate_once(
         joined,
-        raw=field_from_bytes(data, size, F.col("start_bit"), F.col("bit_length"), F.col("signed")),
-        __sel=field_from_bytes(data, size, F.col("sel_start"), F.col("sel_length"), F.lit(False)),
+        raw=field_from_words(data, size, F.col("start_bit"), F.col("bit_length"), F.col("signed")),
+        __sel=selector,
     )
     raw = F.col("raw")
     emitted = raw.isNotNull() & (

@@ -23,6 +23,7 @@ from fleetspark.functions.jsontext import (
 )
 from fleetspark.functions.text import page_label
 from fleetspark.functions.time import parse_wall_clock
+from fleetspark.operators.ordered import with_previous
 
 SUMMARY_PAGE = "/vechile-summary"  # spelled as the diagnostic tool writes it
 FAULT_PAGE = "/fault-management"
@@ -433,41 +434,42 @@ def current_codes(fields: DataFrame) -> DataFrame:
     return first.select("vin", "ecuName", "diagnosticTroubleCode", "f.description", "f.dtcState", "f.as_of")
 
 
-def cleared_codes(fields: DataFrame) -> DataFrame:
-    """Codes present in a fault scan and absent from the clear response that follows it."""
+def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
+    """Codes present in a fault scan and absent from the clear response that follows it.
+
+    For each (vin, request ECU), documents are ordered by time, file and
+    position; a clear whose previous document is a scan is paired with it.
+    The look-back is the skew-safe one (blocked by calendar days when a
+    vehicle and ECU have many documents), so a busy vehicle is not one task.
+    """
     fault = fields.where((F.col("page") == FAULT_PAGE) & F.col("vin").isNotNull()).select(
         "vin", "request_ecuName", "file_name", "position", "payload", "payload_kind",
         doc_time().alias("at"),
         F.col("action").eqNullSafe(SCAN_ACTION).alias("is_scan"),
+    ).select("*", F.unix_date(F.to_date("at")).alias("__day"))
+    order = [
+        F.col("__day").asc_nulls_first(), F.col("at").asc_nulls_first(),
+        F.col("file_name").asc(), F.col("position").asc(),
+    ]
+    prev = with_previous(
+        fault.select("*", F.struct("is_scan", "payload", "at").alias("__doc")),
+        ["vin", "request_ecuName"], order, ["__doc"], tick="__day",
+        block_ticks=block_ticks, auto_block=7,
     )
-    w = Window.partitionBy("vin", "request_ecuName").orderBy(*doc_order())
-    nxt = fault.select(
-        "*",
-        F.lead("is_scan").over(w).alias("next_is_scan"),
-        F.lead("payload").over(w).alias("next_payload"),
-        F.lead("payload_kind").over(w).alias("next_kind"),
-        F.lead("at").over(w).alias("next_at"),
-        F.lead(F.lit(1)).over(w).alias("has_next"),
-    )
-    pairs = nxt.where(
-        F.col("is_scan") & (F.col("has_next") == 1) & ~F.col("next_is_scan")
-        & (F.col("next_kind") == "array")
+    pairs = prev.where(
+        ~F.col("is_scan") & (F.col("payload_kind") == "array")
+        & F.coalesce(F.col("__p1___doc.is_scan"), F.lit(False))
     )
 
-    def codes(col: str) -> Column:
-        arr = F.try_variant_get(F.col(col), "$", "array<variant>")
-        return F.filter(
-            F.transform(arr, lambda e: F.try_variant_get(e, "$.diagnosticTroubleCode", "string")),
-            lambda c: c.isNotNull(),
-        )
+    def codes(col: Column) -> Column:
+        arr = F.try_variant_get(col, "$", "array<variant>")
+        found = F.transform(arr, lambda e: F.try_variant_get(e, "$.diagnosticTroubleCode", "string"))
+        return F.coalesce(F.filter(found, lambda c: c.isNotNull()), F.array().cast("array<string>"))
 
     scanned = pairs.select(
         "vin", F.col("request_ecuName").alias("ecuName"),
-        F.col("at").alias("scanned_at"), F.col("next_at").alias("cleared_at"),
-        F.array_distinct(F.array_except(
-            F.coalesce(codes("payload"), F.array().cast("array<string>")),
-            F.coalesce(codes("next_payload"), F.array().cast("array<string>")),
-        )).alias("gone"),
+        F.col("__p1___doc.at").alias("scanned_at"), F.col("at").alias("cleared_at"),
+        F.array_distinct(F.array_except(codes(F.col("__p1___doc.payload")), codes(F.col("payload")))).alias("gone"),
     )
     return scanned.select(
         "vin", "ecuName", F.explode("gone").alias("diagnosticTroubleCode"), "scanned_at", "cleared_at"

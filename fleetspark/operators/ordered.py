@@ -137,8 +137,10 @@ def with_previous(
     # The last two rows of every block, as structs that are non-null when the
     # row exists (the marker field keeps an all-null row distinguishable).
     def tail(back: int) -> Column:
+        # Exactly one row of a block matches, so taking the first non-null
+        # needs no ordering (values such as variants are not orderable).
         row = F.struct(F.lit(1).alias("e"), *[F.col(c).alias(c) for c in columns])
-        return F.max(F.when(F.col("__cnt") - F.col("__rn") == back, row))
+        return F.first(F.when(F.col("__cnt") - F.col("__rn") == back, row), ignorenulls=True)
 
     blocks = marked.where(F.col("__cnt") - F.col("__rn") < 2).groupBy(*part_cols).agg(
         tail(0).alias("__t1"), tail(1).alias("__t2"), F.max("__cnt").alias("__n")

@@ -189,3 +189,40 @@ def test_dtc_frequency_against_python(spark, sf_odd, model):
     for r in plans.dtc_frequency(spark, sf_odd).collect():
         got[r.diagnosticTroubleCode] += r.reports
     assert got == want
+
+
+def test_cleared_codes_blocked_equals_plain(spark, sf_odd):
+    from fleetspark.operators import diagnostics as dg
+
+    f = plans.fields(spark, sf_odd)
+    plain = dg.cleared_codes(f, block_ticks=None)
+    blocked = dg.cleared_codes(f, block_ticks=2)
+    assert plain.count() > 0
+    assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
+
+
+def test_cleared_codes_against_python(spark, sf_odd):
+    import datetime as dt
+
+    def when(text):
+        try:
+            return dt.datetime.strptime(text, "%m/%d/%Y, %I:%M:%S %p")
+        except (TypeError, ValueError):
+            return None
+
+    docs = [(f, p, d) for f, p, d in _docs(sf_odd)
+            if isinstance(d, dict) and _req(d, "page") == "/fault-management" and d.get("vin") is not None]
+    groups = {}
+    for f, p, d in docs:
+        groups.setdefault((_text(d["vin"]), _req(d, "ecuName")), []).append((when(d.get("createAt")), f, p, d))
+    want = set()
+    for (vin, ecu), items in groups.items():
+        items.sort(key=lambda x: (x[0] is not None, x[0] or dt.datetime.min, x[1], x[2]))
+        for (t1, _, _, s), (t2, _, _, c) in zip(items, items[1:]):
+            if _req(s, "action") == "scan ECU" and _req(c, "action") != "scan ECU" and isinstance(_payload(c), list):
+                before = {e.get("diagnosticTroubleCode") for e in (_payload(s) or []) if isinstance(e, dict)}
+                after = {e.get("diagnosticTroubleCode") for e in _payload(c) if isinstance(e, dict)}
+                for code in before - after - {None}:
+                    want.add((vin, ecu, code, t1, t2))
+    got = {tuple(r) for r in plans.cleared_dtcs(spark, sf_odd).collect()}
+    assert got == want

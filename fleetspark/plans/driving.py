@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators import driving as dv
@@ -285,16 +285,17 @@ def incremental_grading(spark: SparkSession, base_dir: str, passes: int = 2) ->
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     )
-    # One row per stored file: where each file starts in arrival order.
-    files = stored.groupBy("__file").agg(F.count(F.lit(1)).alias("n")).orderBy("__file").collect()
-    starts, total = [], 0
-    for f in files:
-        starts += [F.lit(f["__file"]), F.lit(total)]
-        total += f["n"]
-    if not files:
+    # Where each file starts in arrival order: one row per file, so the running
+    # sum over files is small whatever the table size.
+    per_file = stored.groupBy("__file").agg(F.count(F.lit(1)).alias("n"))
+    by_name = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_file.select("__file", F.coalesce(F.sum("n").over(by_name), F.lit(0)).alias("__start"))
+    total = per_file.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
         return dv.driving_events(stored.select(*dv.TELEMETRY_COLUMNS), TRIP)
-    arrival = F.create_map(*starts)[F.col("__file")] + F.col("__row")
-    numbered = stored.select(*dv.TELEMETRY_COLUMNS, arrival.alias("__arrival"))
+    numbered = stored.join(starts, "__file").select(
+        *dv.TELEMETRY_COLUMNS, (F.col("__start") + F.col("__row")).alias("__arrival")
+    )
     size = -(-total // passes)
     carry, outputs = None, []
     for p in range(passes):

@@ -75,8 +75,10 @@ def flatten_array_text(text: str | None) -> list[dict]:
     rows = []
     for position, element in enumerate(root):
         if isinstance(element, _Object):
+            # Leaves are the document's nested values; an empty document has none.
             leaves: list = []
-            _walk(element, "", leaves)
+            for key, child in element:
+                _walk(child, key, leaves)
             rows += [{"position": position, "path": p, "value": v} for p, v in leaves]
     return rows
 

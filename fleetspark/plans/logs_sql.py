@@ -2,7 +2,7 @@
 
 _ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
-_LINES = r"""
+_PARSED = r"""
 WITH l AS (
   SELECT file_path, line_no, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS text FROM service_logs
 ), p AS (
@@ -17,7 +17,12 @@ WITH l AS (
     json_extract_string(text, '$.message') AS message,
     json_extract_string(text, '$.level') AS level
   FROM p WHERE NOT blank AND reason IS NULL
-), d AS (
+)
+"""
+
+# Well-formed lines, a text repeated within a service kept once.
+_LINES = _PARSED + r"""
+, d AS (
   SELECT DISTINCT service, text, ts_text, message, level,
     CASE WHEN regexp_full_match(ts_text, '""" + _ISO + r"""') THEN CAST(ts_text AS TIMESTAMPTZ) END AS event_time
   FROM w
@@ -47,3 +52,25 @@ ENDPOINT_LATENCY_SQL = _LINES + r"""
 SELECT service, endpoint, count(*) AS calls, min(ms) AS min_ms, max(ms) AS max_ms, avg(ms) AS avg_ms,
   quantile_disc(ms, 0.5) AS p50_ms, quantile_disc(ms, 0.95) AS p95_ms
 FROM c GROUP BY ALL"""
+
+SERVICE_STARTUPS_SQL = _LINES + r"""
+SELECT service, event_time,
+  regexp_extract(message, '^Started (\w+) in ([0-9]+(?:\.[0-9]+)?) seconds \(JVM running for ([0-9]+(?:\.[0-9]+)?)\)', 1) AS application,
+  CAST(regexp_extract(message, '^Started (\w+) in ([0-9]+(?:\.[0-9]+)?) seconds \(JVM running for ([0-9]+(?:\.[0-9]+)?)\)', 2) AS DOUBLE) AS start_seconds,
+  CAST(regexp_extract(message, '^Started (\w+) in ([0-9]+(?:\.[0-9]+)?) seconds \(JVM running for ([0-9]+(?:\.[0-9]+)?)\)', 3) AS DOUBLE) AS jvm_seconds
+FROM d
+WHERE regexp_matches(message, '^Started (\w+) in ([0-9]+(?:\.[0-9]+)?) seconds \(JVM running for ([0-9]+(?:\.[0-9]+)?)\)')"""
+
+LOG_TIME_NORMALIZE_SQL = _PARSED + r"""
+, t AS (
+  SELECT file_path, line_no, ts_text AS timestamp_text,
+    CASE WHEN regexp_full_match(ts_text, '""" + _ISO + r"""') THEN CAST(ts_text AS TIMESTAMPTZ) END AS event_time,
+    regexp_extract(ts_text, '(Z|[+-]\d{2}:\d{2})$', 1) AS zone
+  FROM w
+)
+SELECT file_path, line_no, timestamp_text, event_time,
+  CASE WHEN event_time IS NULL THEN NULL
+       WHEN zone = 'Z' THEN 0
+       ELSE (CASE WHEN zone[1] = '-' THEN -1 ELSE 1 END)
+            * (CAST(zone[2:3] AS INTEGER) * 60 + CAST(zone[5:6] AS INTEGER)) END AS offset_minutes
+FROM t"""

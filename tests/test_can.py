@@ -135,3 +135,11 @@ def test_bit_field_property(spark, payload, start, length, signed):
         return
     assert int(got.u) == want
     assert int(got.v) == (want - (1 << length) if want >> (length - 1) else want)
+
+
+def test_frame_gaps_match_reference_sql(spark, sf_odd):
+    import sys
+    from fleetspark.plans import can_sql
+    from oracle import assert_same, duck
+
+    assert_same(plans.can_frame_gaps(spark, sf_odd), duck(sf_odd), can_sql.CAN_FRAME_GAPS_SQL)

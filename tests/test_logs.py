@@ -22,6 +22,8 @@ CASES = [
     ("log_level_counts", plans.log_level_counts, sql.LOG_LEVEL_COUNTS_SQL),
     ("service_error_rate", plans.service_error_rate, sql.SERVICE_ERROR_RATE_SQL),
     ("endpoint_latency", plans.endpoint_latency, sql.ENDPOINT_LATENCY_SQL),
+    ("service_startups", plans.service_startups, sql.SERVICE_STARTUPS_SQL),
+    ("log_time_normalize", plans.log_time_normalize, sql.LOG_TIME_NORMALIZE_SQL),
 ]
 
 

@@ -230,9 +230,12 @@ def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000
     big-endian signal raises rather than being misread.
     """
     sig = _with_selector(signals)
-    if signals.where(~F.col("little_endian")).limit(1).count():
+    total, big_endian = signals.agg(
+        F.count(F.lit(1)), F.count_if(~F.col("little_endian"))
+    ).first()
+    if big_endian:
         raise ValueError("big-endian (Motorola) signals are not supported")
-    if signals.count() <= broadcast_limit:
+    if total <= broadcast_limit:
         sig = F.broadcast(sig)
     unpacked = frames.select(
         "*", payload_words(F.col("payload")).alias("__words"), F.octet_length("payload").alias("__size")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import can as can_ops
 from fleetspark.operators import diagnostics as dg
-from fleetspark.operators import topics as tp
 from fleetspark.plans.can import can_signal_catalog
 from fleetspark.streaming import jobs
 from fleetspark.tables import read_table, run_dir, table_path

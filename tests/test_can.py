@@ -138,7 +138,6 @@ def test_bit_field_property(spark, payload, start, length, signed):
 
 
 def test_frame_gaps_match_reference_sql(spark, sf_odd):
-    import sys
     from fleetspark.plans import can_sql
     from oracle import assert_same, duck
 

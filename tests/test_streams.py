@@ -11,7 +11,6 @@ from decimal import Decimal, InvalidOperation
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from fleetspark.operators import topics as tp
 from fleetspark.plans import streams, topics

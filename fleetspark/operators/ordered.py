@@ -64,6 +64,10 @@ def choose_block_ticks(
     """
     if block_ticks != "auto":
         return block_ticks
+    # No key can be larger than the whole input; a row count of a stored
+    # table is answered from file footers, much cheaper than grouping.
+    if df.count() <= max_key_rows:
+        return None
     if tick is None:
         return None if largest_key_rows(df, keys) <= max_key_rows else auto_block
     stats = (

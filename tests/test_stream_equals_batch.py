@@ -53,3 +53,78 @@ def test_latest_per_key_takes_highest_batch(spark):
     )
     got = Counter(tuple(r) for r in jobs.latest_per_key(rows, ["k"]).collect())
     assert got == Counter([("a", 5), ("b", 3)])
+
+
+def _split_table(base, table, parts=4, key=None):
+    """Write a table as several files (input built for the test)."""
+    import math
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{base}/{table}.parquet")
+    rows = t.to_pylist()
+    if key:
+        rows.sort(key=key)
+    size = math.ceil(len(rows) / parts)
+    folder = tempfile.mkdtemp(prefix=f"{table}-parts-")
+    paths = []
+    for i in range(0, len(rows), size):
+        path = f"{folder}/part-{i // size:03d}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows[i:i + size], schema=t.schema), path)
+        paths.append(path)
+    return paths
+
+
+def _resume(spark, paths, start_job):
+    """Run on the first half of the files, stop, add the rest and resume from the checkpoint."""
+    import os
+    import tempfile
+
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    checkpoint = os.path.join(out, "_checkpoint")
+    half = len(paths) // 2
+    for group in (paths[:half], paths[half:]):
+        for p in group:
+            os.link(p, os.path.join(src, os.path.basename(p)))
+        jobs.run(start_job(jobs.file_stream(spark, src, max_files=1), out, checkpoint))
+    return out
+
+
+def test_telemetry_ingest_resumes_without_loss_or_repeats(spark, sf_odd):
+    import os
+
+    paths = _split_table(sf_odd, "topic_records")
+    out = _resume(spark, paths, lambda s, o, c: jobs.ingest_telemetry(
+        s, os.path.join(o, "t"), os.path.join(o, "q"), c))
+    got = jobs.read_batches(spark, os.path.join(out, "t"), streams.TELEMETRY_SCHEMA)
+    want = tp.accepted_telemetry(topics.records(spark, sf_odd)).select(*got.columns)
+    _same(got, want)
+    rejected = jobs.read_batches(spark, os.path.join(out, "q"), "partition int, offset bigint, reason string")
+    assert rejected.count() == tp.decode_telemetry(topics.records(spark, sf_odd)).where("reason IS NOT NULL").count()
+
+
+def test_log_folder_stream_resumes(spark, sf_odd):
+    import os
+
+    paths = _split_table(sf_odd, "service_logs")
+    out = _resume(spark, paths, lambda s, o, c: jobs.ingest_log_files(
+        s, os.path.join(o, "t"), os.path.join(o, "q"), c))
+    got = jobs.read_batches(spark, os.path.join(out, "t"), streams.LOG_TABLE_SCHEMA)
+    _same(got, logs.service_log_load(spark, sf_odd))
+
+
+def test_diag_stream_resumes(spark, sf_odd):
+    import os
+
+    from fleetspark.operators import diagnostics as dg
+
+    paths = _split_table(sf_odd, "diag_files")
+    out = _resume(spark, paths, lambda s, o, c: jobs.ingest_diag_files(s, o, c))
+    fields = diagnostics.fields(spark, sf_odd)
+    for route, table in dg.TARGETS.items():
+        want = dg.route(fields, route)
+        got = jobs.read_batches(spark, os.path.join(out, table), want.schema.simpleString()[7:-1].replace(":", " "))
+        _same(got, want)

@@ -331,7 +331,7 @@ def frame_gaps(frames: DataFrame, gap_seconds: int = 600, block_hours: int = 1)
         "*", F.unix_micros("ts").alias("tick")
     )
     prev = with_previous(
-        times, keys, [F.col("tick").asc_nulls_first()], ["ts"], tick="tick",
+        times, keys, ["tick"], ["ts"], tick="tick",
         block_ticks=blocks,
     )
     gap = (F.unix_micros("ts") - F.unix_micros("__p1_ts")) / 1_000_000.0

@@ -447,10 +447,7 @@ def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
         doc_time().alias("at"),
         F.col("action").eqNullSafe(SCAN_ACTION).alias("is_scan"),
     ).select("*", F.unix_date(F.to_date("at")).alias("__day"))
-    order = [
-        F.col("__day").asc_nulls_first(), F.col("at").asc_nulls_first(),
-        F.col("file_name").asc(), F.col("position").asc(),
-    ]
+    order = ["__day", "at", "file_name", "position"]
     prev = with_previous(
         fault.select("*", F.struct("is_scan", "payload", "at").alias("__doc")),
         ["vin", "request_ecuName"], order, ["__doc"], tick="__day",

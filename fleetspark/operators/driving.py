@@ -36,6 +36,10 @@ FEATURE_COLUMNS = [
 EVENT_COLUMNS = ["hard_braking", "hard_acceleration", "overspeeding", "aggressive_steering"]
 
 
+# Ordering columns of samples: the tick, then every other column as a tie-breaker.
+ORDER_COLUMNS = ["timestamp", *TIE_BREAKERS]
+
+
 def sample_order(tick: str = "timestamp") -> list[Column]:
     """Total order of samples: tick, then every other column, all ascending with nulls first.
 
@@ -90,7 +94,7 @@ def driving_features(
     """
     t = thresholds
     prev = with_previous(
-        df, keys, sample_order(), ["speed", "steering_angle"], block_ticks=block_ticks
+        df, keys, ORDER_COLUMNS, ["speed", "steering_angle"], block_ticks=block_ticks
     )
     speed, p1, p2 = F.col("speed"), F.col("__p1_speed"), F.col("__p2_speed")
     div = F.lit(t.acceleration_divisor)

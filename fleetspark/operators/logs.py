@@ -218,7 +218,7 @@ def request_pairs(parsed: DataFrame, hour_blocks: int = 1, block_ticks="auto") -
         is_req.alias("is_request"),
         F.unix_micros("event_time").alias("tick"),
     )
-    order = [F.col("tick").asc_nulls_first(), F.col("file_path").asc(), F.col("line_no").asc()]
+    order = ["tick", "file_path", "line_no"]
     prev = with_previous(
         events.select("*", F.struct("is_request", "method", "event_time", "file_path", "line_no").alias("me")),
         ["service", "endpoint"], order, ["me"], tick="tick",

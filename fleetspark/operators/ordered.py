@@ -85,7 +85,7 @@ def choose_block_ticks(
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     columns: Sequence[str],
     tick: str = "timestamp",
     block_ticks: int | str | None = "auto",
@@ -93,18 +93,20 @@ def with_previous(
 ) -> DataFrame:
     """Add the values of ``columns`` in the two preceding rows of each key.
 
-    Adds ``__first`` (no preceding row), ``__pos`` (the row's position in the
-    key as a sortable (block, row) struct), and ``__p1_<c>`` / ``__p2_<c>``
-    for every column ``c`` (null when that row does not exist).  ``order`` must
-    start with ``tick`` ascending, nulls first; rows are blocked by
-    ``floor(tick / block_ticks)``.  ``block_ticks=None`` uses one window per
+    ``order`` names the ordering columns, each ascending with nulls first
+    (NaN sorts last), starting with ``tick``.  Adds ``__first`` (no preceding
+    row), ``__pos`` (the row's position in the key as a sortable (block, row)
+    struct), and ``__p1_<c>`` / ``__p2_<c>`` for every column ``c`` (null when
+    that row does not exist).  Rows are blocked by
+    ``floor(tick / block_ticks)``; ``block_ticks=None`` uses one window per
     key, which is cheaper when no key is large; ``"auto"`` picks between the
     two by the size of the largest key.
     """
     keys = list(keys)
+    sort = [F.col(c).asc_nulls_first() for c in order]
     block_ticks = choose_block_ticks(df, keys, block_ticks, auto_block, tick=tick)
     if block_ticks is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
+        w = Window.partitionBy(*keys).orderBy(*sort)
         rn = F.row_number().over(w)
         out = df.withColumn("__first", rn == 1).withColumn(
             "__pos", F.struct(F.lit(0).cast("bigint").alias("blk"), rn.alias("rn"))
@@ -128,7 +130,7 @@ def with_previous(
     part_cols.append("__blk")
     base = df.select("*", *extra, block.alias("__blk"))
 
-    w = Window.partitionBy(*part_cols).orderBy(*order)
+    w = Window.partitionBy(*part_cols).orderBy(*sort)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = base.select(
         "*",
@@ -140,9 +142,11 @@ def with_previous(
 
     # The last two rows of every block, as structs that are non-null when the
     # row exists (the marker field keeps an all-null row distinguishable).
+    # Exactly one row of a block matches, so taking the first non-null needs
+    # no ordering (values such as variants are not orderable).  Aggregating
+    # over struct values would fall back to a sort-based aggregate, so the
+    # tails come from the windowed rows instead.
     def tail(back: int) -> Column:
-        # Exactly one row of a block matches, so taking the first non-null
-        # needs no ordering (values such as variants are not orderable).
         row = F.struct(F.lit(1).alias("e"), *[F.col(c).alias(c) for c in columns])
         return F.first(F.when(F.col("__cnt") - F.col("__rn") == back, row), ignorenulls=True)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.operators.driving import TELEMETRY_COLUMNS, sample_order
+from fleetspark.operators.driving import ORDER_COLUMNS, TELEMETRY_COLUMNS
 from fleetspark.operators.ordered import choose_block_ticks, with_previous, with_prior_max
 
 
@@ -67,7 +67,7 @@ def overspeed_episodes(
     fast = F.coalesce(F.col("speed") > limit, F.lit(False))
     marked = df.select(*TELEMETRY_COLUMNS, fast.alias("__fast"))
     block_ticks = choose_block_ticks(df, ["trip"], block_ticks)
-    prev = with_previous(marked, ["trip"], sample_order(), ["__fast"], block_ticks=block_ticks)
+    prev = with_previous(marked, ["trip"], ORDER_COLUMNS, ["__fast"], block_ticks=block_ticks)
     starts = F.col("__fast") & ~F.coalesce(F.col("__p1___fast"), F.lit(False))
     flagged = prev.select(
         *TELEMETRY_COLUMNS, "__fast", "__pos",

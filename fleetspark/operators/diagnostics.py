@@ -477,3 +477,24 @@ def route_documents(fields: DataFrame, routes=None) -> dict[str, DataFrame]:
     """Fan one parsed input out to one table per route (persist ``fields`` when writing several)."""
     routes = routes or list(TARGETS) + ["hardware_requests"]
     return {name: route(fields, name) for name in routes}
+
+
+def code_history(fields: DataFrame) -> DataFrame:
+    """History of every trouble code per vehicle and ECU across scans.
+
+    Input rows are the codes of vehicle-summary DTC lists and fault scans
+    (null codes left out), each with its document's time.  One row per
+    (vin, element ecuName, code): first and last report time, number of
+    reports and the distinct states seen, sorted.
+    """
+    docs = fields.where(
+        (route_filter("summary_dtcs") & reject_reason("summary_dtcs").isNull())
+        | (route_filter("fault_scan_dtcs") & reject_reason("fault_scan_dtcs").isNull())
+    ).select("*", doc_time().alias("at"))
+    rows = code_elements(docs, keep=["at"]).where(F.col("diagnosticTroubleCode").isNotNull())
+    return rows.groupBy("vin", "ecuName", "diagnosticTroubleCode").agg(
+        F.min("at").alias("first_reported_at"),
+        F.max("at").alias("last_reported_at"),
+        F.count(F.lit(1)).alias("reports"),
+        F.sort_array(F.collect_set("dtcState")).alias("states"),
+    )

@@ -181,3 +181,8 @@ def vehicle_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames"),
         "first_frame", "last_frame",
     )
+
+
+def dtc_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last report, report count and states of every code per vehicle and ECU."""
+    return dg.code_history(fields(spark, base_dir))

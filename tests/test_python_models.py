@@ -171,3 +171,35 @@ def test_current_codes_follow_last_list(spark, sf_odd):
     assert len(keys) == len(set(keys)) and all(r.diagnosticTroubleCode is not None for r in got)
     latest = {(r.vin, r.ecuName): r for r in diagnostics.ecu_status_latest(spark, sf_odd).collect()}
     assert len(latest) == diagnostics.ecu_status_latest(spark, sf_odd).count()
+
+
+def test_code_history_against_python(spark, sf_odd):
+    want = defaultdict(lambda: [None, None, 0, set()])
+    for _, _, d in _docs(sf_odd):
+        req = d.get("request") if isinstance(d.get("request"), dict) else {}
+        page, method, action = req.get("page"), req.get("dllCallMethod"), req.get("action")
+        summary = page == "/vechile-summary" and method == "DTC list"
+        scan = page == "/fault-management" and action == "scan ECU"
+        try:
+            payload = d["response"]["data"]["data"]
+        except (KeyError, TypeError):
+            payload = None
+        if not (summary or scan) or d.get("vin") is None or not isinstance(payload, list):
+            continue
+        t = _when(d.get("createAt"))
+        for e in payload:
+            e = e if isinstance(e, dict) else {}
+            code = e.get("diagnosticTroubleCode")
+            if code is None:
+                continue
+            w = want[(d["vin"], e.get("ecuName"), code)]
+            if t is not None:
+                w[0] = t if w[0] is None else min(w[0], t)
+                w[1] = t if w[1] is None else max(w[1], t)
+            w[2] += 1
+            if e.get("dtcState") is not None:
+                w[3].add(e["dtcState"])
+    got = {(r.vin, r.ecuName, r.diagnosticTroubleCode):
+           (r.first_reported_at, r.last_reported_at, r.reports, tuple(r.states))
+           for r in diagnostics.dtc_history(spark, sf_odd).collect()}
+    assert got == {k: (v[0], v[1], v[2], tuple(sorted(v[3]))) for k, v in want.items()}

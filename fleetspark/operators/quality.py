@@ -17,19 +17,19 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
 def telemetry_quality(df: DataFrame) -> DataFrame:
     """Repeats, tied ticks, nulls, NaN yaw and speed glitches per trip.
 
-    The table is first reduced to its distinct rows with their multiplicity,
-    so the later per-trip steps read far fewer rows; every step is a
-    partial-then-final aggregate, so a large trip does not stall one task.
+    Three partial-then-final aggregates roll the table up: to distinct rows
+    with their multiplicity, then to (trip, tick) with the number of distinct
+    rows carrying it, then to the trip.  No step holds a trip in one task
+    and no join is needed.
     """
     distinct = df.groupBy(*TELEMETRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
     def times(cond):
-        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
 
-    per_trip = distinct.groupBy("trip").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("exact_repeats"),
-        times(F.col("timestamp").isNull()).alias("null_timestamp"),
+    per_tick = distinct.groupBy("trip", "timestamp").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
         times(F.col("speed").isNull()).alias("null_speed"),
         times(F.col("steering_angle").isNull()).alias("null_steering"),
         times(F.col("weather").isNull()).alias("null_weather"),
@@ -37,20 +37,14 @@ def telemetry_quality(df: DataFrame) -> DataFrame:
         times(F.isnan("gyro_z")).alias("nan_yaw"),
         times(F.col("speed") > 250).alias("speed_over_250"),
     )
-    tied = (
-        distinct.where(F.col("timestamp").isNotNull())
-        .groupBy("trip", "timestamp")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") >= 2)
-        .groupBy("trip")
-        .agg(F.count(F.lit(1)).alias("tied_ticks"))
-    )
-    joined = per_trip.join(tied, per_trip["trip"].eqNullSafe(tied["trip"]), "left")
-    return joined.select(
-        per_trip["trip"], "rows", "exact_repeats",
-        F.coalesce(tied["tied_ticks"], F.lit(0)).cast("bigint").alias("tied_ticks"),
-        "null_timestamp", "null_speed", "null_steering", "null_weather",
-        "null_yaw", "nan_yaw", "speed_over_250",
+    return per_tick.groupBy("trip").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        (F.sum("rows") - F.sum("versions")).cast("bigint").alias("exact_repeats"),
+        F.count_if(F.col("timestamp").isNotNull() & (F.col("versions") >= 2)).cast("bigint").alias("tied_ticks"),
+        F.sum(F.when(F.col("timestamp").isNull(), F.col("rows")).otherwise(F.lit(0))).cast("bigint")
+        .alias("null_timestamp"),
+        *[F.sum(c).cast("bigint").alias(c) for c in
+          ["null_speed", "null_steering", "null_weather", "null_yaw", "nan_yaw", "speed_over_250"]],
     )
 
 

@@ -93,21 +93,24 @@ def service_name(path: Column | str = "file_path") -> Column:
     return F.element_at(F.split(path, "/"), 3)
 
 
-def distinct_per_service(parsed: DataFrame) -> DataFrame:
+def distinct_per_service(lines: DataFrame) -> DataFrame:
     """Well-formed lines with service and event_time, a line text repeated within a service kept once.
 
-    Only (service, text) is shuffled for the de-duplication; the surviving
-    lines are parsed again afterwards, which is cheaper than moving the
-    parsed values through the shuffle.
+    Takes raw lines (file_path, line).  Lines are trimmed and de-duplicated
+    per service first, shuffling only (service, text); each distinct text is
+    then parsed once and kept when it is a JSON object.
     """
+    text = trim_white(F.col("line"))
     once = (
-        parsed.where(~F.col("blank") & F.col("reason").isNull())
-        .select(service_name("file_path").alias("service"), "text")
+        lines.select(service_name("file_path").alias("service"), text.alias("text"))
+        .where(F.col("text") != "")
         .distinct()
     )
-    return once.select("service", F.try_parse_json("text").alias("v")).select(
-        "service", *log_fields()
-    ).select("*", parse_iso_instant(F.col("@timestamp")).alias("event_time"))
+    parsed = evaluate_once(once, v=F.try_parse_json(F.col("text")))
+    objects = parsed.where(json_kind_of_text(F.col("text"), F.col("v")) == "object")
+    return objects.select("service", *log_fields()).select(
+        "*", parse_iso_instant(F.col("@timestamp")).alias("event_time")
+    )
 
 
 def level_counts(lines: DataFrame) -> DataFrame:

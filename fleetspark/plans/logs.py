@@ -17,7 +17,7 @@ def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lg.distinct_per_service(parsed(spark, base_dir))
+    return lg.distinct_per_service(read_table(spark, base_dir, "service_logs", spread=True))
 
 
 def load_logs(parsed_lines: DataFrame, table_dir: str, quarantine_dir: str, mode: str = "append") -> None:

@@ -101,3 +101,16 @@ def test_http_date_and_previous_day(spark):
     ).first()
     assert row.u == 1705392251
     assert str(row.d) == "2024-02-29"
+
+
+def test_write_objects_and_read_text(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, name string")
+    target = f"file://{tmp_path}/bucket/users"
+    sinks.write_objects(df, target, fmt="json", mode="overwrite")
+    assert sorted(tuple(r) for r in spark.read.schema("id bigint, name string").json(target).collect()) == [
+        (1, "a"), (2, None)]
+    (tmp_path / "notes.txt").write_text("  first line \n\tsecond\n")
+    lines = files.read_text(spark, str(tmp_path / "notes.txt"))
+    assert [r.text for r in lines.collect()] == ["first line", "second"]
+    whole = files.read_text(spark, str(tmp_path / "notes.txt"), whole=True)
+    assert [r.text for r in whole.collect()] == ["first line \n\tsecond"]

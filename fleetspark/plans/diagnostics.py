@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.jsontext import flattened_leaves
 from fleetspark.operators import diagnostics as dg
 from fleetspark.sources.sinks import StateTable, write_json
-from fleetspark.tables import read_table, run_dir
+from fleetspark.tables import read_table, run_dir, ship_package
 
 
 def files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,6 +97,7 @@ def diag_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def diag_flatten_frame(diag_files: DataFrame) -> DataFrame:
     """Path/value leaves of every object document of every array file."""
+    ship_package(diag_files.sparkSession)
     arrays = dg.parse_files(diag_files).where(F.col("root_kind") == "array").select("file_name")
     bodies = diag_files.join(arrays, "file_name", "left_semi")
     return bodies.select("file_name", F.explode(flattened_leaves("body")).alias("leaf")).select(

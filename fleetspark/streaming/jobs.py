@@ -25,6 +25,7 @@ from fleetspark.operators import can, topics
 from fleetspark.operators import diagnostics as dg
 from fleetspark.operators import driving as dv
 from fleetspark.operators import logs as lg
+from fleetspark.tables import ship_package
 
 
 def file_stream(
@@ -266,6 +267,7 @@ def _grade_trip(
 
 def grade_stream(typed: DataFrame, thresholds: dv.Thresholds = dv.DEFAULT) -> DataFrame:
     """Graded telemetry records, carrying each trip's last sample across micro-batches."""
+    ship_package(typed.sparkSession)
     features = typed.select(
         "partition", "offset", "record_time", "trip", "timestamp", "speed", "steering_angle", "gyro_z"
     ).groupBy("trip").applyInPandasWithState(

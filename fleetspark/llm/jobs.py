@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import packing, simhash, url_reputation
+from fleetspark.llm import line_dedup, packing, simhash, substring_dedup, url_reputation
 from fleetspark.tables import read_table
 
 #: Rules that take precedence over the reputation of a page's host.
@@ -56,3 +56,17 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def substring_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    found = substring_dedup.drop_repeated_substrings(read_table(spark, base_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the later copies of repeated runs of lines."""
+    return line_dedup.drop_repeated_runs(read_table(spark, base_dir, "documents").select("doc_id", "text"))

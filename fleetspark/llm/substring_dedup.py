@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.work import Workspace, numbered
+from fleetspark.llm.work import Workspace
 from fleetspark.tables import ship_package
 
 #: An odd number, so that it has an inverse modulo 2**64.
@@ -76,18 +76,17 @@ def anchors(data: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray
     return at[opens], opens, np.append(opens[1:], n) - 1
 
 
-def _hash(data: bytes, salt: int = 0) -> tuple[int, int]:
-    value = xxhash.xxh3_128_intdigest(data, salt)
-    return (value >> 64) - (1 << 63), (value & ((1 << 64) - 1)) - (1 << 63)
+def _hash(data: bytes, salt: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(data, salt) - (1 << 63)
 
 
-KEYS = "inner long, h1 long, h2 long, row long, at long, lo long, hi long"
+KEYS = ("inner", "whole", "row", "at", "lo", "hi")
+KEY_TYPES = ", ".join(f"{k} long" for k in KEYS)
 
 
-def _batch(rows: list[tuple], names: str) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[]] * len(names.split(","))
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                      [c.split()[0] for c in names.split(", ")])
+def _batch(rows: list[tuple[int, ...]], names: tuple[str, ...]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
 def _anchor_keys(docs: DataFrame, length: int, gram: int) -> DataFrame:
@@ -99,38 +98,40 @@ def _anchor_keys(docs: DataFrame, length: int, gram: int) -> DataFrame:
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py() or b""
                 for at, lo, hi in zip(*(x.tolist() for x in anchors(data, length, gram))):
-                    rows.append((_hash(data[at : at + gram])[0], *_hash(data[lo : hi + length]), row, at, lo, hi))
+                    rows.append((_hash(data[at : at + gram]), _hash(data[lo : hi + length]), row, at, lo, hi))
             yield _batch(rows, KEYS)
 
-    return docs.mapInArrow(run, KEYS)
+    return docs.mapInArrow(run, KEY_TYPES)
 
 
 def _split(ws: Workspace, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tell repeated from undecided strings.
 
-    ``h1``, ``h2`` stand for a whole string that some windows cover and ``inner``
-    for a part that all of them share.  If the whole string repeats, so do all of
-    its windows.  If only the part repeats, single windows may; then one row of each
-    different string goes on, as a candidate and as a partner for the others.
+    ``whole`` stands for a string that some windows cover and ``inner`` for a part
+    that all of them share.  If the whole string repeats, so do all of its windows.
+    If only the part repeats, single windows may; then one row of each different
+    string goes on, as a candidate and as a partner for the others.
     """
-    strings = keys.groupBy("inner", "h1", "h2").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "at", "lo", "hi")).alias("one"))
-    strings = ws.save(strings, "strings")
-    repeated = keys.join(strings.where("n > 1").select("inner", "h1", "h2"), ["inner", "h1", "h2"]).select("row", "lo", "hi")
+    keys = ws.save(keys, "keys")
+    first = ws.latest()
+    shared = keys.groupBy("inner").agg(F.count("*").alias("n")).where("n > 1").select("inner")
+    keys = ws.save(keys.join(shared, "inner"), "shared")
+    ws.drop(first)
+    strings = ws.save(keys.groupBy("inner", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "at", "lo", "hi")).alias("one")), "strings")
+    repeated = keys.join(strings.where("n > 1").select("inner", "whole"), ["inner", "whole"]).select("row", "lo", "hi")
     # Only strings that differ but share their inner part can still hold repeated windows.
     several = strings.groupBy("inner").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    undecided = strings.join(several.select("inner"), "inner").select("one.*")
-    return repeated, undecided
+    return repeated, strings.join(several.select("inner"), "inner").select("one.*")
 
 
-def _contexts(docs: DataFrame, undecided: DataFrame, length: int, gram: int) -> DataFrame:
-    """The bytes around each undecided anchor: ``row``, ``at``, ``lo``, ``hi``, ``from`` and ``bytes``."""
+def _contexts(docs: DataFrame, undecided: DataFrame, length: int) -> DataFrame:
+    """The bytes around the windows of each undecided anchor, from position ``from`` on."""
     spots = undecided.groupBy("row").agg(F.collect_list(F.struct("at", "lo", "hi")).alias("spots"))
-    spread = length - gram + STEP
     near = docs.join(spots, "row").select("row", "text", F.explode("spots").alias("s")).select("row", "s.*", "text")
-    start = F.greatest(F.lit(0), F.col("at") - spread)
+    start = F.greatest(F.lit(0), F.col("lo") - STEP)
     return near.select("row", "at", "lo", "hi", start.alias("from"),
-                       F.substring("text", (start + 1).cast("int"), (F.col("at") - start + length + STEP).cast("int")).alias("bytes"))
+                       F.substring("text", (start + 1).cast("int"), (F.col("hi") - start + length + STEP).cast("int")).alias("bytes"))
 
 
 def _block_keys(contexts: DataFrame, length: int) -> DataFrame:
@@ -143,15 +144,14 @@ def _block_keys(contexts: DataFrame, length: int) -> DataFrame:
                 last = start + len(data) - length  # the last start of a whole window
                 for i in range((at - hi) // STEP, (at - lo) // STEP + 1):
                     first, final = at - i * STEP - STEP + 1, at - i * STEP
-                    inner = _hash(data[final - start : first + length - start], i)[0]
+                    inner = _hash(data[final - start : first + length - start], i)
                     if first >= start and final <= last:
-                        whole = _hash(data[first - start : final + length - start], i)
-                        rows.append((inner, *whole, row, at, first, final))
+                        rows.append((inner, _hash(data[first - start : final + length - start], i), row, at, first, final))
                     else:  # cut by an end of the document: no other string is equal to it
-                        rows.append((inner, row, at, row, at, max(first, lo), min(final, hi)))
+                        rows.append((inner, _hash(b"%d %d" % (row, at), i), row, at, max(first, lo), min(final, hi)))
             yield _batch(rows, KEYS)
 
-    return contexts.mapInArrow(run, KEYS)
+    return contexts.mapInArrow(run, KEY_TYPES)
 
 
 def _window_keys(contexts: DataFrame, length: int) -> DataFrame:
@@ -162,8 +162,9 @@ def _window_keys(contexts: DataFrame, length: int) -> DataFrame:
             rows = []
             for row, lo, hi, start, data in zip(*(c.to_pylist() for c in batch.columns)):
                 for s in range(lo, hi + 1):
-                    rows.append((*_hash(data[s - start : s - start + length]), row, s))
-            yield _batch(rows, "h1 long, h2 long, row long, lo long")
+                    window = data[s - start : s - start + length]
+                    rows.append((_hash(window), _hash(window, 1), row, s))
+            yield _batch(rows, ("h1", "h2", "row", "lo"))
 
     return contexts.mapInArrow(run, "h1 long, h2 long, row long, lo long")
 
@@ -173,11 +174,9 @@ def repeated_spans(ws: Workspace, docs: DataFrame, length: int, gram: int) -> Da
 
     ``docs`` has ``row`` and ``text`` (binary).
     """
-    keys = ws.save(_anchor_keys(docs, length, gram), "anchors")
-    whole, undecided = _split(ws, keys)
-    contexts = ws.save(_contexts(docs, undecided, length, gram), "contexts")
-    blocks = ws.save(_block_keys(contexts, length), "blocks")
-    part, undecided = _split(ws, blocks)
+    whole, undecided = _split(ws, _anchor_keys(docs, length, gram))
+    contexts = ws.save(_contexts(docs, undecided, length), "contexts")
+    part, undecided = _split(ws, _block_keys(contexts, length))
     left = undecided.withColumnsRenamed({"lo": "first", "hi": "final"}).join(contexts, ["row", "at"]).select(
         "row", F.greatest("first", "lo").alias("lo"), F.least("final", "hi").alias("hi"), "from", "bytes")
     windows = ws.save(_window_keys(left, length), "windows")
@@ -186,7 +185,7 @@ def repeated_spans(ws: Workspace, docs: DataFrame, length: int, gram: int) -> Da
     return whole.unionByName(part).unionByName(single)
 
 
-def drop_repeated_substrings(docs: DataFrame, length: int = 400, gram: int = 100,
+def drop_repeated_substrings(docs: DataFrame, length: int = 400, gram: int = 50,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -194,7 +193,7 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 400, gram: int = 100
     overlap.  Strings are judged on the whole input.  Each window of ``length``
     bytes is tied to an anchor inside it, and the windows of one anchor are decided
     together: by the bytes that they cover, then in blocks, and one by one only where
-    a repeated passage ends.  Hashes have 128 bits.
+    a repeated passage ends.  Strings are compared by two 64-bit hashes.
 
     Returns ``id``, ``n_bytes``, ``spans`` (the removed runs as an array of ``start``,
     ``end``) and ``kept`` (the remaining bytes, which may cut a character) for each row.  Null texts are
@@ -203,7 +202,8 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 400, gram: int = 100
     spark = docs.sparkSession
     ship_package(spark)
     ws = Workspace(spark, "substring-dedup")
-    rows = numbered(ws, docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")), "row")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = ws.save_bucketed(rows.withColumn("row", F.monotonically_increasing_id()), "rows", "row")
     starts = repeated_spans(ws, rows.select("row", "text"), length, gram)
     starts = starts.groupBy("row").agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi"))
     marked = rows.join(starts, "row", "left").select("id", "text", "lo", "hi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,21 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the written table."""
-        path = f"{self.root}/{len(self._paths)}-{name}"
-        self._paths.append(path)
-        df.write.parquet(path)
+        path = self._next(name)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save_bucketed(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Write ``df`` in buckets of ``key``; joins on it then leave this side in place."""
+        n, table = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
+        writer = df.repartition(n, key).write.bucketBy(n, key).sortBy(key)
+        writer.option("compression", "zstd").option("path", self._next(name)).saveAsTable(table)
+        return self.spark.table(table)
+
+    def _next(self, name: str) -> str:
+        self._paths.append(f"{self.root}/{len(self._paths)}-{name}")
+        return self._paths[-1]
+
     def latest(self) -> int:
         """Position of the table saved last, for :meth:`drop`."""
         return len(self._paths) - 1

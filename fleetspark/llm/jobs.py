@@ -7,18 +7,23 @@ such as digests, from the operator's result.
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import line_dedup, packing, simhash, substring_dedup, url_reputation
-from fleetspark.tables import read_table
+from fleetspark.llm import decontaminate, embedding_dedup, line_dedup, packing, pii, simhash
+from fleetspark.llm import substring_dedup, token_rollup, toxicity, url_reputation
+from fleetspark.tables import read_table, run_dir
 
 #: Rules that take precedence over the reputation of a page's host.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+#: Documents with this toxicity score or a higher one are rejected.
+TOXIC = 0.7
+
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every crawled page.
@@ -70,3 +75,57 @@ def substring_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the later copies of repeated runs of lines."""
     return line_dedup.drop_repeated_runs(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels are never learned from: a third, by the checksum of the id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.Classifier:
+    labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.train(docs, labels.select(F.col("doc_id").alias("id"), "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs = read_table(spark, base_dir, "documents")
+    scores = toxicity.toxicity(docs, toxicity_classifier(spark, docs, base_dir))
+    return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place where a document repeats a benchmark item, with up to a fifth of its words edited."""
+    found = decontaminate.find_benchmark_texts(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    The key comes from the environment variable ``PII_KEY``; without it a fixed one
+    serves for trials.
+    """
+    key = os.environ.get("PII_KEY", "trial key").encode()
+    return pii.pseudonymised(read_table(spark, base_dir, "documents"), key).withColumnRenamed("id", "doc_id")
+
+
+def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens by source, language and tokenizer version, after toxic documents were taken down.
+
+    The first batch inserts all documents; the second removes those labelled toxic.
+    """
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    rollup = token_rollup.Rollup(spark, run_dir(spark, "token-rollup"))
+    rollup.commit("inserts", token_rollup.signed_totals(token_rollup.changes(inserted=docs), "byte_bpe_50k"))
+    toxic = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    rollup.commit("takedowns", token_rollup.signed_totals(token_rollup.changes(deleted=toxic), "byte_bpe_50k"))
+    return rollup.totals()
+
+
+def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    groups = embedding_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"), least=0.98)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))

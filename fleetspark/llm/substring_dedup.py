@@ -10,37 +10,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.llm.hashing import SpanHashes
 from fleetspark.llm.work import Workspace
 from fleetspark.tables import ship_package
 
-#: An odd number, so that it has an inverse modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
 #: Window starts that are ranked at once.
 BLOCK = 1 << 19
 #: Window starts that one refinement block spans.
 STEP = 16
 
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_POWERS: dict[int, np.ndarray] = {}
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for all i below ``n``."""
-    if len(_POWERS.get(base, ())) < n:
-        factors = np.full(max(n, 1 << 16), base, np.uint64)
-        factors[0] = 1
-        _POWERS[base] = np.multiply.accumulate(factors)
-    return _POWERS[base][:n]
-
-
-def _gram_order(data: np.ndarray, gram: int) -> np.ndarray:
-    """A pseudo-random number for each string of ``gram`` bytes, equal for equal strings."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _powers(BASE, len(data)), out=sums[1:])
-    order = (sums[gram:] - sums[:-gram]) * _powers(pow(BASE, -1, 1 << 64), len(data) - gram + 1)
-    order ^= order >> np.uint64(29)
-    return order * np.uint64(BASE)
-
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each ``width`` neighbouring values."""
@@ -64,7 +42,7 @@ def anchors(data: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray
     if n < 1:
         none = np.empty(0, np.int64)
         return none, none, none
-    order = _gram_order(np.frombuffer(data, np.uint8), gram)
+    order = SpanHashes(np.frombuffer(data, np.uint8)).of_grams(gram)
     places = []
     for i in range(0, n, BLOCK):
         part = order[i : min(i + BLOCK, n) + width - 1]
@@ -115,14 +93,15 @@ def _split(ws: Workspace, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     keys = ws.save(keys, "keys")
     first = ws.latest()
     shared = keys.groupBy("inner").agg(F.count("*").alias("n")).where("n > 1").select("inner")
-    keys = ws.save(keys.join(shared, "inner"), "shared")
+    # Saved before the join, which can then split the rows of one frequent key over tasks.
+    keys = ws.save(keys.join(ws.save(shared, "inner"), "inner"), "shared")
     ws.drop(first)
     strings = ws.save(keys.groupBy("inner", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "at", "lo", "hi")).alias("one")), "strings")
     repeated = keys.join(strings.where("n > 1").select("inner", "whole"), ["inner", "whole"]).select("row", "lo", "hi")
     # Only strings that differ but share their inner part can still hold repeated windows.
     several = strings.groupBy("inner").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    return repeated, strings.join(several.select("inner"), "inner").select("one.*")
+    return repeated, strings.join(ws.save(several.select("inner"), "inner"), "inner").select("one.*")
 
 
 def _contexts(docs: DataFrame, undecided: DataFrame, length: int) -> DataFrame:

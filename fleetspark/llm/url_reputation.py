@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.llm.work import Workspace
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: From the widest group of pages to the host; each level is the prior of the next.
@@ -59,10 +61,12 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645, weakest: float = 1.0,
     ``low``, the lower end of the posterior's one-sided interval of ``z`` standard
     deviations.  No labelled page gives no rows.
     """
+    ws = Workspace(outcomes.sparkSession, "host-reputation")
     counts = (
         outcomes.where(F.col("bad").isin(0, 1)).groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
         .select("n", "bad", *(c.alias(k) for k, c in host_groups(F.col("host")).items()))
     )
+    counts = ws.save(counts, "counts")
     above, out = None, None
     for i, level in enumerate(LEVELS):
         keys = [LEVELS[i - 1]] * (i > 0) + [level]
@@ -80,10 +84,10 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645, weakest: float = 1.0,
         a = F.col("bad") + F.col("prior") * F.col("strength")
         total = F.col("n") + F.col("strength")
         mean = a / total
-        above = here.select(
+        above = ws.save(here.select(
             F.lit(level).alias("level"), F.col(level).alias("name"), "n", mean.alias("mean"),
             F.greatest(F.lit(0.0), mean - z * F.sqrt(mean * (1 - mean) / (total + 1))).alias("low"),
-        )
+        ), level)
         out = above if out is None else out.unionByName(above)
     return out
 

@@ -20,6 +20,8 @@ BITS, TABLES = 64, 4
 SAMPLE = 10_000
 #: Members of a bucket that are compared in one go; larger buckets are cut into blocks.
 PART = 2_048
+#: Vectors that are coded at once; each has about eighty buckets.
+SLICE = 1_000
 
 
 @dataclass
@@ -80,17 +82,17 @@ def _codes(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
     """The buckets of each vector: its own code in each table, and the codes within reach."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             signs, squares = quantiser.coordinates(_matrix(batch.column(2), len(quantiser.centre)))
             codes = signs @ (1 << np.arange(signs.shape[2]))
-            rows = [(i, t, int(codes[i, t]) ^ flip, flip == 0) for i in range(batch.num_rows) for t in range(TABLES)
-                    for flip in flips(squares[i, t], quantiser.reach)]
-            i, table, code, own = zip(*rows)
-            at = pa.array(i)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(table, pa.int32()),
-                                              pa.array(code, pa.int64()), pa.array(own)], ["node", "kind", "table", "code", "own"])
+            near = [np.array(flips(s, quantiser.reach)) for row in squares for s in row]
+            sizes = np.array([len(x) for x in near])
+            own = np.concatenate(near) == 0
+            at = pa.array(np.repeat(np.arange(batch.num_rows), sizes.reshape(-1, TABLES).sum(1)))
+            table = np.repeat(np.tile(np.arange(TABLES, dtype=np.int32), batch.num_rows), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(table),
+                 pa.array(np.repeat(codes.ravel(), sizes) ^ np.concatenate(near)), pa.array(own)], ["node", "kind", "table", "code", "own"])
 
     return vectors.select("node", "kind", "vector").mapInArrow(run, "node long, kind string, table int, code long, own boolean")
 

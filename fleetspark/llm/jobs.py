@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm import decontaminate, embedding_dedup, line_dedup, packing, pii, simhash
 from fleetspark.llm import substring_dedup, token_rollup, toxicity, url_reputation
+from fleetspark.llm.work import Workspace
 from fleetspark.tables import read_table, run_dir
 
 #: Rules that take precedence over the reputation of a page's host.
@@ -116,11 +117,12 @@ def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The first batch inserts all documents; the second removes those labelled toxic.
     """
-    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    counts = token_rollup.token_counts(read_table(spark, base_dir, "documents"), "byte_bpe_50k")
+    counts = Workspace(spark, "token-counts").save(counts, "counts")
+    toxic = read_table(spark, base_dir, "labels").where("toxic = 1").select(F.col("doc_id").alias("id"))
     rollup = token_rollup.Rollup(spark, run_dir(spark, "token-rollup"))
-    rollup.commit("inserts", token_rollup.signed_totals(token_rollup.changes(inserted=docs), "byte_bpe_50k"))
-    toxic = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    rollup.commit("takedowns", token_rollup.signed_totals(token_rollup.changes(deleted=toxic), "byte_bpe_50k"))
+    rollup.commit("inserts", token_rollup.net_change(inserted=counts))
+    rollup.commit("takedowns", token_rollup.net_change(deleted=counts.join(toxic, "id", "left_semi")))
     return rollup.totals()
 
 

@@ -6,7 +6,6 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +17,12 @@ KEYS = ("source", "lang", "tokenizer")
 MEASURES = ("documents", "tokens", "characters")
 
 
-def changes(inserted: DataFrame | None = None, deleted: DataFrame | None = None) -> DataFrame:
-    """Documents with a ``sign``: 1 for new ones, -1 for removed ones.
+def token_counts(docs: DataFrame, version: str, vocabulary: str | None = None, id_col: str = "doc_id") -> DataFrame:
+    """``id``, ``source``, ``lang``, ``tokenizer`` (the ``version``), ``tokens`` and ``characters`` of every document.
 
-    A revised document is removed in its old form and inserted in its new one.
+    ``vocabulary`` is the path of the tokenizer file that ``version`` names.  Null texts have no tokens.
     """
-    parts = [d.select("source", "lang", "text", F.lit(s).cast("long").alias("sign")) for d, s in ((inserted, 1), (deleted, -1)) if d is not None]
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-def signed_totals(signed: DataFrame, version: str, vocabulary: str | None = None) -> DataFrame:
-    """Net change of documents, tokens and characters by source, language and tokenizer version.
-
-    ``signed`` comes from :func:`changes`; ``vocabulary`` is the path of the tokenizer file that
-    ``version`` names.  Null texts count as documents without tokens; null sources
-    and languages are groups of their own.
-    """
-    spark = signed.sparkSession
+    spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary or tokenizer.default_vocabulary(), encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())  # one file of fixed size
@@ -42,14 +30,27 @@ def signed_totals(signed: DataFrame, version: str, vocabulary: str | None = None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.load(spec.value)
         for batch in batches:
-            sign = batch.column(3).to_numpy()
-            tokens, characters = (np.array(x, np.int64) for x in zip(*(
-                (len(encoder.ids(t)), len(t)) for t in (x.as_py() or "" for x in batch.column(2))))) if batch.num_rows else (sign, sign)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sign), pa.array(sign * tokens), pa.array(sign * characters)],
-                                             ["source", "lang", *MEASURES])
+            texts = [t.as_py() or "" for t in batch.column(3)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([len(encoder.ids(t)) for t in texts], pa.int64()), pa.array([len(t) for t in texts], pa.int64())],
+                ["id", "source", "lang", "tokens", "characters"])
 
-    counted = signed.select("source", "lang", "text", "sign").mapInArrow(run, "source string, lang string, documents long, tokens long, characters long")
-    return counted.withColumn("tokenizer", F.lit(version)).groupBy(*KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES))
+    rows = docs.select(F.col(id_col).alias("id"), "source", "lang", "text")
+    kind = rows.schema["id"].dataType.simpleString()
+    counts = rows.mapInArrow(run, f"id {kind}, source string, lang string, tokens long, characters long")
+    return counts.withColumn("tokenizer", F.lit(version))
+
+
+def net_change(inserted: DataFrame | None = None, deleted: DataFrame | None = None) -> DataFrame:
+    """Change of documents, tokens and characters by source, language and tokenizer version.
+
+    Both tables come from :func:`token_counts`.  A revised document is deleted with its old
+    counts and inserted with its new ones.  Null sources and languages are groups of their own.
+    """
+    parts = [d.select(*KEYS, F.lit(sign).cast("long").alias("documents"), (sign * F.col("tokens")).alias("tokens"), (sign * F.col("characters")).alias("characters"))
+             for d, sign in ((inserted, 1), (deleted, -1)) if d is not None]
+    signed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return signed.groupBy(*KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES))
 
 
 class Rollup:
@@ -64,13 +65,13 @@ class Rollup:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def commit(self, batch: str, totals: DataFrame) -> bool:
-        """Add the totals of a batch; false if the batch had been committed before."""
+    def commit(self, batch: str, change: DataFrame) -> bool:
+        """Add the net change of a batch; false if the batch had been committed before."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError("a batch name has letters, digits, '_', '.' and '-' only")
         if batch in self.committed():
             return False
-        totals.coalesce(1).write.parquet(f"{self.path}/{batch}/{uuid.uuid4().hex}")
+        change.coalesce(1).write.parquet(f"{self.path}/{batch}/{uuid.uuid4().hex}")
         return True
 
     def committed(self) -> dict[str, str]:

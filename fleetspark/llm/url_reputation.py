@@ -110,10 +110,11 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     bounds = host_reputation(outcomes).select("level", "name", "low")
     # Each host is judged once, before its pages are joined.
     hosts = rows.where("fit is null").select("host").distinct()
-    for level in LEVELS:
+    for level in LEVELS[1:]:
         known = bounds.where(F.col("level") == level).select(F.col("name").alias(f"{level}_name"), F.col("low").alias(f"{level}_low"))
         hosts = hosts.join(known, host_groups(F.col("host"))[level] == F.col(f"{level}_name"), "left")
-    low = F.coalesce(*(f"{level}_low" for level in reversed(LEVELS)), F.lit(0.0))
+    anywhere = bounds.where(F.col("level") == LEVELS[0]).agg(F.max("low")).scalar()
+    low = F.coalesce(*(f"{level}_low" for level in reversed(LEVELS[1:])), anywhere, F.lit(0.0))
     blocked = hosts.where(low > most_bad).select("host", F.lit("block").alias("judged"))
     return rows.join(blocked, "host", "left").select(
         "id", "host", "path", "fit.rule", F.coalesce("fit.verdict", "judged", F.lit("allow")).alias("verdict"))

@@ -33,12 +33,16 @@ class _Object(list):
     """A JSON object as its (key, value) pairs, repeated keys included."""
 
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _load(text: str):
     return json.loads(
         text,
         parse_int=_Number,
         parse_float=_Number,
-        parse_constant=_Number,
+        parse_constant=_refuse,
         object_pairs_hook=_Object,
     )
 
@@ -101,6 +105,48 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
+def _wrapped(text: Column) -> Column:
+    """The value followed by a checksum of its text, as one JSON array.
+
+    Spark's parser stops after the first value and ignores what follows it.  Only if
+    ``text`` is one whole value is the checksum the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, with white space around it at most."""
+    checksum = F.try_variant_get(_wrapped(text), "$[1]", "bigint")
+    return F.coalesce(checksum == F.xxhash64(text), F.lit(False))
+
+
+def parse_whole(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the column ``text`` as a variant, null unless it is exactly one JSON value."""
+    once = evaluate_once(df, __wrapped=_wrapped(F.col(text)))
+    whole = F.try_variant_get("__wrapped", "$[1]", "bigint") == F.xxhash64(text)
+    value = F.when(whole, F.try_variant_get(F.col("__wrapped"), "$[0]", "variant"))
+    return evaluate_once(once, **{name: value}).drop("__wrapped")
+
+
+@F.pandas_udf(T.StructType([T.StructField("kind", T.StringType()), T.StructField("elements", T.ArrayType(T.StringType()))]))
+def read_slowly(bodies: pd.Series) -> pd.DataFrame:
+    """Root type of each JSON text, and the elements of arrays as texts of their own.
+
+    For valid texts that a variant cannot hold whole: very large ones, and those
+    with repeated keys, of which the last one counts.  Invalid and null texts give nulls.
+    """
+    rows = []
+    for body in bodies:
+        try:
+            root = None if body is None else json.loads(body, parse_constant=_refuse)
+            kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+            kind = None if body is None else kinds.get(type(root), "number")
+        except ValueError:
+            root, kind = None, None
+        rows.append((kind, [json.dumps(e, ensure_ascii=False) for e in root] if kind == "array" else None))
+    return pd.DataFrame(rows, columns=["kind", "elements"])
+
+
 def decode_json(df: DataFrame, schema: T.StructType | str, column: str = "value") -> DataFrame:
     """Bytes or text -> JSON -> typed fields, as ``data``."""
     text = F.col(column).cast("string")

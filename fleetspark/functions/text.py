@@ -9,10 +9,22 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def trim_white(text: Column) -> Column:
+    """Remove white space (any Unicode space) at both ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def parse_whole_text(text: Column) -> Column:
+    """Numeric text as a whole number, cut toward zero; other text and numbers beyond 64 bits give null."""
+    trimmed = trim_white(text)
+    digits = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)\.?[0-9]*$", 1)
+    cut = F.when(digits != "", digits.try_cast("bigint")).otherwise(trimmed.try_cast("double").try_cast("bigint"))
+    return F.when(trimmed.rlike(DECIMAL_TEXT), cut)
+
+
 def parse_decimal_text(text: Column | str) -> Column:
     """Trimmed text read as a number; anything else ('', 'n/a', 'NaN') gives null."""
-    text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
+    trimmed = trim_white(F.col(text) if isinstance(text, str) else text)
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 

@@ -37,10 +37,9 @@ def utc_day_start(day: Column) -> Column:
 def parse_wall_clock(text: Column | str, pattern: str = US_WALL_CLOCK) -> Column:
     """Read local wall-clock text into ``timestamp_ntz``; unreadable text gives null."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_timestamp(text, F.lit(pattern))
-    # try_to_timestamp reads the text in the session zone; casting back to
-    # timestamp_ntz in the same zone returns the written wall clock.
-    return parsed.cast("timestamp_ntz")
+    # Read as UTC and counted from the epoch, so that gaps of the session zone do not move the clock.
+    read = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{pattern} Z"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(read))
 
 
 # ISO-8601 instant with 'Z' or a +hh:mm / -hh:mm offset and 1-9 fraction digits.

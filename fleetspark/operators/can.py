@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.jsontext import evaluate_once
 from fleetspark.functions.time import floor_utc, utc_date
-from fleetspark.operators.ordered import choose_block_ticks, with_previous
+from fleetspark.operators.ordered import has_large_key, with_previous
 
 BIT31 = 2**31
 
@@ -326,7 +326,7 @@ def frame_gaps(frames: DataFrame, gap_seconds: int = 600, block_hours: int = 1)
     """Silences longer than ``gap_seconds`` between consecutive distinct frame times of a message."""
     keys = ["vehicle_id", "can_id", "is_extended"]
     # Frames per message (repeats included) bound the distinct times per message.
-    blocks = choose_block_ticks(frames.select(*keys), keys, "auto", block_hours * 3600 * 1_000_000)
+    blocks = "even" if has_large_key(frames.select(*keys), keys) else None
     times = frames.select(*keys, "ts").dropDuplicates().select(
         "*", F.unix_micros("ts").alias("tick")
     )

@@ -20,8 +20,11 @@ from fleetspark.functions.jsontext import (
     evaluate_once,
     is_json_integer,
     json_kind_of_text,
+    parse_whole,
+    read_slowly,
 )
 from fleetspark.functions.text import page_label
+from fleetspark.tables import ship_package
 from fleetspark.functions.time import parse_wall_clock
 from fleetspark.operators.ordered import with_previous
 
@@ -73,23 +76,23 @@ def _present(doc: str, path: str) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Each file with its parsed body and the kind of its root value ('invalid' if unparsable)."""
-    lead = F.regexp_replace(F.substring("body", 1, 64), r"^\s+", "")
-    parsed = evaluate_once(
-        files.select("file_name", "modified_at", "body"), root=F.try_parse_json("body"), __lead=lead
-    ).drop("body")
-    kind = json_kind_of_text(F.col("__lead"), F.col("root"))
-    return parsed.select(
-        "file_name", "modified_at", "root", F.coalesce(kind, F.lit("invalid")).alias("root_kind")
-    )
+    """Each file with the kind of its root value ('invalid' if unparsable) and the elements of an array."""
+    ship_package(files.sparkSession)
+    parsed = parse_whole(files.select("file_name", "modified_at", "body"), "body", "root")
+    first = F.regexp_extract("body", r"^\s*(\S)", 1)
+    # Bodies that a variant cannot hold are few; for all others this reads a null.
+    parsed = parsed.select("file_name", "modified_at", "root", json_kind_of_text(first, F.col("root")).alias("kind"),
+                           read_slowly(F.when(F.col("root").isNull(), F.col("body"))).alias("slow"))
+    elements = F.coalesce(F.try_variant_get(F.col("root"), "$", "array<variant>"), F.transform("slow.elements", F.try_parse_json))
+    return evaluate_once(parsed, elements=elements).select(
+        "file_name", "modified_at", F.coalesce("kind", "slow.kind", F.lit("invalid")).alias("root_kind"), "elements")
 
 
 def documents(files: DataFrame) -> DataFrame:
     """One row per element of every array body: file_name, modified_at, position, doc (variant)."""
     parsed = parse_files(files).where(F.col("root_kind") == "array")
-    elements = F.try_variant_get(F.col("root"), "$", "array<variant>")
     return parsed.select(
-        "file_name", "modified_at", F.posexplode(elements).alias("position", "doc")
+        "file_name", "modified_at", F.posexplode("elements").alias("position", "doc")
     ).select("file_name", "modified_at", F.col("position").cast("int"), "doc")
 
 
@@ -261,24 +264,17 @@ def rejects(files: DataFrame, fields: DataFrame) -> DataFrame:
         F.lit("file").alias("route"),
         F.when(F.col("root_kind") == "invalid", "not_json").otherwise("not_array").alias("reason"),
     )
-    per_route = [
-        fields.where(route_filter(r)).select(
-            "file_name", "position", F.lit(r).alias("route"), reject_reason(r).alias("reason")
-        )
-        for r in TARGETS
-    ]
-    doc_level = per_route[0]
-    for other in per_route[1:]:
-        doc_level = doc_level.unionByName(other)
-    return file_level.unionByName(doc_level.where(F.col("reason").isNotNull()))
+    refused = F.array(*(
+        F.struct(F.lit(r).alias("route"), F.when(route_filter(r), reject_reason(r)).alias("reason")) for r in TARGETS))
+    doc_level = fields.select("file_name", "position", F.inline(refused)).where(F.col("reason").isNotNull())
+    return file_level.unionByName(doc_level)
 
 
 # --- inventory and reports --------------------------------------------------
 
 def file_inventory(files: DataFrame) -> DataFrame:
     """Parse status, root kind and (distinct) document counts of every file."""
-    parsed = parse_files(files)
-    elements = F.try_variant_get(F.col("root"), "$", "array<variant>")
+    parsed, elements = parse_files(files), F.col("elements")
     is_array = F.col("root_kind") == "array"
     return parsed.select(
         "file_name", "modified_at", F.col("root_kind").alias("root"),
@@ -312,10 +308,13 @@ def daily_activity(fields: DataFrame) -> DataFrame:
 
 def code_reports(fields: DataFrame) -> DataFrame:
     """Code rows of vehicle-summary DTC lists and fault scans, null codes left out."""
-    rows = code_elements(accepted(fields, "summary_dtcs")).unionByName(
-        code_elements(accepted(fields, "fault_scan_dtcs"))
-    )
-    return rows.where(F.col("diagnosticTroubleCode").isNotNull())
+    return code_elements(fields.where(_reports_codes())).where(F.col("diagnosticTroubleCode").isNotNull())
+
+
+def _reports_codes() -> Column:
+    """Documents accepted as a vehicle-summary DTC list or a fault scan."""
+    lists, scans = (route_filter(r) & reject_reason(r).isNull() for r in ("summary_dtcs", "fault_scan_dtcs"))
+    return lists | scans
 
 
 def dtc_frequency(fields: DataFrame) -> DataFrame:
@@ -383,7 +382,7 @@ def doc_order() -> list[Column]:
 
 
 def latest_ecu_status(fields: DataFrame) -> DataFrame:
-    """Last accepted coordinate document of each (vin, ECU) in document order."""
+    """Last accepted coordinate document of each (vin, ECU) in document order, with that order as ``ord``."""
     ok = accepted(fields, "ecu_coordinates").select("*", doc_time().alias("at"))
     p = _payload_field
     rows = ok.select(
@@ -399,8 +398,8 @@ def latest_ecu_status(fields: DataFrame) -> DataFrame:
             F.col("at").alias("as_of"),
         ).alias("v"),
     )
-    latest = rows.groupBy("vin", "ecuName").agg(F.max_by("v", "ord").alias("v"))
-    return latest.select("vin", "ecuName", "v.*")
+    latest = rows.groupBy("vin", "ecuName").agg(F.max_by("v", "ord").alias("v"), F.max("ord").alias("ord"))
+    return latest.select("vin", "ecuName", "v.*", "ord")
 
 
 def code_documents(fields: DataFrame) -> DataFrame:
@@ -412,26 +411,26 @@ def code_documents(fields: DataFrame) -> DataFrame:
 
 
 def current_codes(fields: DataFrame) -> DataFrame:
-    """Codes of the last code list received for each (vin, request ECU)."""
-    docs = code_documents(fields)
-    ord_ = F.struct(F.col("at"), F.col("file_name"), F.col("position"))
-    last = docs.groupBy("vin", "request_ecuName").agg(
-        F.max_by(F.struct("payload", "at"), ord_).alias("last")
+    """Codes of the last code list received for each (vin, request ECU), with its order as ``ord``.
+
+    A list without codes gives one row with a null code, which tells a merge that
+    the codes of earlier lists are gone.
+    """
+    last = code_documents(fields).groupBy("vin", F.col("request_ecuName").alias("ecuName")).agg(
+        F.max(F.struct("at", "file_name", "position")).alias("ord"),
+        F.max_by("payload", F.struct("at", "file_name", "position")).alias("payload"),
     )
-    elements = F.try_variant_get(F.col("last.payload"), "$", "array<variant>")
-    codes = last.select(
-        "vin", F.col("request_ecuName").alias("ecuName"), F.col("last.at").alias("as_of"),
-        F.posexplode(elements).alias("i", "e"),
-    ).select(
-        "vin", "ecuName", "as_of", "i",
-        F.try_variant_get(F.col("e"), "$.diagnosticTroubleCode", "string").alias("diagnosticTroubleCode"),
-        F.try_variant_get(F.col("e"), "$.description", "string").alias("description"),
-        F.try_variant_get(F.col("e"), "$.dtcState", "string").alias("dtcState"),
-    ).where(F.col("diagnosticTroubleCode").isNotNull())
-    first = codes.groupBy("vin", "ecuName", "diagnosticTroubleCode").agg(
-        F.min_by(F.struct("description", "dtcState", "as_of"), "i").alias("f")
+    names = ("diagnosticTroubleCode", "description", "dtcState")
+    elements = F.transform(
+        F.try_variant_get(F.col("payload"), "$", "array<variant>"),
+        lambda e, i: F.struct(i.alias("i"), *(F.try_variant_get(e, f"$.{n}", "string").alias(n) for n in names)),
     )
-    return first.select("vin", "ecuName", "diagnosticTroubleCode", "f.description", "f.dtcState", "f.as_of")
+    codes = last.select(
+        "vin", "ecuName", "ord", F.explode_outer(F.filter(elements, lambda e: e["diagnosticTroubleCode"].isNotNull())).alias("e"))
+    first = codes.groupBy("vin", "ecuName", "ord", "e.diagnosticTroubleCode").agg(
+        F.min_by(F.struct("e.description", "e.dtcState"), "e.i").alias("f"))
+    return first.select(
+        "vin", "ecuName", "diagnosticTroubleCode", "f.description", "f.dtcState", F.col("ord.at").alias("as_of"), "ord")
 
 
 def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
@@ -451,7 +450,7 @@ def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
     prev = with_previous(
         fault.select("*", F.struct("is_scan", "payload", "at").alias("__doc")),
         ["vin", "request_ecuName"], order, ["__doc"], tick="__day",
-        block_ticks=block_ticks, auto_block=7,
+        block_ticks=block_ticks,
     )
     pairs = prev.where(
         ~F.col("is_scan") & (F.col("payload_kind") == "array")
@@ -487,10 +486,7 @@ def code_history(fields: DataFrame) -> DataFrame:
     (vin, element ecuName, code): first and last report time, number of
     reports and the distinct states seen, sorted.
     """
-    docs = fields.where(
-        (route_filter("summary_dtcs") & reject_reason("summary_dtcs").isNull())
-        | (route_filter("fault_scan_dtcs") & reject_reason("fault_scan_dtcs").isNull())
-    ).select("*", doc_time().alias("at"))
+    docs = fields.where(_reports_codes()).select("*", doc_time().alias("at"))
     rows = code_elements(docs, keep=["at"]).where(F.col("diagnosticTroubleCode").isNotNull())
     return rows.groupBy("vin", "ecuName", "diagnosticTroubleCode").agg(
         F.min("at").alias("first_reported_at"),

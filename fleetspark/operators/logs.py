@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.jsontext import evaluate_once, json_kind_of_text
-from fleetspark.functions.text import strip_chars
+from fleetspark.functions.jsontext import evaluate_once, json_kind_of_text, parse_whole
+from fleetspark.functions.text import strip_chars, trim_white
 from fleetspark.functions.time import floor_utc, iso_offset_minutes, parse_iso_instant, utc_date
 from fleetspark.operators.ordered import with_previous
 
@@ -36,20 +36,13 @@ REQUEST_RECEIVED = r"^Request received: (\S+) (\S+)$"
 STARTED = r"^Started (\w+) in ([0-9]+(?:\.[0-9]+)?) seconds \(JVM running for ([0-9]+(?:\.[0-9]+)?)\)"
 
 
-def trim_white(col: Column) -> Column:
-    """Remove white space (any Unicode space) at both ends."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
-
-
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse raw lines: adds text, blank, v (variant), reason (null when well formed).
 
     Keeps every input column.
     """
     text = trim_white(F.col(line))
-    parsed = evaluate_once(
-        lines.select("*", text.alias("text")), v=F.try_parse_json(F.col("text"))
-    )
+    parsed = parse_whole(lines.select("*", text.alias("text")), "text", "v")
     kind = json_kind_of_text(F.col("text"), F.col("v"))
     return parsed.select(
         "*",
@@ -106,7 +99,7 @@ def distinct_per_service(lines: DataFrame) -> DataFrame:
         .where(F.col("text") != "")
         .distinct()
     )
-    parsed = evaluate_once(once, v=F.try_parse_json(F.col("text")))
+    parsed = parse_whole(once, "text", "v")
     objects = parsed.where(json_kind_of_text(F.col("text"), F.col("v")) == "object")
     return objects.select("service", *log_fields()).select(
         "*", parse_iso_instant(F.col("@timestamp")).alias("event_time")
@@ -225,7 +218,7 @@ def request_pairs(parsed: DataFrame, hour_blocks: int = 1, block_ticks="auto") -
     prev = with_previous(
         events.select("*", F.struct("is_request", "method", "event_time", "file_path", "line_no").alias("me")),
         ["service", "endpoint"], order, ["me"], tick="tick",
-        block_ticks=block_ticks, auto_block=hour_blocks * 3600 * 1_000_000,
+        block_ticks=block_ticks,
     )
     done = prev.where(~F.col("is_request") & F.coalesce(F.col("__p1_me.is_request"), F.lit(False)))
     completed = done.select(

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.tables import run_dir
+
 # Block id given to rows whose tick is null; it sorts before every real block,
 # as null ticks sort first in the sample order.
 NULL_BLOCK = -(2**63)
@@ -51,35 +53,32 @@ def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
     return int(top or 0)
 
 
-def choose_block_ticks(
-    df: DataFrame, keys: Sequence[str], block_ticks, auto_block: int = 256,
-    max_key_rows: int = MAX_KEY_ROWS, tick: str | None = None, block_rows: int = BLOCK_ROWS,
-) -> int | None:
-    """Resolve ``block_ticks="auto"`` by looking at the largest key.
-
-    No blocking when every key has at most ``max_key_rows`` rows.  Otherwise,
-    with ``tick`` given, blocks span as many ticks as hold about
-    ``block_rows`` rows of the largest key (at least 2); without it,
-    ``auto_block`` ticks.
-    """
+def choose_block_ticks(df: DataFrame, keys: Sequence[str], block_ticks, auto_block: int = 256) -> int | None:
+    """Resolve ``block_ticks="auto"``: no blocks when every key has at most ``MAX_KEY_ROWS`` rows, else ``auto_block`` ticks."""
     if block_ticks != "auto":
         return block_ticks
+    return auto_block if has_large_key(df, keys) else None
+
+
+def has_large_key(df: DataFrame, keys: Sequence[str]) -> bool:
     # No key can be larger than the whole input; a row count of a stored
     # table is answered from file footers, much cheaper than grouping.
-    if df.count() <= max_key_rows:
-        return None
-    if tick is None:
-        return None if largest_key_rows(df, keys) <= max_key_rows else auto_block
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), (F.max(tick) - F.min(tick) + 1).alias("span"))
-        .orderBy(F.desc("n"))
-        .first()
-    )
-    if stats is None or stats["n"] <= max_key_rows:
-        return None
-    per_tick = stats["n"] / max(stats["span"] or 1, 1)
-    return max(2, int(block_rows / per_tick))
+    return df.count() > MAX_KEY_ROWS and largest_key_rows(df, keys) > MAX_KEY_ROWS
+
+
+def even_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``df`` with ``__blk``: blocks of about ``block_rows`` rows that follow ``order`` within each key.
+
+    Cut points are sampled over all key and order columns, so neither a crowded
+    tick nor the rows without a tick make a large block.  The blocks are written to the shared
+    folder, as another sample could cut elsewhere.
+    """
+    spark = df.sparkSession
+    parts = -(-max(df.count(), 1) // block_rows)
+    ranged = df.repartitionByRange(parts, *keys, *(F.col(c).asc_nulls_first() for c in order))
+    path = run_dir(spark, "look-back")
+    ranged.withColumn("__blk", F.spark_partition_id().cast("bigint")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def with_previous(
@@ -89,7 +88,7 @@ def with_previous(
     columns: Sequence[str],
     tick: str = "timestamp",
     block_ticks: int | str | None = "auto",
-    auto_block: int = 256,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add the values of ``columns`` in the two preceding rows of each key.
 
@@ -97,14 +96,15 @@ def with_previous(
     (NaN sorts last), starting with ``tick``.  Adds ``__first`` (no preceding
     row), ``__pos`` (the row's position in the key as a sortable (block, row)
     struct), and ``__p1_<c>`` / ``__p2_<c>`` for every column ``c`` (null when
-    that row does not exist).  Rows are blocked by
-    ``floor(tick / block_ticks)``; ``block_ticks=None`` uses one window per
-    key, which is cheaper when no key is large; ``"auto"`` picks between the
-    two by the size of the largest key.
+    that row does not exist).  ``block_ticks=None`` uses one window per key,
+    ``"even"`` blocks of about ``block_rows`` rows and a number blocks of
+    ``floor(tick / block_ticks)``.  ``"auto"`` takes one window per key unless a key is
+    large, and even blocks then.
     """
     keys = list(keys)
     sort = [F.col(c).asc_nulls_first() for c in order]
-    block_ticks = choose_block_ticks(df, keys, block_ticks, auto_block, tick=tick)
+    if block_ticks == "auto":
+        block_ticks = "even" if has_large_key(df, keys) else None
     if block_ticks is None:
         w = Window.partitionBy(*keys).orderBy(*sort)
         rn = F.row_number().over(w)
@@ -115,7 +115,7 @@ def with_previous(
             out = out.withColumn(f"__p1_{c}", F.lag(c, 1).over(w))
             out = out.withColumn(f"__p2_{c}", F.lag(c, 2).over(w))
         return out
-    if block_ticks < 2:
+    if block_ticks != "even" and block_ticks < 2:
         raise ValueError("block_ticks must be at least 2")
 
     part_cols: list[str] = []
@@ -124,11 +124,14 @@ def with_previous(
         val, isnull, cols = _null_safe(df, k, i)
         part_cols += [val, isnull]
         extra += cols
-    block = F.when(F.col(tick).isNull(), F.lit(NULL_BLOCK)).otherwise(
-        F.floor(F.col(tick) / F.lit(block_ticks))
-    )
     part_cols.append("__blk")
-    base = df.select("*", *extra, block.alias("__blk"))
+    if block_ticks == "even":
+        base = even_blocks(df, keys, order, block_rows).select("*", *extra)
+    else:
+        block = F.when(F.col(tick).isNull(), F.lit(NULL_BLOCK)).otherwise(
+            F.floor(F.col(tick) / F.lit(block_ticks))
+        )
+        base = df.select("*", *extra, block.alias("__blk"))
 
     w = Window.partitionBy(*part_cols).orderBy(*sort)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

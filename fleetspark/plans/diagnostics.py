@@ -98,9 +98,7 @@ def diag_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def diag_flatten_frame(diag_files: DataFrame) -> DataFrame:
     """Path/value leaves of every object document of every array file."""
     ship_package(diag_files.sparkSession)
-    arrays = dg.parse_files(diag_files).where(F.col("root_kind") == "array").select("file_name")
-    bodies = diag_files.join(arrays, "file_name", "left_semi")
-    return bodies.select("file_name", F.explode(flattened_leaves("body")).alias("leaf")).select(
+    return diag_files.select("file_name", F.explode(flattened_leaves("body")).alias("leaf")).select(
         "file_name", "leaf.position", "leaf.path", "leaf.value"
     )
 
@@ -142,17 +140,18 @@ def technician_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return dg.technician_sessions(fields(spark, base_dir))
 
 
-def ecu_status_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the latest status of each (vin, ECU) into a current-state table and return it."""
-    state = StateTable(spark, os.path.join(run_dir(spark, "ecu_status"), "ecu_status_current"))
+def ecu_status_latest(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the latest status of each (vin, ECU) into the state table in ``state_dir`` and return it."""
+    state = StateTable(spark, state_dir or run_dir(spark, "ecu_status"))
     updates = dg.latest_ecu_status(fields(spark, base_dir))
-    return state.upsert_rows(updates, ["vin", "ecuName"], F.col("as_of"))
+    return state.upsert_rows(updates, ["vin", "ecuName"], F.col("ord")).drop("ord")
 
 
-def vehicle_dtc_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the latest code list of each (vin, ECU) into a current-state table and return it."""
-    state = StateTable(spark, os.path.join(run_dir(spark, "dtc_current"), "vehicle_dtc_current"))
-    return state.replace_groups(dg.current_codes(fields(spark, base_dir)), ["vin", "ecuName"], "as_of")
+def vehicle_dtc_current(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the latest code list of each (vin, ECU) into the state table in ``state_dir`` and return it."""
+    state = StateTable(spark, state_dir or run_dir(spark, "dtc_current"))
+    merged = state.replace_groups(dg.current_codes(fields(spark, base_dir)), ["vin", "ecuName"], "ord")
+    return merged.where(F.col("diagnosticTroubleCode").isNotNull()).drop("ord")
 
 
 def cleared_dtcs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import logs as lg
-from fleetspark.operators.ordered import choose_block_ticks
+from fleetspark.operators.ordered import has_large_key
 from fleetspark.tables import read_table, run_dir
 
 
@@ -95,5 +95,5 @@ def log_request_pairing(spark: SparkSession, base_dir: str) -> DataFrame:
     # Lines per service bound the lines of any (service, endpoint); counting
     # them reads only the file paths.
     per_service = lines.select(lg.service_name("file_path").alias("service"))
-    blocks = choose_block_ticks(per_service, ["service"], "auto", auto_block=3600 * 1_000_000)
+    blocks = "even" if has_large_key(per_service, ["service"]) else None
     return lg.request_pairs(lg.parse_lines(lines), block_ticks=blocks)

@@ -6,8 +6,10 @@ as a dict; nothing is read from the environment.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(
@@ -37,9 +39,9 @@ def append_table(df: DataFrame, conn: dict, table: str, batch_size: int = 10_000
     ).mode("append").save()
 
 
-# Declared column types of the service-log table; messages are unbounded text.
+# Declared column types of the service-log table; messages take the database's own unbounded text type.
 LOG_TABLE_TYPES = (
-    "timestamp VARCHAR(64), version VARCHAR(16), message CLOB, logger_name VARCHAR(255), "
+    "timestamp VARCHAR(64), version VARCHAR(16), logger_name VARCHAR(255), "
     "thread_name VARCHAR(255), level VARCHAR(16), level_value INT"
 )
 
@@ -51,24 +53,46 @@ def write_log_table(df: DataFrame, conn: dict, table: str, column_types: str = L
     ).mode("append").save()
 
 
+def sql_literal(value) -> str:
+    """A cursor value as SQL text: numbers as they are, dates, times and text quoted."""
+    if isinstance(value, (int, float, Decimal)) and not isinstance(value, bool):
+        return str(value)
+    if isinstance(value, datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    raise TypeError(f"no cursor can have the type {type(value).__name__}")
+
+
+def new_rows_sql(table: str, cursor: str, after, upto) -> str:
+    """Subquery for the rows with ``after < cursor <= upto``; a null ``after`` sets no lower limit, a null ``upto`` takes no row."""
+    if upto is None:
+        where = "1 = 0"
+    else:
+        where = f"{cursor} <= {sql_literal(upto)}" + ("" if after is None else f" AND {cursor} > {sql_literal(after)}")
+    return f"(SELECT * FROM {table} WHERE {where}) new_rows"
+
+
 def read_new_rows(
-    spark: SparkSession, conn: dict, table: str, cursor: str, after, upto=None, partitions: int = 8
+    spark: SparkSession, conn: dict, table: str, cursor: str, after=None, upto=None, partitions: int = 8
 ) -> DataFrame:
     """Rows with ``after < cursor <= upto`` (``upto`` defaults to the current maximum).
 
-    The cursor column must grow in commit order.  The caller stores ``upto``
-    as the next ``after`` only once the rows have been written downstream.
+    The first pass has no ``after``; an empty table gives no rows.  The cursor
+    column must grow in commit order.  The caller stores ``upto`` as the next
+    ``after`` only once the rows have been written downstream.
     """
     if upto is None:
         upto = (
             spark.read.format("jdbc").options(**conn)
             .option("query", f"SELECT MAX({cursor}) AS m FROM {table}").load().first()[0]
         )
-    query = f"(SELECT * FROM {table} WHERE {cursor} > {after} AND {cursor} <= {upto}) new_rows"
-    df = spark.read.format("jdbc").options(**conn).option("dbtable", query)
+    df = spark.read.format("jdbc").options(**conn).option("dbtable", new_rows_sql(table, cursor, after, upto))
     if isinstance(after, int) and isinstance(upto, int) and upto > after:
         df = (
             df.option("partitionColumn", cursor).option("lowerBound", after + 1)
             .option("upperBound", upto + 1).option("numPartitions", partitions)
         )
-    return df.load().where(F.col(cursor) > F.lit(after))
+    return df.load()

@@ -57,32 +57,29 @@ class StateTable:
         self.spark = spark
         self.path = path
 
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+    def _latest(self) -> int:
+        """Number of the last version whose write was completed; -1 before the first one."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        done = fs.globStatus(pattern) or []
+        return max((int(s.getPath().getParent().getName().split("=")[1]) for s in done), default=-1)
 
     def read(self) -> DataFrame | None:
         """The current state, or None before the first merge."""
-        all_versions = self._versions()
-        if all_versions is None:
-            return None
-        top = all_versions.agg(F.max("version")).scalar()
-        return all_versions.where(F.col("version") == top).drop("version")
+        top = self._latest()
+        return None if top < 0 else self.spark.read.parquet(f"{self.path}/version={top}")
 
     def _write(self, state: DataFrame) -> None:
-        versions = self._versions()
-        number = 0 if versions is None else (versions.agg(F.max("version")).first()[0] + 1)
-        state.write.mode("overwrite").parquet(f"{self.path}/version={number}")
+        state.write.mode("overwrite").parquet(f"{self.path}/version={self._latest() + 1}")
 
     def upsert_rows(self, updates: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-        """Insert new keys and replace a key's row when the update is newer in ``order``."""
+        """Insert new keys and replace a key's row when the update is newer in ``order``.
+
+        Rows with a null order are taken as the oldest.
+        """
         current = self.read()
         merged = updates if current is None else current.unionByName(updates)
-        latest = merged.groupBy(*keys).agg(F.max_by(F.struct(*merged.columns), order).alias("r"))
+        latest = merged.groupBy(*keys).agg(F.max_by(F.struct(*merged.columns), F.struct(order)).alias("r"))
         self._write(latest.select("r.*"))
         return self.read()
 

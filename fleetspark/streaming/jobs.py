@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -45,13 +46,19 @@ def file_stream(
     return reader.load(path)
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """Subscribe to a Kafka topic (needs the Kafka connector on the classpath)."""
+def read_topic(
+    spark: SparkSession, servers: str, topic: str, starting: str = "earliest", max_offsets: int = 1_000_000
+) -> DataFrame:
+    """Subscribe to a Kafka topic (needs the Kafka connector on the classpath).
+
+    A micro-batch takes at most ``max_offsets`` records, so a backlog is worked off in bounded steps.
+    """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
+        .option("maxOffsetsPerTrigger", max_offsets)
         .load()
         .withColumn("topic", F.lit(topic))
     )
@@ -268,10 +275,11 @@ def _grade_trip(
 def grade_stream(typed: DataFrame, thresholds: dv.Thresholds = dv.DEFAULT) -> DataFrame:
     """Graded telemetry records, carrying each trip's last sample across micro-batches."""
     ship_package(typed.sparkSession)
+    grade = partial(_grade_trip, limit=thresholds.speed_limit, divisor=thresholds.acceleration_divisor)
     features = typed.select(
         "partition", "offset", "record_time", "trip", "timestamp", "speed", "steering_angle", "gyro_z"
     ).groupBy("trip").applyInPandasWithState(
-        _grade_trip, GRADED_FEATURES, GRADED_STATE, "append", GroupStateTimeout.NoTimeout
+        grade, GRADED_FEATURES, GRADED_STATE, "append", GroupStateTimeout.NoTimeout
     )
     levels = dv.grade_levels(thresholds)
     return features.select(

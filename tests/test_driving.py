@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators import driving as dv
+from fleetspark.operators.ordered import even_blocks, with_previous
 from fleetspark.plans import driving as plans
 from fleetspark.plans import driving_sql as sql
 
@@ -192,3 +195,13 @@ def test_blocked_prior_max_equals_plain(spark, sf_odd):
     a = with_prior_max(t, ["trip"], order, "speed", tick="timestamp", block_ticks=5)
     b = with_prior_max(t, ["trip"], order, "speed", tick="timestamp", block_ticks=None)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_even_blocks_are_even_and_equal_the_plain_window(spark, sf_odd):
+    t = spark.read.parquet(os.path.join(sf_odd, "telemetry.parquet"))
+    sizes = even_blocks(t, ["weather"], dv.ORDER_COLUMNS, 200).groupBy("weather", "__blk").count().agg({"count": "max"}).first()[0]
+    assert t.count() > 2_000 and sizes <= 400
+    for keys in (["weather"], ["trip"]):
+        plain, blocked = (
+            with_previous(t, keys, dv.ORDER_COLUMNS, ["speed", "gyro_z"], block_ticks=b, block_rows=200).drop("__pos") for b in (None, "even"))
+        assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0

@@ -274,11 +274,23 @@ def label(decoded: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def range_violations(decoded: DataFrame) -> DataFrame:
-    """Decoded rows outside their declared [minimum, maximum]; a 0..0 range means none."""
+def out_of_range() -> Column:
+    """True for decoded values outside their declared [minimum, maximum]; a 0..0 range means none."""
     has_range = ~((F.col("minimum") == 0) & (F.col("maximum") == 0))
-    outside = (F.col("value") < F.col("minimum")) | (F.col("value") > F.col("maximum"))
-    return decoded.where(has_range & outside).select(*DECODED_COLUMNS, "minimum", "maximum")
+    return has_range & ((F.col("value") < F.col("minimum")) | (F.col("value") > F.col("maximum")))
+
+
+def range_violations(decoded: DataFrame) -> DataFrame:
+    """Decoded rows outside their declared range."""
+    return decoded.where(out_of_range()).select(*DECODED_COLUMNS, "minimum", "maximum")
+
+
+def daily_profile(decoded: DataFrame) -> DataFrame:
+    """Samples, range, mean and range violations per vehicle, signal and UTC day."""
+    return decoded.groupBy("vehicle_id", "signal", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("avg_value"), F.count_if(out_of_range()).alias("violations"),
+    ).withColumn("violation_share", F.col("violations") / F.col("samples"))
 
 
 def unknown_frames(frames: DataFrame, signals: DataFrame) -> DataFrame:

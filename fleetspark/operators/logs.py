@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fleetspark.functions.jsontext import evaluate_once, json_kind_of_text, parse_whole
 from fleetspark.functions.text import strip_chars, trim_white
 from fleetspark.functions.time import floor_utc, iso_offset_minutes, parse_iso_instant, utc_date
-from fleetspark.operators.ordered import with_previous
 
 LOG_FIELDS = [
     ("@timestamp", "string"), ("@version", "string"), ("message", "string"),
@@ -126,18 +125,24 @@ def error_rate(lines: DataFrame, seconds: int = 3600) -> DataFrame:
 
 
 def calls(lines: DataFrame) -> DataFrame:
-    """'Time Taken' lines as (service, endpoint, ms)."""
+    """'Time Taken' lines as (service, endpoint, ms) with the UTC day."""
     msg = F.col("message")
     return lines.where(msg.rlike(TIME_TAKEN)).select(
         "service",
         F.regexp_extract(msg, TIME_TAKEN, 2).alias("endpoint"),
         F.regexp_extract(msg, TIME_TAKEN, 1).try_cast("bigint").alias("ms"),
+        utc_date("event_time").alias("day"),
     )
 
 
-def latency(call_rows: DataFrame) -> DataFrame:
+def latency_by_day(call_rows: DataFrame) -> DataFrame:
+    """Calls and nearest-rank percentiles per service, endpoint and day; calls without a readable time have a null day."""
+    return latency(call_rows, "day").select("service", "endpoint", "day", "calls", "p50_ms", "p95_ms")
+
+
+def latency(call_rows: DataFrame, *more_keys: str) -> DataFrame:
     """Exact latency summary per (service, endpoint); percentiles are nearest-rank."""
-    return call_rows.groupBy("service", "endpoint").agg(
+    return call_rows.groupBy("service", "endpoint", *more_keys).agg(
         F.count(F.lit(1)).alias("calls"),
         F.min("ms").alias("min_ms"),
         F.max("ms").alias("max_ms"),
@@ -186,52 +191,46 @@ def time_normalize(parsed: DataFrame) -> DataFrame:
     )
 
 
-def request_pairs(parsed: DataFrame, hour_blocks: int = 1, block_ticks="auto") -> DataFrame:
-    """Pair each 'Time Taken' line with the 'Request received' line just before it.
+def request_pairs(parsed: DataFrame, tolerance_ms: int = 1_000) -> DataFrame:
+    """Pair each 'Request received' line with the 'Time Taken' line that completes it.
 
-    Lines are ordered per (service, endpoint) by event time, file and line
-    number; a completion is paired when the line before it on the same
-    service and endpoint is a request.  Unpaired requests are kept with null
-    completion columns.  ``block_ticks`` is passed to the look-back (an int
-    for hour-blocked, None for one window per key, "auto" to measure).
+    A completion tells how long its request took, and so when that began.  It is
+    paired with the request on the same service, endpoint and thread that is nearest to
+    that moment, at most ``tolerance_ms`` away, if no other completion is nearer to the request.
+    Lines repeated in copied files count once.  Requests without a completion and
+    completions without a request are kept, with nulls for the missing side.
     """
     rows = evaluate_once(
         parsed.where(~F.col("blank") & F.col("reason").isNull()).select("file_path", "line_no", "v"),
         message=F.try_variant_get(F.col("v"), "$.message", "string"),
+        thread=F.try_variant_get(F.col("v"), "$.thread_name", "string"),
         ts_text=F.try_variant_get(F.col("v"), "$['@timestamp']", "string"),
     ).select(
-        service_name("file_path").alias("service"), "file_path", "line_no", "message",
-        parse_iso_instant(F.col("ts_text")).alias("event_time"),
-    )
-    msg = F.col("message")
-    is_req, is_done = msg.rlike(REQUEST_RECEIVED), msg.rlike(TIME_TAKEN)
-    events = rows.where((is_req | is_done) & F.col("event_time").isNotNull()).select(
-        "service", "file_path", "line_no", "event_time",
-        F.when(is_req, F.regexp_extract(msg, REQUEST_RECEIVED, 2))
-        .otherwise(F.regexp_extract(msg, TIME_TAKEN, 2)).alias("endpoint"),
-        F.when(is_req, F.regexp_extract(msg, REQUEST_RECEIVED, 1)).alias("method"),
-        F.when(is_done, F.regexp_extract(msg, TIME_TAKEN, 1).try_cast("bigint")).alias("ms"),
-        is_req.alias("is_request"),
-        F.unix_micros("event_time").alias("tick"),
-    )
-    order = ["tick", "file_path", "line_no"]
-    prev = with_previous(
-        events.select("*", F.struct("is_request", "method", "event_time", "file_path", "line_no").alias("me")),
-        ["service", "endpoint"], order, ["me"], tick="tick",
-        block_ticks=block_ticks,
-    )
-    done = prev.where(~F.col("is_request") & F.coalesce(F.col("__p1_me.is_request"), F.lit(False)))
-    completed = done.select(
-        "service", "endpoint",
-        F.col("__p1_me.file_path").alias("file_path"), F.col("__p1_me.line_no").alias("line_no"),
-        F.col("event_time").alias("completed_at"), F.col("ms").alias("time_taken_ms"),
-    )
-    requests = events.where("is_request").select(
-        "service", "endpoint", "method", "file_path", "line_no", F.col("event_time").alias("requested_at")
-    )
-    joined = requests.join(completed, ["service", "endpoint", "file_path", "line_no"], "left")
+        service_name("file_path").alias("service"), "message", F.coalesce("thread", F.lit("")).alias("thread"),
+        F.unix_millis(parse_iso_instant(F.col("ts_text"))).alias("at"), F.struct("file_path", "line_no").alias("line"),
+    ).where(F.col("at").isNotNull())
+    msg, near = F.col("message"), F.floor(F.col("begin") / tolerance_ms)
+    requests = rows.where(msg.rlike(REQUEST_RECEIVED)).groupBy(
+        "service", "thread", F.regexp_extract(msg, REQUEST_RECEIVED, 2).alias("endpoint"),
+        F.regexp_extract(msg, REQUEST_RECEIVED, 1).alias("method"), F.col("at").alias("begin"),
+    ).agg(F.min("line").alias("request")).withColumn("slot", near)
+    done = rows.where(msg.rlike(TIME_TAKEN)).groupBy(
+        "service", "thread", F.regexp_extract(msg, TIME_TAKEN, 2).alias("endpoint"),
+        F.regexp_extract(msg, TIME_TAKEN, 1).try_cast("bigint").alias("ms"), "at",
+    ).agg(F.min("line").alias("completion"))
+    keys = ["service", "endpoint", "thread"]
+    begun = done.select(*keys, "completion", (F.col("at") - F.col("ms")).alias("begin"))
+    begun = begun.select(*keys, "completion", F.col("begin").alias("told"), F.explode(F.array(near - 1, near, near + 1)).alias("slot"))
+    apart = F.abs(F.col("told") - F.col("begin"))
+    pairs = requests.join(begun, [*keys, "slot"]).where(apart <= tolerance_ms).select("request", "completion", apart.alias("apart"))
+    nearest = pairs.groupBy("completion").agg(F.min(F.struct("apart", "request")).alias("r")).select("completion", "r.*")
+    mutual = nearest.groupBy("request").agg(F.min(F.struct("apart", "completion")).alias("c")).select("request", "c.completion")
+    joined = requests.join(mutual, "request", "left").drop("slot").join(
+        done.select(*(F.col(k).alias(f"done_{k}") for k in ("service", "endpoint")), "completion", "ms", "at"), "completion", "full_outer")
+    line = F.coalesce("request", "completion")
     return joined.select(
-        "service", "endpoint", "method", "requested_at", "completed_at", "time_taken_ms",
-        ((F.unix_micros("completed_at") - F.unix_micros("requested_at")) / 1000.0).alias("elapsed_ms"),
-        "file_path", "line_no",
+        F.coalesce("service", "done_service").alias("service"), F.coalesce("endpoint", "done_endpoint").alias("endpoint"), "method",
+        F.timestamp_millis("begin").alias("requested_at"), F.timestamp_millis("at").alias("completed_at"),
+        F.col("ms").alias("time_taken_ms"), (F.col("at") - F.col("begin")).cast("double").alias("elapsed_ms"),
+        line["file_path"].alias("file_path"), line["line_no"].alias("line_no"),
     )

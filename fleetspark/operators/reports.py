@@ -24,7 +24,7 @@ def tick_bucket(tick: Column | str = "timestamp", width: int = 60) -> Column:
     return F.floor((tick - F.lit(1)) / F.lit(width)).cast("bigint")
 
 
-def typed_scores(scores: DataFrame) -> DataFrame:
+def typed_scores(scores: DataFrame, *keep: str) -> DataFrame:
     """The exported score sheet with scores read as numbers and a validity flag."""
     score = parse_decimal_text("score")
     return scores.select(
@@ -33,9 +33,27 @@ def typed_scores(scores: DataFrame) -> DataFrame:
         score.alias("score"),
         F.col("score").alias("score_text"),
         (score.isNotNull() & (score >= 0) & (score <= 100)).alias("valid"),
+        *keep,
     )
 
 
+def merged_scores(state: DataFrame | None, exported: DataFrame) -> DataFrame:
+    """Current score of each trip and bucket after further export rows.
+
+    The row exported last counts, then the one with the greatest ``row_id``.  Columns:
+    ``trip``, ``bucket``, ``last`` (``exported_at``, ``row_id``, ``score``), ``exports`` and ``seen``,
+    the greatest row id taken.  Rows without a trip or bucket only move ``seen``, in a row of their own.
+    """
+    keyed = F.col("trip").isNotNull() & F.col("bucket").isNotNull()
+    valid = typed_scores(exported.select("trip", "bucket", "score", "exported_at", "row_id"), "exported_at", "row_id")
+    rows = valid.select(
+        *(F.when(keyed, F.col(c)).alias(c) for c in ("trip", "bucket")),
+        F.struct("exported_at", "row_id", F.when(F.col("valid"), F.col("score")).alias("score")).alias("last"),
+        F.lit(1).cast("bigint").alias("exports"), F.col("row_id").alias("seen"))
+    rows = rows if state is None else rows.unionByName(state)
+    return rows.groupBy("trip", "bucket").agg(F.max("last").alias("last"), F.sum("exports").alias("exports"), F.max("seen").alias("seen"))
+
+
 def score_lists(typed: DataFrame) -> DataFrame:
     """Each non-null trip's scores as an array ordered by bucket, then score (nulls first)."""
     return (

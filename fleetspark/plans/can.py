@@ -55,6 +55,11 @@ def can_signal_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return can.signal_stats(decoded(spark, base_dir))
 
 
+def can_signal_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range, mean and share of range violations per vehicle, signal and day."""
+    return can.daily_profile(decoded(spark, base_dir))
+
+
 def can_signal_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the latest value of every vehicle signal into a current-state table and return it."""
     state = StateTable(spark, os.path.join(run_dir(spark, "can_latest"), "can_signal_latest"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import driving as dv
 from fleetspark.operators import quality, reports
+from fleetspark.sources.sinks import StateTable
 from fleetspark.tables import ensure_checkpoint_dir, read_table, run_dir
 
 WEATHER = ("weather",)
@@ -222,6 +223,34 @@ def approx_speed_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     )
 
 
+def trip_event_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the driving events and exported scores of each trip in 60-tick buckets, and return the table."""
+    graded = dv.driving_events(telemetry(spark, base_dir), TRIP, keep=("trip", "timestamp"))
+    samples = graded.where("trip is not null and timestamp is not null").withColumn("bucket", reports.tick_bucket())
+    events = samples.groupBy("trip", "bucket").agg(F.count(F.lit(1)).alias("samples"), *reports.event_count_columns())
+    scores = score_table(spark, base_dir).where("valid and trip is not null and bucket is not null").groupBy("trip", "bucket").agg(
+        F.count(F.lit(1)).alias("scores"), F.avg("score").alias("score"))
+    table = events.join(scores, ["trip", "bucket"], "full_outer").na.fill(0, ["samples", *dv.EVENT_COLUMNS, "scores"])
+    target = os.path.join(run_dir(spark, "event_timeline"), "timeline")
+    table.select("trip", "bucket", "samples", *dv.EVENT_COLUMNS, "scores", "score").write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def driver_scores_current(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge export rows beyond the saved cursor into the current driver scores in ``state_dir`` and return them.
+
+    The cursor is the greatest row id in the state, so both are saved by one commit.
+    """
+    table = StateTable(spark, state_dir or run_dir(spark, "driver_scores"))
+    state, exported = table.read(), read_table(spark, base_dir, "score_exports")
+    if state is not None:
+        exported = exported.where(F.col("row_id") > state.agg(F.max("seen")).first()[0])
+    if state is None or exported.limit(1).count():
+        state = table.replace(reports.merged_scores(state, exported))
+    return state.where("trip is not null").select(
+        "trip", "bucket", "last.score", "last.exported_at", "last.row_id", "exports")
+
+
 def score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit score ~ per-bucket event counts by least squares; save and return the coefficients."""
     from fleetspark.operators.models import least_squares

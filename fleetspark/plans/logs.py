@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import logs as lg
-from fleetspark.operators.ordered import has_large_key
 from fleetspark.tables import read_table, run_dir
 
 
@@ -64,6 +63,11 @@ def endpoint_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return lg.latency(lg.calls(distinct_lines(spark, base_dir)))
 
 
+def endpoint_latency_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily median and 95th-percentile latency per service and endpoint."""
+    return lg.latency_by_day(lg.calls(distinct_lines(spark, base_dir)))
+
+
 def endpoint_latency_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th-percentile latency per service and endpoint."""
     return lg.latency_approx(lg.calls(distinct_lines(spark, base_dir)))
@@ -90,10 +94,5 @@ def log_time_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_request_pairing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each request line with the completion line that follows it on the same service and endpoint."""
-    lines = read_table(spark, base_dir, "service_logs", spread=True)
-    # Lines per service bound the lines of any (service, endpoint); counting
-    # them reads only the file paths.
-    per_service = lines.select(lg.service_name("file_path").alias("service"))
-    blocks = "even" if has_large_key(per_service, ["service"]) else None
-    return lg.request_pairs(lg.parse_lines(lines), block_ticks=blocks)
+    """Requests with the completions that agree with their logged duration; unpaired ones are kept."""
+    return lg.request_pairs(lg.parse_lines(read_table(spark, base_dir, "service_logs", spread=True)))

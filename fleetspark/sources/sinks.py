@@ -72,6 +72,11 @@ class StateTable:
     def _write(self, state: DataFrame) -> None:
         state.write.mode("overwrite").parquet(f"{self.path}/version={self._latest() + 1}")
 
+    def replace(self, state: DataFrame) -> DataFrame:
+        """Make ``state`` the current state, and return it as written."""
+        self._write(state)
+        return self.read()
+
     def upsert_rows(self, updates: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
         """Insert new keys and replace a key's row when the update is newer in ``order``.
 

@@ -149,3 +149,18 @@ def test_jdbc_text(spark):
     assert new("a'b", "c") == "(SELECT * FROM t WHERE c <= 'c' AND c > 'a''b') new_rows"
     with pytest.raises(TypeError):
         new(True, 5)
+
+
+def test_requests_are_paired_by_their_duration(spark):
+    def line(second: float, message: str, thread: str = "t1") -> str:
+        return json.dumps({"@timestamp": f"2024-01-01T00:00:{second:06.3f}Z", "message": message, "thread_name": thread})
+
+    got, took = "Request received: GET /a", "Time Taken : {} ms for /a".format
+    lines = [line(1, got), line(2, got, "t2"), line(4, took(2000), "t2"), line(9, took(8000)), line(20, got), line(50, took(3))]
+    table = spark.createDataFrame(
+        [(f"logs/n/s/{f}.log", i, x) for f in ("s", "s copy") for i, x in enumerate(lines)], "file_path string, line_no int, line string")
+    pairs = lg.request_pairs(lg.parse_lines(table)).collect()
+    second = lambda t: t and t.timestamp() % 60
+    assert sorted((second(r.requested_at) or -1, second(r.completed_at) or -1, r.elapsed_ms) for r in pairs if r.requested_at and r.completed_at) == [(1, 9, 8000), (2, 4, 2000)]
+    assert [second(r.requested_at) for r in pairs if not r.completed_at] == [20]
+    assert [second(r.completed_at) for r in pairs if not r.requested_at] == [50]

@@ -238,31 +238,3 @@ def event_flags(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     grand = flagged.agg(F.coalesce(F.sum(total), F.lit(0)).cast("bigint"))
     # A scalar subquery: one value computed once and attached to every row.
     return flagged.withColumn("score_dec_count", grand.scalar())
-
-
-def grade_increment(
-    new_rows: DataFrame, carry: DataFrame | None, thresholds: Thresholds = DEFAULT,
-    block_ticks: int | str | None = "auto",
-) -> tuple[DataFrame, DataFrame]:
-    """Grade rows added since the last pass, continuing look-backs within each trip.
-
-    ``carry`` holds the last two stored rows of every trip from earlier
-    passes (telemetry columns).  They are graded together with the new rows
-    and then dropped, so the first new rows of a trip see their true
-    predecessors.  Returns the graded new rows and the carry for the next pass.
-    """
-    from fleetspark.operators.ordered import last_rows
-
-    rows = new_rows.select(*TELEMETRY_COLUMNS, F.lit(False).alias("__carried"))
-    if carry is not None:
-        rows = carry.select(*TELEMETRY_COLUMNS, F.lit(True).alias("__carried")).unionByName(rows)
-    graded = driving_events(
-        rows, ("trip",), thresholds, block_ticks=block_ticks,
-        keep=("trip", "timestamp", "weather", "__carried"),
-    )
-    events = graded.where(~F.col("__carried")).drop("__carried")
-    next_carry = last_rows(
-        rows.drop("__carried"), ["trip"], ["timestamp", *TIE_BREAKERS], n=2,
-        block_ticks=block_ticks if isinstance(block_ticks, int) else 256,
-    )
-    return events, next_carry

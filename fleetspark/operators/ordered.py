@@ -224,31 +224,3 @@ def with_prior_max(
         *[F.col(c) for c in df.columns],
         F.greatest(F.col("__in"), F.col("__carry")).alias("__prior_max"),
     )
-
-
-
-def last_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    n: int = 2,
-    block_ticks: int = 256,
-) -> DataFrame:
-    """The last ``n`` rows of every key, ordering by the ``order`` columns ascending, nulls first.
-
-    ``order[0]`` is the tick.  Each block of ticks first keeps its own last
-    ``n`` rows; only those few candidates per block are then ranked per key,
-    so no task holds a whole key.
-    """
-    keys = list(keys)
-    tick = order[0]
-    block = F.when(F.col(tick).isNull(), F.lit(NULL_BLOCK)).otherwise(
-        F.floor(F.col(tick) / F.lit(block_ticks))
-    )
-    backwards = [F.col(c).desc_nulls_last() for c in order]
-    with_block = df.select("*", block.alias("__blk"))
-    w_block = Window.partitionBy(*keys, "__blk").orderBy(*backwards)
-    cand = with_block.select("*", F.row_number().over(w_block).alias("__r")).where(F.col("__r") <= n)
-    w_key = Window.partitionBy(*keys).orderBy(F.col("__blk").desc(), *backwards)
-    ranked = cand.select("*", F.row_number().over(w_key).alias("__k"))
-    return ranked.where(F.col("__k") <= n).drop("__blk", "__r", "__k")

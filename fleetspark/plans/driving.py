@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import driving as dv
 from fleetspark.operators import quality, reports
 from fleetspark.sources.sinks import StateTable
-from fleetspark.tables import ensure_checkpoint_dir, read_table, run_dir
+from fleetspark.tables import read_table, run_dir
 
 WEATHER = ("weather",)
 TRIP = ("trip",)
@@ -176,9 +176,12 @@ def trip_score_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driving_report_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report row per trip: event counts, score list and feature series."""
-    features = dv.driving_features(
+    # Written once, as both the counts and the series read them.
+    written = os.path.join(run_dir(spark, "driving_report"), "features")
+    dv.driving_features(
         telemetry(spark, base_dir), TRIP, keep=("trip", "timestamp"), position=True
-    ).persist()
+    ).write.parquet(written)
+    features = spark.read.parquet(written)
     counts = dv.event_counts(dv.grade_events(features), TRIP)
     series = reports.feature_series(features)
     scores = reports.score_lists(score_table(spark, base_dir))
@@ -299,43 +302,3 @@ def driving_style_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> Da
     from fleetspark.operators.models import style_clusters
 
     return style_clusters(trip_profiles(spark, base_dir), STYLE_FEATURES, k=k)
-
-
-def incremental_grading(spark: SparkSession, base_dir: str, passes: int = 2) -> DataFrame:
-    """Grade the store in passes over its arrival order, carrying each trip's last rows between passes.
-
-    Arrival order is the row position in the stored files (files in name
-    order).  Each pass takes the next share of rows after the previous
-    pass's cursor; the carry (two rows per trip) is checkpointed between
-    passes so lineage stays short.  Returns the union of all passes.
-    """
-    stored = telemetry(spark, base_dir).select(
-        *dv.TELEMETRY_COLUMNS,
-        F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.row_index").alias("__row"),
-    )
-    # Where each file starts in arrival order: one row per file, so the running
-    # sum over files is small whatever the table size.
-    per_file = stored.groupBy("__file").agg(F.count(F.lit(1)).alias("n"))
-    by_name = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_file.select("__file", F.coalesce(F.sum("n").over(by_name), F.lit(0)).alias("__start"))
-    total = per_file.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return dv.driving_events(stored.select(*dv.TELEMETRY_COLUMNS), TRIP)
-    numbered = stored.join(starts, "__file").select(
-        *dv.TELEMETRY_COLUMNS, (F.col("__start") + F.col("__row")).alias("__arrival")
-    )
-    size = -(-total // passes)
-    carry, outputs = None, []
-    for p in range(passes):
-        batch = numbered.where(
-            (F.col("__arrival") >= p * size) & (F.col("__arrival") < (p + 1) * size)
-        ).drop("__arrival")
-        events, carry = dv.grade_increment(batch, carry)
-        ensure_checkpoint_dir(spark)
-        carry = carry.checkpoint(eager=True)
-        outputs.append(events)
-    result = outputs[0]
-    for o in outputs[1:]:
-        result = result.unionByName(o)
-    return result

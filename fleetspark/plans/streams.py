@@ -169,3 +169,21 @@ def log_error_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         "service string, window_start timestamp, window_end timestamp, errors bigint, batch_id int",
     )
     return jobs.latest_per_key(rows, ["service", "window_start"])
+
+
+def incremental_grading(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Grade the telemetry files added since the last pass over ``state_dir``; return all rows graded so far.
+
+    The checkpoint in ``state_dir`` holds the files taken and the last sample of each
+    trip; it moves on once a pass has been written.  Rows are taken by file time and position.  A row
+    whose tick is null or not above its trip's highest tick so far is ``late`` and not graded.
+    """
+    out = state_dir or run_dir(spark, "incremental_grading")
+    sink = os.path.join(out, "graded")
+    rows = _stream(spark, base_dir, "telemetry").select(
+        F.hash("_metadata.file_path").alias("partition"), F.col("_metadata.row_index").alias("offset"),
+        F.col("_metadata.file_modification_time").alias("record_time"), "trip", "timestamp", "speed", "steering_angle", "gyro_z")
+    graded = jobs.grade_stream(rows)
+    jobs.run(jobs.start_available(
+        graded.drop("partition", "offset").writeStream.format("parquet").option("path", sink), os.path.join(out, "_checkpoint")))
+    return spark.read.schema(graded.drop("partition", "offset").schema).parquet(sink)

@@ -10,6 +10,10 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Largest table that is spread over the cores by a shuffle.
+SPREAD_BYTES = 1 << 30
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base_dir``.
 
@@ -26,10 +30,10 @@ def spread_rows(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster when the scan yields fewer splits than there are cores.
 
     A small table stored as one file is read by one task; per-row parsing
-    (JSON, bit fields) would then use one core.  Large inputs already have
-    many splits and are returned unchanged, so no shuffle is added at scale.
+    (JSON, bit fields) would then use one core.  Inputs of more than
+    ``SPREAD_BYTES`` are returned unchanged, so no shuffle is added at scale.
     """
-    if df.isStreaming:
+    if df.isStreaming or df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SPREAD_BYTES:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

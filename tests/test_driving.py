@@ -161,13 +161,6 @@ def test_score_regression_matches_numpy(spark, sf_odd):
         assert abs(coef[term] - w) < 1e-6 * max(1.0, abs(w))
 
 
-def test_single_pass_incremental_equals_batch(spark, sf_odd):
-    one = plans.incremental_grading(spark, sf_odd, passes=1)
-    batch = plans.driving_events_by_trip(spark, sf_odd)
-    assert one.exceptAll(batch).count() == 0 and batch.exceptAll(one).count() == 0
-    three = plans.incremental_grading(spark, sf_odd, passes=3)
-    assert three.count() == batch.count()
-
 
 def test_style_clusters_cover_every_trip(spark, sf_odd):
     styles = plans.driving_style_clusters(spark, sf_odd, k=3)

@@ -40,7 +40,7 @@ ENTITIES = re.compile("|".join((
 )))
 
 #: Spans of text without any of these hold no entity; looking for them is much faster.
-HINT = re.compile(rf"[@\d=:]|\b(?:{TITLE})\b")
+HINT = re.compile(rf"[@\d=:]|\bA[KS]IA[A-Z]|\b(?:{TITLE})\b")
 
 
 def _number(key: bytes, *parts: str) -> int:

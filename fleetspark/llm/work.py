@@ -33,7 +33,9 @@ class Workspace:
         n, table = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
         writer = df.repartition(n, key).write.bucketBy(n, key).sortBy(key)
         writer.option("compression", "zstd").option("path", self._next(name)).saveAsTable(table)
-        return self.spark.table(table)
+        out = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")  # only the name goes; the files stay
+        return out
 
     def _next(self, name: str) -> str:
         self._paths.append(f"{self.root}/{len(self._paths)}-{name}")

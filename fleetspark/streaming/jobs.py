@@ -301,24 +301,31 @@ def dedup_stream(records: DataFrame, sink: str, keys_dir: str, checkpoint: str,
     Within a batch the first record in record order wins; a key kept by an
     earlier batch suppresses later copies.  Keys and rows of a batch are
     written under the batch id, so a replayed batch rewrites the same output.
+    Keys are stored in order, so a batch reads only those in its own range of
+    trips and ticks.
     """
     spark = records.sparkSession
 
     def load(batch: DataFrame, batch_id: int) -> None:
         typed = topics.accepted_telemetry(batch)
-        first = topics.first_per_sample(typed)
+        first = topics.first_per_sample(typed).persist()
         seen = read_batches(spark, keys_dir, "trip long, timestamp long, batch_id int").where(
             F.col("batch_id") < batch_id
         )
+        bounds = first.agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("trip", "timestamp"))).first()
+        for c in ("trip", "timestamp"):
+            seen = seen.where(F.col(c).between(bounds[f"min_{c}"], bounds[f"max_{c}"]))
         keyed = first.where(F.col("trip").isNotNull() & F.col("timestamp").isNotNull())
         fresh = keyed.join(seen, ["trip", "timestamp"], "left_anti")
         loose = first.where(F.col("trip").isNull() | F.col("timestamp").isNull())
         kept = fresh.unionByName(loose).persist()
         try:
             write_batch(kept, sink, batch_id)
-            write_batch(fresh.select("trip", "timestamp"), keys_dir, batch_id)
+            keys = fresh.select("trip", "timestamp").sortWithinPartitions("trip", "timestamp")
+            write_batch(keys, keys_dir, batch_id)
         finally:
             kept.unpersist()
+            first.unpersist()
 
     return start_available(records.writeStream.foreachBatch(load), checkpoint, once)
 

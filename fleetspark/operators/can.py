@@ -221,6 +221,11 @@ def _with_selector(signals: DataFrame) -> DataFrame:
     return signals.join(sel, ["can_id", "is_extended"], "left")
 
 
+def _broadcast_if_small(catalog: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Part of a catalog, marked for broadcasting unless it has more than ``most_rows`` rows."""
+    return catalog if catalog.limit(most_rows + 1).count() > most_rows else F.broadcast(catalog)
+
+
 def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
     """One row per (frame, emitted signal) with raw and physical value.
 
@@ -266,7 +271,7 @@ def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000
 
 def label(decoded: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach the VAL_ label of each raw value (null when none)."""
-    lab = F.broadcast(labels.select(
+    lab = _broadcast_if_small(labels.select(
         "can_id", "is_extended", "signal", F.col("raw").cast("decimal(20,0)").alias("raw"), "label"
     ))
     return decoded.join(lab, ["can_id", "is_extended", "signal", "raw"], "left").select(
@@ -293,18 +298,40 @@ def daily_profile(decoded: DataFrame) -> DataFrame:
     ).withColumn("violation_share", F.col("violations") / F.col("samples"))
 
 
+def with_frame_faults(frames: DataFrame, signals: DataFrame) -> DataFrame:
+    """Frames with ``reason``: why a frame cannot be decoded (no catalog message, or too few payload bytes), else null."""
+    joined = frames.join(_broadcast_if_small(messages(signals)), ["can_id", "is_extended"], "left")
+    return joined.withColumn("reason", F.when(F.col("frame_bytes").isNull(), "unknown_id").when(
+        F.octet_length("payload") < F.col("frame_bytes"), "short_payload"))
+
+
 def unknown_frames(frames: DataFrame, signals: DataFrame) -> DataFrame:
-    """Frames with no catalog message, or with fewer payload bytes than the message length."""
-    msgs = F.broadcast(messages(signals))
-    joined = frames.join(msgs, ["can_id", "is_extended"], "left")
-    length = F.octet_length("payload")
-    reason = F.when(F.col("frame_bytes").isNull(), "unknown_id").when(
-        length < F.col("frame_bytes"), "short_payload"
-    )
-    return joined.select(
-        "vehicle_id", "ts", "can_id", "is_extended", length.cast("int").alias("payload_length"),
-        reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    """Frames that cannot be decoded."""
+    return with_frame_faults(frames, signals).where(F.col("reason").isNotNull()).select(
+        "vehicle_id", "ts", "can_id", "is_extended", F.octet_length("payload").cast("int").alias("payload_length"), "reason")
+
+
+def drive_sessions(frames: DataFrame, signals: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Sessions of each vehicle's frames, parted by silences of more than ``gap_seconds``.
+
+    Frames are first added up in time slots as long as the gap, which no session
+    boundary can cut; only these sums are then put in order, however busy a vehicle is.
+    """
+    facts = with_frame_faults(frames, signals).select(
+        "vehicle_id", "ts", F.lit(1).alias("frames"), F.col("reason").isNotNull().cast("int").alias("unknown_frames"))
+    bad = range_violations(decode(frames, signals)).select("vehicle_id", "ts", F.lit(1).alias("range_violations"))
+    measures = ["frames", "unknown_frames", "range_violations"]
+    slots = facts.unionByName(bad, allowMissingColumns=True).groupBy("vehicle_id", floor_utc("ts", gap_seconds).alias("slot")).agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), *(F.sum(m).alias(m) for m in measures))
+    in_time = Window.partitionBy("vehicle_id").orderBy("slot")
+    silence = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+    slots = slots.withColumn("opens", F.coalesce((silence > gap_seconds * 1_000_000).cast("int"), F.lit(1)))
+    sessions = slots.withColumn("session", F.sum("opens").over(in_time)).groupBy("vehicle_id", "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *(F.sum(m).alias(m) for m in measures))
+    return sessions.select(
+        "vehicle_id", "started_at", "ended_at",
+        ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000).alias("seconds"),
+        *(F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures))
 
 
 def signal_stats(decoded: DataFrame) -> DataFrame:

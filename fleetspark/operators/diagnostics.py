@@ -24,9 +24,9 @@ from fleetspark.functions.jsontext import (
     read_slowly,
 )
 from fleetspark.functions.text import page_label
-from fleetspark.tables import ship_package
+from fleetspark.tables import run_dir, ship_package
 from fleetspark.functions.time import parse_wall_clock
-from fleetspark.operators.ordered import with_previous
+from fleetspark.operators.ordered import with_previous, with_prior_max
 
 SUMMARY_PAGE = "/vechile-summary"  # spelled as the diagnostic tool writes it
 FAULT_PAGE = "/fault-management"
@@ -306,6 +306,20 @@ def daily_activity(fields: DataFrame) -> DataFrame:
     )
 
 
+def daily_documents(fields: DataFrame) -> DataFrame:
+    """Documents and trouble-code reports per written day."""
+    return fields.groupBy(F.to_date(doc_time()).alias("day")).agg(
+        F.count_if(F.col("doc_kind") == "object").alias("documents"),
+        F.sum(F.when(_reports_codes(), F.size(listed_codes()))).alias("dtc_reports"))
+
+
+def daily_codes(fields: DataFrame) -> DataFrame:
+    """Reports of each trouble code per vehicle and written day."""
+    codes = fields.where(_reports_codes()).select(
+        "vin", F.to_date(doc_time()).alias("day"), F.explode(listed_codes()).alias("diagnosticTroubleCode"))
+    return codes.groupBy("vin", "diagnosticTroubleCode", "day").agg(F.count(F.lit(1)).alias("reports"))
+
+
 def code_reports(fields: DataFrame) -> DataFrame:
     """Code rows of vehicle-summary DTC lists and fault scans, null codes left out."""
     return code_elements(fields.where(_reports_codes())).where(F.col("diagnosticTroubleCode").isNotNull())
@@ -433,45 +447,77 @@ def current_codes(fields: DataFrame) -> DataFrame:
         "vin", "ecuName", "diagnosticTroubleCode", "f.description", "f.dtcState", F.col("ord.at").alias("as_of"), "ord")
 
 
-def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
+def _is_scan() -> Column:
+    return (F.col("page") == FAULT_PAGE) & F.col("action").eqNullSafe(SCAN_ACTION)
+
+
+def listed_codes() -> Column:
+    """Non-null trouble codes in the payload of a document; none where it is no array."""
+    found = F.transform(
+        F.try_variant_get(F.col("payload"), "$", "array<variant>"),
+        lambda e: F.try_variant_get(e, "$.diagnosticTroubleCode", "string"))
+    return F.coalesce(F.filter(found, lambda c: c.isNotNull()), F.array().cast("array<string>"))
+
+
+def code_lists(fields: DataFrame) -> DataFrame:
+    """Fault-management documents and vehicle-summary code lists, each with the codes that it lists.
+
+    ``ord`` is the document order.  The rows are written to the shared folder, so that files
+    are parsed once however often the rows are read.
+    """
+    summary = route_filter("summary_dtcs") & reject_reason("summary_dtcs").isNull()
+    rows = fields.where(F.col("vin").isNotNull() & ((F.col("page") == FAULT_PAGE) | summary)).select(
+        "vin", F.col("request_ecuName").alias("ecuName"), F.struct(doc_time().alias("at"), "file_name", "position").alias("ord"),
+        (F.col("page") == FAULT_PAGE).alias("fault"), _is_scan().alias("scan"),
+        F.coalesce(F.col("payload_kind") == "array", F.lit(False)).alias("listed"), listed_codes().alias("codes"))
+    path = run_dir(fields.sparkSession, "code-lists")
+    rows.select("*", F.unix_date(F.to_date("ord.at")).alias("day")).write.parquet(path)
+    return fields.sparkSession.read.parquet(path)
+
+
+def code_removals(lists: DataFrame, block_ticks="auto") -> DataFrame:
     """Codes present in a fault scan and absent from the clear response that follows it.
 
-    For each (vin, request ECU), documents are ordered by time, file and
-    position; a clear whose previous document is a scan is paired with it.
-    The look-back is the skew-safe one (blocked by calendar days when a
-    vehicle and ECU have many documents), so a busy vehicle is not one task.
+    For each (vin, request ECU), fault-management documents are taken in document order; a
+    clear whose previous document is a scan is paired with it.  ``scanned`` and ``removed``
+    are the places of both in that order.
     """
-    fault = fields.where((F.col("page") == FAULT_PAGE) & F.col("vin").isNotNull()).select(
-        "vin", "request_ecuName", "file_name", "position", "payload", "payload_kind",
-        doc_time().alias("at"),
-        F.col("action").eqNullSafe(SCAN_ACTION).alias("is_scan"),
-    ).select("*", F.unix_date(F.to_date("at")).alias("__day"))
-    order = ["__day", "at", "file_name", "position"]
-    prev = with_previous(
-        fault.select("*", F.struct("is_scan", "payload", "at").alias("__doc")),
-        ["vin", "request_ecuName"], order, ["__doc"], tick="__day",
-        block_ticks=block_ticks,
-    )
-    pairs = prev.where(
-        ~F.col("is_scan") & (F.col("payload_kind") == "array")
-        & F.coalesce(F.col("__p1___doc.is_scan"), F.lit(False))
-    )
+    fault = lists.where("fault").select("*", F.struct("scan", "codes", "ord").alias("doc"))
+    pairs = with_previous(fault, ["vin", "ecuName"], ["day", "ord"], ["doc"], tick="day", block_ticks=block_ticks)
+    before = F.col("__p1_doc")
+    return pairs.where(~F.col("scan") & F.col("listed") & F.coalesce(before["scan"], F.lit(False))).select(
+        "vin", "ecuName", F.explode(F.array_except(before["codes"], F.col("codes"))).alias("diagnosticTroubleCode"),
+        before["ord"].alias("scanned"), F.col("ord").alias("removed"), "day")
 
-    def codes(col: Column) -> Column:
-        arr = F.try_variant_get(col, "$", "array<variant>")
-        found = F.transform(arr, lambda e: F.try_variant_get(e, "$.diagnosticTroubleCode", "string"))
-        return F.coalesce(F.filter(found, lambda c: c.isNotNull()), F.array().cast("array<string>"))
 
-    scanned = pairs.select(
-        "vin", F.col("request_ecuName").alias("ecuName"),
-        F.col("__p1___doc.at").alias("scanned_at"), F.col("at").alias("cleared_at"),
-        F.array_distinct(F.array_except(codes(F.col("__p1___doc.payload")), codes(F.col("payload")))).alias("gone"),
-    )
-    return scanned.select(
-        "vin", "ecuName", F.explode("gone").alias("diagnosticTroubleCode"), "scanned_at", "cleared_at"
+def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
+    """Distinct removals of trouble codes, with the times of the scan and of the clear."""
+    return code_removals(code_lists(fields), block_ticks).select(
+        "vin", "ecuName", "diagnosticTroubleCode", F.col("scanned.at").alias("scanned_at"), F.col("removed.at").alias("cleared_at"),
     ).distinct()
 
 
+def resolution_times(fields: DataFrame, block_ticks="auto") -> DataFrame:
+    """How long each code of a vehicle's ECU stood from its first report to its removal.
+
+    A code that returns after a removal starts anew; codes that were never removed are left out.
+    """
+    keys = ["vin", "ecuName", "diagnosticTroubleCode"]
+    lists = code_lists(fields)
+    reports = lists.where("scan or not fault").select(
+        *keys[:2], F.explode("codes").alias(keys[2]), "day", "ord", F.col("ord").alias("reported"))
+    removals = code_removals(lists, block_ticks).select(*keys, "day", F.col("removed").alias("ord"), "removed")
+    history = reports.unionByName(removals, allowMissingColumns=True)
+    # Reports belong to the first removal after them: all of these rows share the removal before.
+    history = with_prior_max(
+        history, keys, [F.col("day").asc_nulls_first(), F.col("ord").asc()], "removed", "day", block_ticks, auto_block=7)
+    spans = history.groupBy(*keys, "__prior_max").agg(F.min("reported").alias("reported"), F.max("removed").alias("removed"))
+    since, until = F.col("reported.at"), F.col("removed.at")
+    return spans.where("removed is not null").select(
+        *keys, since.alias("first_reported_at"), until.alias("cleared_at"),
+        (until - since).cast("interval second").cast("bigint").alias("resolution_seconds")).distinct()
+
+
 def route_documents(fields: DataFrame, routes=None) -> dict[str, DataFrame]:
     """Fan one parsed input out to one table per route (persist ``fields`` when writing several)."""
     routes = routes or list(TARGETS) + ["hardware_requests"]

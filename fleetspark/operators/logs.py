@@ -124,6 +124,14 @@ def error_rate(lines: DataFrame, seconds: int = 3600) -> DataFrame:
     )
 
 
+def error_groups(lines: DataFrame) -> DataFrame:
+    """Error lines whose first message lines differ only in numbers, counted per service and logger."""
+    first_line = F.regexp_extract("message", r"^[^\r\n]*", 0)
+    return lines.where(F.col("level") == "ERROR").groupBy(
+        "service", "logger_name", F.regexp_replace(first_line, "[0-9]+", "#").alias("pattern"),
+    ).agg(F.count(F.lit(1)).alias("errors"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+
+
 def calls(lines: DataFrame) -> DataFrame:
     """'Time Taken' lines as (service, endpoint, ms) with the UTC day."""
     msg = F.col("message")

@@ -72,6 +72,11 @@ def can_frame_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return can.frame_gaps(frames(spark, base_dir))
 
 
+def drive_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length, traffic and data faults of each drive session of each vehicle."""
+    return can.drive_sessions(frames(spark, base_dir), can_signal_catalog(spark, base_dir))
+
+
 def can_signal_resample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last value per vehicle, signal and minute."""
     return can.resample_minutes(decoded(spark, base_dir))

@@ -159,6 +159,15 @@ def cleared_dtcs(spark: SparkSession, base_dir: str) -> DataFrame:
     return dg.cleared_codes(fields(spark, base_dir))
 
 
+def dtc_resolution_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from the first report of each trouble code to its removal, over exports and follow-up visits."""
+    visits = dg.documents(read_table(spark, base_dir, "followup_files", spread=True))
+    # Where file names tie, documents of follow-up files come last.
+    visits = visits.withColumn("position", F.col("position") + F.lit(1 << 31))
+    docs = dg.documents(files(spark, base_dir)).unionByName(visits)
+    return dg.resolution_times(dg.document_fields(docs))
+
+
 def vehicle_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents, trouble-code reports and CAN traffic per vehicle."""
     f = fields(spark, base_dir)

@@ -58,6 +58,11 @@ def service_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return lg.error_rate(distinct_lines(spark, base_dir))
 
 
+def log_error_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring faults: error messages grouped without their numbers and stack traces."""
+    return lg.error_groups(distinct_lines(spark, base_dir))
+
+
 def endpoint_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact latency summary per service and endpoint."""
     return lg.latency(lg.calls(distinct_lines(spark, base_dir)))

@@ -85,24 +85,18 @@ def service_name(path: Column | str = "file_path") -> Column:
     return F.element_at(F.split(path, "/"), 3)
 
 
-def distinct_per_service(lines: DataFrame) -> DataFrame:
-    """Well-formed lines with service and event_time, a line text repeated within a service kept once.
+def distinct_per_service(lines: DataFrame, *fields: str) -> DataFrame:
+    """Well-formed lines with service, event_time and ``fields``, a line text repeated within a service kept once.
 
-    Takes raw lines (file_path, line).  Lines are trimmed and de-duplicated
-    per service first, shuffling only (service, text); each distinct text is
-    then parsed once and kept when it is a JSON object.
+    Takes raw lines (file_path, line).  Lines are told apart by a 256-bit hash, so that
+    only the hash and the named fields are shuffled; filters on the fields run before that.
     """
-    text = trim_white(F.col("line"))
-    once = (
-        lines.select(service_name("file_path").alias("service"), text.alias("text"))
-        .where(F.col("text") != "")
-        .distinct()
-    )
-    parsed = parse_whole(once, "text", "v")
+    texts = lines.select("file_path", trim_white(F.col("line")).alias("text")).where(F.col("text") != "")
+    parsed = parse_whole(texts, "text", "v")
     objects = parsed.where(json_kind_of_text(F.col("text"), F.col("v")) == "object")
-    return objects.select("service", *log_fields()).select(
-        "*", parse_iso_instant(F.col("@timestamp")).alias("event_time")
-    )
+    read = objects.select(service_name("file_path").alias("service"), F.unhex(F.sha2("text", 256)).alias("same"), *log_fields())
+    return read.select(
+        "service", "same", parse_iso_instant(F.col("@timestamp")).alias("event_time"), *fields).distinct().drop("same")
 
 
 def level_counts(lines: DataFrame) -> DataFrame:

@@ -301,4 +301,7 @@ def driving_style_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> Da
     """Trips grouped into ``k`` driving styles by k-means on event rates and speed profile."""
     from fleetspark.operators.models import style_clusters
 
-    return style_clusters(trip_profiles(spark, base_dir), STYLE_FEATURES, k=k)
+    # Written once, as fitting reads the profiles many times.
+    written = os.path.join(run_dir(spark, "driving_styles"), "profiles")
+    trip_profiles(spark, base_dir).write.parquet(written)
+    return style_clusters(spark.read.parquet(written), STYLE_FEATURES, k=k)

@@ -15,8 +15,8 @@ def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return lg.parse_lines(read_table(spark, base_dir, "service_logs", spread=True))
 
 
-def distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lg.distinct_per_service(read_table(spark, base_dir, "service_logs", spread=True))
+def distinct_lines(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    return lg.distinct_per_service(read_table(spark, base_dir, "service_logs", spread=True), *fields)
 
 
 def load_logs(parsed_lines: DataFrame, table_dir: str, quarantine_dir: str, mode: str = "append") -> None:
@@ -50,37 +50,37 @@ def service_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct lines per service, UTC day and level."""
-    return lg.level_counts(distinct_lines(spark, base_dir))
+    return lg.level_counts(distinct_lines(spark, base_dir, "level"))
 
 
 def service_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly lines, errors and error share per service."""
-    return lg.error_rate(distinct_lines(spark, base_dir))
+    return lg.error_rate(distinct_lines(spark, base_dir, "level"))
 
 
 def log_error_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recurring faults: error messages grouped without their numbers and stack traces."""
-    return lg.error_groups(distinct_lines(spark, base_dir))
+    return lg.error_groups(distinct_lines(spark, base_dir, "level", "logger_name", "message"))
 
 
 def endpoint_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact latency summary per service and endpoint."""
-    return lg.latency(lg.calls(distinct_lines(spark, base_dir)))
+    return lg.latency(lg.calls(distinct_lines(spark, base_dir, "message")))
 
 
 def endpoint_latency_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily median and 95th-percentile latency per service and endpoint."""
-    return lg.latency_by_day(lg.calls(distinct_lines(spark, base_dir)))
+    return lg.latency_by_day(lg.calls(distinct_lines(spark, base_dir, "message")))
 
 
 def endpoint_latency_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th-percentile latency per service and endpoint."""
-    return lg.latency_approx(lg.calls(distinct_lines(spark, base_dir)))
+    return lg.latency_approx(lg.calls(distinct_lines(spark, base_dir, "message")))
 
 
 def service_startups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Application start-up durations."""
-    return lg.startups(distinct_lines(spark, base_dir))
+    return lg.startups(distinct_lines(spark, base_dir, "message"))
 
 
 def log_masking(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_endpoint_latency_approx_rank_error(spark, sf_odd):
     exact = {(r.service, r.endpoint): r for r in logs.endpoint_latency(spark, sf_odd).collect()}
     calls = defaultdict(list)
     from fleetspark.operators import logs as lg
-    for r in lg.calls(logs.distinct_lines(spark, sf_odd)).collect():
+    for r in lg.calls(logs.distinct_lines(spark, sf_odd, "message")).collect():
         calls[(r.service, r.endpoint)].append(r.ms)
     for r in logs.endpoint_latency_approx(spark, sf_odd).collect():
         key = (r.service, r.endpoint)

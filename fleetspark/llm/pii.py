@@ -26,12 +26,14 @@ TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: Letters that take each other's place in names: vowels and consonants by script.
 NAME_LETTERS = [f(x) for f in (str.lower, str.upper) for x in ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуэюя", "бвгджзклмнпрстфхцчш", "äöü", "áéíóúâêîôûàèìòù")]
 
+OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+
 #: What is detected.
 ENTITIES = re.compile("|".join((
     r"(?P<secret>\b(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,})",
     r"(?P<accesskey>\bA[KS]IA[A-Z0-9]{16}\b)",
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
-    r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))",
+    rf"(?P<ip>(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d))",
     r"(?P<card>(?<!\d)\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?!\d))",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
@@ -100,12 +102,12 @@ def _card(key: bytes, text: str) -> str:
 
 
 def _ip(key: bytes, text: str) -> str:
+    """Addresses that hosts can have stay such, and others (loopback, multicast, reserved) too."""
     octets = [int(x) for x in text.split(".")]
-    if max(octets) > 255 or not _is_host(octets):
-        return text  # not the address of a host
-    while True:  # walks along the permutation until the address is one that hosts can have
+    host = _is_host(octets)
+    while True:  # walks along the permutation, so that different addresses stay different
         octets = list(bytes.fromhex(permuted(key, "ip", bytes(octets).hex(), lambda c: HEX)))
-        if _is_host(octets):
+        if _is_host(octets) == host:
             return ".".join(map(str, octets))
 
 
@@ -172,7 +174,7 @@ def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     names after a form of address.
 
     A surrogate has the type and format of the original: characters stay in their
-    class, check digits stay right, IP addresses stay addresses of hosts, names keep
+    class, check digits stay right, IP addresses of hosts stay such, names keep
     their script and show the gender of the form of address.  It depends on the entity and
     ``key`` alone, so one entity has one surrogate in the whole corpus, and within a
     format different entities have different ones; :func:`collisions` checks that.

@@ -26,11 +26,14 @@ TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: Letters that take each other's place in names: vowels and consonants by script.
 NAME_LETTERS = [f(x) for f in (str.lower, str.upper) for x in ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуэюя", "бвгджзклмнпрстфхцчш", "äöü", "áéíóúâêîôûàèìòù")]
 
+#: Parts of the names of settings that hold a secret, as in ``ACCESS_TOKEN`` or ``secret-key``.
+SECRET = "password|passwd|pwd|token|secret|api[_-]?key"
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 #: What is detected.
 ENTITIES = re.compile("|".join((
-    r"(?P<secret>\b(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,})",
+    rf"(?P<secret>(?i:(?:{SECRET})(?:(?!{SECRET})[\w-])*+)[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<value>[^\s\"']{{6,}}))",
     r"(?P<accesskey>\bA[KS]IA[A-Z0-9]{16}\b)",
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     rf"(?P<ip>(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d))",
@@ -45,8 +48,10 @@ ENTITIES = re.compile("|".join((
 HINT = re.compile(rf"[@\d=:]|\bA[KS]IA[A-Z]|\b(?:{TITLE})\b")
 
 
-def _number(key: bytes, *parts: str) -> int:
-    return int.from_bytes(hmac.digest(key, "\0".join(parts).encode(), hashlib.sha256)[:16], "big")
+def _number(key: bytes, *parts: str, size: int = 16) -> int:
+    """A keyed number of ``size`` bytes."""
+    digest = hmac.digest(key, "\0".join(parts).encode(), hashlib.sha256)
+    return int.from_bytes(digest[:size] if size <= len(digest) else hashlib.shake_256(digest).digest(size), "big")
 
 
 def permuted(key: bytes, kind: str, text: str, alphabets: Callable[[str], str | None]) -> str:
@@ -60,7 +65,8 @@ def permuted(key: bytes, kind: str, text: str, alphabets: Callable[[str], str |
     values, half = [a.index(text[i]) for i, a in places], (len(places) + 1) // 2
     for turn in range(6):
         moved, fixed = (range(half), range(half, len(places))) if turn % 2 else (range(half, len(places)), range(half))
-        shift = _number(key, kind, shape, "".join(places[i][1][0] for i in range(len(places))), str(turn), *(str(values[i]) for i in fixed))
+        shift = _number(key, kind, shape, "".join(places[i][1][0] for i in range(len(places))), str(turn), *(str(values[i]) for i in fixed),
+                        size=max(16, len(moved)))  # a byte for each character, so that long texts change to their end
         for i in moved:
             size = len(places[i][1])
             shift, carry = divmod(shift, size)
@@ -140,9 +146,8 @@ def surrogate(key: bytes, match: re.Match[str]) -> tuple[str, str]:
         host, _, top = domain.rpartition(".")
         return kind, f"{permuted(key, 'local', local, _by_class)}@{permuted(key, 'domain', host, _by_class)}.{top}"
     if kind == "secret":
-        head = re.match(r"[\w-]+\s*[=:]\s*[\"']?", text)[0]
-        value = text[len(head) :]
-        return kind, head + permuted(key, "secret", value, (lambda c: HEX) if set(value) <= set(HEX) else _by_class)
+        value = match["value"]
+        return kind, text[: -len(value)] + permuted(key, "secret", value, (lambda c: HEX) if set(value) <= set(HEX) else _by_class)
     if kind == "person":
         return kind, text[: -len(match["name"])] + person(key, match["title"], match["name"])
     if kind in ("accesskey", "iban"):

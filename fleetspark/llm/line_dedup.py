@@ -20,23 +20,31 @@ def _ranked(ws: Workspace, windows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _line_starts(rows: DataFrame, row: str, text: str, min_chars: int) -> DataFrame:
-    """Every line with two hashes, and ``need``: how many lines from it on hold ``min_chars``.
+    """Every line with two hashes and the lengths, in lines, of the windows that start at it.
 
-    A line break counts as a character.  Lines too close to the end of their
-    document for that have no ``need``.
+    ``need`` lines from it on are the fewest that hold ``min_chars``.  The windows of
+    ``need`` to ``most`` lines are the shortest ones that end at their last line: a
+    line more, and the window could start one line later.  A line break counts as a
+    character.  Lines too close to the end of their document have no ``need``.
     """
     lines = rows.select(F.col(row).alias("row"), F.posexplode(F.split(text, "\n")).alias("pos", "line")).select(
         "row", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
         (F.length("line") + 1).cast("long").alias("chars"))
     within = Window.partitionBy("row").orderBy("pos")
     lines = lines.withColumn("end", F.sum("chars").over(within)).withColumn("start", F.col("end") - F.col("chars"))
-    ahead = Window.partitionBy("row").orderBy("start").rangeBetween(0, min_chars - 1)
-    enough = F.max("end").over(ahead) - F.col("start") >= min_chars
-    return lines.withColumn("need", F.when(enough, F.count("*").over(ahead))).select("row", "pos", "h1", "h2", "need")
+    by_start = Window.partitionBy("row").orderBy("start")
+    ahead = by_start.rangeBetween(0, min_chars - 1)
+    lines = lines.withColumns({"n": F.count("*").over(ahead), "enough": F.max("end").over(ahead) - F.col("start") >= min_chars})
+    # A window may reach up to the line before the one that completes the next line's window.
+    most = F.lead(F.col("n") + F.when(F.col("enough"), 0).otherwise(1)).over(by_start)
+    return lines.withColumn("most", F.greatest("n", most)).select(
+        "row", "pos", "h1", "h2", *(F.when(F.col("enough"), F.col(c)).alias(k) for c, k in (("n", "need"), ("most", "most"))))
 
 
 def repeated_windows(ws: Workspace, rows: DataFrame, row: str, text: str, min_chars: int) -> DataFrame:
-    """Windows of lines, each just long enough, that occur more than once.
+    """Windows of lines that occur more than once, each just long enough from its first line or to its last.
+
+    Both kinds together cover every repeated run of ``min_chars`` or more to its last line.
 
     Prefix doubling ranks the runs of 1, 2, 4, ... lines from each line by pairs of
     the ranks before.  A window of ``need`` lines is ranked by the two overlapping
@@ -49,9 +57,11 @@ def repeated_windows(ws: Workspace, rows: DataFrame, row: str, text: str, min_ch
     width = 1
     runs = ws.save(_ranked(ws, _line_starts(rows, row, text, min_chars), ["h1", "h2"]), "runs")
     found = runs.where("need = 1").select("row", "pos", "need", "rank", F.lit(1).alias("width"))
-    while runs.where(F.col("need") > width).limit(1).count():
+    while runs.where(F.col("most") > width).limit(1).count():
         at = runs.select("row", F.col("pos").alias("next"), F.col("rank").alias("rank2"))
-        inside = runs.where((F.col("need") > width) & (F.col("need") <= 2 * width))
+        inside = runs.where((F.col("most") > width) & (F.col("need") <= 2 * width))
+        lengths = F.sequence(F.greatest("need", F.lit(width + 1)), F.least("most", F.lit(2 * width)))
+        inside = inside.withColumn("need", F.explode(lengths))
         inside = inside.withColumn("next", (F.col("pos") + F.col("need") - width).cast("int")).join(at, ["row", "next"])
         inside = _ranked(ws, inside.withColumnRenamed("rank", "rank1"), ["need", "rank1", "rank2"])
         found = found.unionByName(ws.save(
@@ -80,8 +90,8 @@ def drop_repeated_runs(docs: DataFrame, min_chars: int = 200, text_col: str = "t
     first = found.groupBy("width", "rank").agg(F.min(F.struct("row", "pos")).alias("first"))
     later = found.join(first, ["width", "rank"]).where(F.struct("row", "pos") != F.col("first"))
     # Overlapping windows merge into maximal runs.
-    before = Window.partitionBy("row").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("row").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("row").orderBy("pos", "end").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("row").orderBy("pos", "end").rowsBetween(Window.unboundedPreceding, 0)
     later = later.select("row", "pos", (F.col("pos") + F.col("need")).alias("end"))
     later = later.withColumn("opens", (F.col("pos") > F.coalesce(F.max("end").over(before), F.lit(-1))).cast("int"))
     later = later.withColumn("run", F.sum("opens").over(upto))

@@ -72,6 +72,7 @@ def test_equal_windows_have_equal_anchors():
 
 
 def lines_by_brute_force(texts: list[str | None], least: int) -> list[str | None]:
+    """Without every run, at its full length, that an earlier place holds too."""
     seen: set[tuple[str, ...]] = set()
     out: list[str | None] = []
     for text in texts:
@@ -89,7 +90,6 @@ def lines_by_brute_force(texts: list[str | None], least: int) -> list[str | None
                     if run in seen:
                         gone[i : j + 1] = [True] * len(run)
                     seen.add(run)
-                    break
         out.append("\n".join(x for x, g in zip(lines, gone) if not g))
     return out
 
@@ -108,6 +108,13 @@ def test_line_runs_equal_brute_force(spark):
         assert got[60].n_lines_removed == 0
 
 
+def test_short_lines_that_end_a_repeated_run_go_with_it(spark):
+    copy = "x" * 300 + "\nclosing line\nbye"
+    docs = spark.createDataFrame([(0, f"a\n{copy}\nb"), (1, f"c\n{copy}\nd"), (2, "closing line\nbye")], "id long, text string").coalesce(1)
+    got = {r.id: (r.text, r.n_lines_removed) for r in drop_repeated_runs(docs).collect()}
+    assert got == {0: (f"a\n{copy}\nb", 0), 1: ("c\nd", 3), 2: ("closing line\nbye", 0)}
+
+
 def test_line_runs_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_runs(docs).count() == 0

@@ -22,6 +22,11 @@ TITLES = {
     "e": ("Dr", "Prof"),
 }
 TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+WORD = r"[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+"
+NAME = f"{WORD}(?:-{WORD})?"
+
+#: Where a name may be mentioned without a form of address: two names, one, or a part of one.
+MENTION = re.compile(rf"\b(?=({NAME} {NAME})?\b)(?=({NAME})\b)({WORD})\b")
 
 #: Letters that take each other's place in names: vowels and consonants by script.
 NAME_LETTERS = [f(x) for f in (str.lower, str.upper) for x in ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуэюя", "бвгджзклмнпрстфхцчш", "äöü", "áéíóúâêîôûàèìòù")]
@@ -41,7 +46,7 @@ ENTITIES = re.compile("|".join((
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
     r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
-    rf"(?P<person>\b(?P<title>{TITLE})\.? (?P<name>[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+(?:[ -][A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+)?))",
+    rf"(?P<person>\b(?P<title>{TITLE})\.? (?P<name>{NAME}(?: {NAME})?))",
 )))
 
 #: Spans of text without any of these hold no entity; looking for them is much faster.
@@ -125,20 +130,42 @@ def _name_letters(c: str) -> str | None:
     return next((a for a in NAME_LETTERS if c in a), None)
 
 
-def person(key: bytes, title: str, name: str) -> str:
-    """A name of the same script and pattern of vowels; a first name gets an ending for the gender of ``title``."""
+def person(key: bytes, gender: str, name: str) -> str:
+    """A name of the same script and pattern of vowels; a first name gets the ending ``gender``, a key of ``TITLES``."""
     first, gap, last = name.rpartition(" ")
     last = permuted(key, "family", last, _name_letters)
     if not first:
         return last
-    ending = next(e for e, titles in TITLES.items() if title in titles)
     if re.search("[А-Яа-я]", first):
-        ending = {"o": "р", "a": "а", "e": "е"}[ending]
-    return permuted(key, "first", first, _name_letters) + ending + gap + last
+        gender = {"o": "р", "a": "а", "e": "е"}[gender]
+    return permuted(key, "first", first, _name_letters) + gender + gap + last
+
+
+def people(key: bytes, titled: list[re.Match[str]]) -> dict[str, str]:
+    """Surrogates of the full names and family names that follow a form of address in one text.
+
+    A name has one gender: that of the first form of address that shows one.
+    """
+    genders: dict[str, str] = {}
+    for match in titled:
+        gender = next(e for e, titles in TITLES.items() if match["title"] in titles)
+        if genders.get(match["name"], "e") == "e":
+            genders[match["name"]] = gender
+    names = {name: person(key, gender, name) for name, gender in genders.items()}
+    return {name.rpartition(" ")[2]: new.rpartition(" ")[2] for name, new in names.items()} | names
+
+
+def mentions(text: str, start: int, stop: int, names: dict[str, str]) -> Iterator[tuple[int, int, str, str]]:
+    """Places between ``start`` and ``stop`` that hold one of ``names``, the longest first."""
+    while match := MENTION.search(text, start, stop):
+        name = next((m for m in match.groups() if m in names), None)
+        start = match.start() + len(name or match[3])
+        if name:
+            yield match.start(), start, "person", names[name]
 
 
 def surrogate(key: bytes, match: re.Match[str]) -> tuple[str, str]:
-    """Type of a detected entity and its replacement, which is always the same for the same entity."""
+    """Type of a detected entity other than a person and its replacement, always the same for the same entity."""
     kind = next(k for k, v in match.groupdict().items() if v is not None)
     text = match[0]
     if kind == "email":
@@ -148,8 +175,6 @@ def surrogate(key: bytes, match: re.Match[str]) -> tuple[str, str]:
     if kind == "secret":
         value = match["value"]
         return kind, text[: -len(value)] + permuted(key, "secret", value, (lambda c: HEX) if set(value) <= set(HEX) else _by_class)
-    if kind == "person":
-        return kind, text[: -len(match["name"])] + person(key, match["title"], match["name"])
     if kind in ("accesskey", "iban"):
         head = 4 if kind == "accesskey" else 2
         return kind, text[:head] + permuted(key, kind, text[head:], _by_class)
@@ -158,14 +183,22 @@ def surrogate(key: bytes, match: re.Match[str]) -> tuple[str, str]:
 
 def replaced(key: bytes, text: str) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and type, keyed fingerprint and surrogate of each entity."""
-    out, found, end = [], [], 0
+    out, found, titled, end = [], [], [], 0
     # Entities are only looked for in lines that hold a hint.
     for line in text.splitlines(keepends=True) if HINT.search(text) else ():
         if HINT.search(line):
             for match in ENTITIES.finditer(text, end, end + len(line)):
-                kind, new = surrogate(key, match)
-                found.append((match.start(), match.end(), kind, new))
+                if match["person"]:
+                    titled.append(match)
+                else:
+                    found.append((match.start(), match.end(), *surrogate(key, match)))
         end += len(line)
+    if titled:
+        names = people(key, titled)
+        found += [(m.start(), m.end(), "person", m[0][: -len(m["name"])] + names[m["name"]]) for m in titled]
+        found.sort()
+        gaps = zip([0, *(f[1] for f in found)], [*(f[0] for f in found), len(text)])
+        found = sorted(found + [m for start, stop in gaps for m in mentions(text, start, stop, names)])
     at, entities = 0, []
     for start, stop, kind, new in found:
         out += [text[at:start], new]
@@ -176,12 +209,13 @@ def replaced(key: bytes, text: str) -> tuple[str, list[tuple[str, str, str]]]:
 
 def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace e-mail addresses, phone, card, account and identity numbers, IP addresses, secrets and
-    names after a form of address.
+    names after a form of address, with all other mentions of the full or family name in the same text.
 
     A surrogate has the type and format of the original: characters stay in their
     class, check digits stay right, IP addresses of hosts stay such, names keep
     their script and show the gender of the form of address.  It depends on the entity and
-    ``key`` alone, so one entity has one surrogate in the whole corpus, and within a
+    ``key`` alone, so one entity has one surrogate in the whole corpus, but for the ending
+    of a first name, which follows the forms of address in its text.  Within a
     format different entities have different ones; :func:`collisions` checks that.
 
     Returns ``id``, ``text`` and ``entities``, an array of ``type``, ``entity`` (a keyed

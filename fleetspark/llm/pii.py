@@ -112,6 +112,16 @@ def _card(key: bytes, text: str) -> str:
     return text
 
 
+def _secret(key: bytes, text: str) -> str:
+    """Secrets of hex digits alone stay such, and others never become such, so the two stay apart."""
+    if set(text) <= set(HEX):
+        return permuted(key, "secret", text, lambda c: HEX)
+    while True:  # walks along the permutation, so that different secrets stay different
+        text = permuted(key, "secret", text, _by_class)
+        if not set(text) <= set(HEX):
+            return text
+
+
 def _ip(key: bytes, text: str) -> str:
     """Addresses that hosts can have stay such, and others (loopback, multicast, reserved) too."""
     octets = [int(x) for x in text.split(".")]
@@ -174,7 +184,7 @@ def surrogate(key: bytes, match: re.Match[str]) -> tuple[str, str]:
         return kind, f"{permuted(key, 'local', local, _by_class)}@{permuted(key, 'domain', host, _by_class)}.{top}"
     if kind == "secret":
         value = match["value"]
-        return kind, text[: -len(value)] + permuted(key, "secret", value, (lambda c: HEX) if set(value) <= set(HEX) else _by_class)
+        return kind, text[: -len(value)] + _secret(key, value)
     if kind in ("accesskey", "iban"):
         head = 4 if kind == "accesskey" else 2
         return kind, text[:head] + permuted(key, kind, text[head:], _by_class)
@@ -202,8 +212,10 @@ def replaced(key: bytes, text: str) -> tuple[str, list[tuple[str, str, str]]]:
     at, entities = 0, []
     for start, stop, kind, new in found:
         out += [text[at:start], new]
-        at = stop
-        entities.append((kind, f"{_number(key, 'entity', kind, text[start:stop]):032x}", new))
+        at, original = stop, text[start:stop]
+        if kind == "ip":  # 010.0.0.1 and 10.0.0.1 are one address
+            original = ".".join(str(int(x)) for x in original.split("."))
+        entities.append((kind, f"{_number(key, 'entity', kind, original):032x}", new))
     return "".join([*out, text[at:]]), entities
 
 
@@ -216,7 +228,7 @@ def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     their script and show the gender of the form of address.  It depends on the entity and
     ``key`` alone, so one entity has one surrogate in the whole corpus, but for the ending
     of a first name, which follows the forms of address in its text.  Within a
-    format different entities have different ones; :func:`collisions` checks that.
+    type different entities have different ones by construction; :func:`collisions` checks that.
 
     Returns ``id``, ``text`` and ``entities``, an array of ``type``, ``entity`` (a keyed
     fingerprint of the original) and ``surrogate``.  Null texts stay null.  Other columns are ignored.

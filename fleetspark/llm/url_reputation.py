@@ -14,6 +14,17 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: From the widest group of pages to the host; each level is the prior of the next.
 LEVELS = ("everywhere", "suffix", "domain", "host")
 
+#: Common public suffixes of two labels, by their last one.
+SECOND_LABELS = {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org", "id": "ac co go or sch web", "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net org res",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or", "kr": "ac co go ne or re", "mx": "com edu gob net org",
+    "my": "com edu gov net org", "nz": "ac co geek gen govt iwi net org school", "ph": "com edu gov net org", "pl": "com edu gov net org",
+    "sg": "com edu gov net org", "th": "ac co go in net or", "tr": "bel com edu gen gov net org", "tw": "com edu gov idv net org",
+    "ua": "com edu gov in net org", "uk": "ac co gov ltd me net nhs org plc police sch", "za": "ac co gov net org web",
+}
+SUFFIXES = [f"{second}.{last}" for last, seconds in SECOND_LABELS.items() for second in seconds.split()]
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host, A-Z in lower case, and path of a URL; both empty without a ``://``."""
@@ -39,12 +50,15 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 def host_groups(host: Column) -> dict[str, Column]:
     """The groups that a host belongs to: its registered domain and that domain's suffix.
 
-    The suffix is the last label and the registered domain the last two.
+    The suffix is one of ``SUFFIXES`` or else the last label, and the registered
+    domain has one label more.
     """
+    two = F.substring_index(host, ".", -2)
+    long = two.isin(SUFFIXES)
     return {
         "everywhere": F.lit(""),
-        "suffix": F.substring_index(host, ".", -1),
-        "domain": F.substring_index(host, ".", -2),
+        "suffix": F.when(long, two).otherwise(F.substring_index(host, ".", -1)),
+        "domain": F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
         "host": host,
     }
 

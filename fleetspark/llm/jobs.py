@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontaminate, embedding_dedup, line_dedup, packing, pii, simhash
-from fleetspark.llm import substring_dedup, token_rollup, toxicity, url_reputation
+from fleetspark.llm import collocations, conversation_trie, decontaminate, embedding_dedup, line_dedup
+from fleetspark.llm import marked_words, packing, pii, simhash, substring_dedup, token_rollup, toxicity, url_reputation
 from fleetspark.llm.work import Workspace
 from fleetspark.tables import read_table, run_dir
 
@@ -131,3 +131,29 @@ def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = embedding_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"), least=0.98)
     return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                          F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def ranked_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language of the documents."""
+    found = collocations.collocations(read_table(spark, base_dir, "documents"), longest=3, least=10, covered=50)
+    return collocations.best_ranked(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def piece_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded with the SentencePiece vocabulary and decoded again, as digests."""
+
+    @F.pandas_udf("binary")
+    def packed(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: x.astype("<u4").tobytes())
+
+    tokens = marked_words.decode(marked_words.encode(read_table(spark, base_dir, "documents")))
+    return tokens.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(packed("ids"), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared or single beginning of the conversations, with a digest of those that end there."""
+    trie = conversation_trie.prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(conversation_trie.end_digests(trie.ends), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+                        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))

@@ -24,16 +24,24 @@ CHUNK = 1 << 22
 FOLDED = bytes(ord("\n") if chr(b) in ".,;:!?\n\v\f\r" else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
 
-def word_numbers(text: bytes, numbers: dict[bytes, int]) -> np.ndarray:
-    """The number of every word of ``text`` in order, zero between pieces; new words are added to ``numbers``."""
+class Numbers(dict):
+    """A number for every word that is asked for, from 1 in order; zero stands for the end of a piece."""
+
+    def __init__(self):
+        self[b"\xff"] = 0  # no part of any text in UTF-8
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = len(self)
+        return self[word]
+
+
+def word_numbers(text: bytes, numbers: Numbers) -> np.ndarray:
+    """The number of every word of ``text`` in order, zero between pieces."""
     text, at, parts = text.translate(FOLDED), 0, [np.zeros(1, np.int32)]
     while at < len(text):
         cut = text.find(b" ", at + CHUNK)
         cut = len(text) if cut < 0 else cut
-        # 0xFF is no part of any text in UTF-8.
         words = text[at:cut].replace(b"\n", b" \xff ").split()
-        for w in set(words).difference(numbers):
-            numbers[w] = len(numbers)
         parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         at = cut
     return np.concatenate(parts)
@@ -64,7 +72,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, lang_col: str = "lang", tex
     """
     ship_package(docs.sparkSession)
 
-    def listed(lang: str, parts: list[np.ndarray], numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    def listed(lang: str, parts: list[np.ndarray], numbers: Numbers) -> Iterator[pa.RecordBatch]:
         names = pa.array([b"", *islice(numbers, 1, None)], pa.binary()).cast(pa.string())
         text = np.concatenate(parts)
         yield pa.RecordBatch.from_pydict({"lang": [lang], "length": pa.array([0], pa.int32()), "phrase": [""], "count": [np.count_nonzero(text)]})
@@ -78,11 +86,11 @@ def phrase_counts(docs: DataFrame, longest: int = 3, lang_col: str = "lang", tex
                     ["lang", "length", "phrase", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[str, tuple[list[np.ndarray], dict[bytes, int]]] = {}
+        texts: dict[str, tuple[list[np.ndarray], Numbers]] = {}
         held = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts, numbers = texts.setdefault(lang, ([], {b"\xff": 0}))
+                parts, numbers = texts.setdefault(lang, ([], Numbers()))
                 parts.append(word_numbers(text.as_py() or b"", numbers))
                 held += len(parts[-1])
                 if held >= SHARD:

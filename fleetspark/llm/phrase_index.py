@@ -17,9 +17,10 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     rank, known = text.astype(np.int64), 1
     while known < depth:
         step = min(known, depth - known)
-        pairs = rank << 32 | np.append(rank[step:], np.zeros(step, np.int64))
-        rank, known = np.unique(pairs, return_inverse=True)[1], known + step
-    return np.argsort(rank, kind="stable")
+        rank, known = rank << 32 | np.append(rank[step:], np.zeros(step, np.int64)), known + step
+        if known < depth:
+            rank = np.unique(rank, return_inverse=True)[1]
+    return np.argsort(rank)
 
 
 @dataclass
@@ -77,8 +78,10 @@ class PhraseIndex:
         other = phrases.starts[1 - side][owner] + before - (np.cumsum(n) - n)[owner]
         real = word > 0
         owner, word, other = owner[real], word[real], other[real]
-        same = np.searchsorted(index.ranks, word << 32 | phrases.starts[side][owner])
         words = phrases.words[owner]
+        # This side is extended next but one, if at all.
+        used = words.shape[1] + 3 <= self.longest
+        same = np.searchsorted(index.ranks, word << 32 | phrases.starts[side][owner]) if used else other
         words = np.column_stack((words, word) if side else (word, words))
         return Phrases(words, counts[real], (other, same) if side else (same, other))
 

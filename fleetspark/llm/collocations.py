@@ -16,7 +16,7 @@ from fleetspark.llm.work import Workspace
 from fleetspark.tables import ship_package
 
 #: Words that one index holds; longer texts are indexed in parts.
-SHARD = 1 << 21
+SHARD = 1 << 20
 #: Bytes of text that are split into words at once.
 CHUNK = 1 << 22
 
@@ -61,29 +61,42 @@ def indexed_parts(text: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndar
         yield -1, np.concatenate([np.append(text[at : at + shared], 0) for at in cuts])
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """Occurrences of every phrase of up to ``longest`` words in each language.
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 1, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """Occurrences of every phrase of up to ``longest`` words, in each language in which it has ``least`` or more.
 
     A-Z are lower-cased; texts are cut into pieces at ``. , ; : ! ?`` and line ends, and
-    these into words at spaces and tabs.  Each task indexes its texts in shards of about two million words
-    and lists the phrases of a shard; Spark adds the counts up.  Returns ``lang``,
-    ``length`` (words), ``phrase`` (joined by spaces) and ``count``; the phrase without words
-    counts all words of the language.  Null texts are empty, a null language is called ``und``.  Repeated rows count as often as they occur; other columns are ignored.
+    these into words at spaces and tabs.  Each task indexes its texts in shards of about a million words
+    and lists the phrases of a shard; Spark adds the counts up.  Phrases one word short of the
+    longest are not sent: they occur as often as all their continuations together, the end of a piece being one.
+
+    Returns ``lang``, ``phrase`` (joined by spaces) and ``count``; the phrase without words
+    counts all words of the language.  Null texts are empty, a null language is called ``und``.
+    Repeated rows count as often as they occur; other columns are ignored.
     """
     ship_package(docs.sparkSession)
 
     def listed(lang: str, parts: list[np.ndarray], numbers: Numbers) -> Iterator[pa.RecordBatch]:
         names = pa.array([b"", *islice(numbers, 1, None)], pa.binary()).cast(pa.string())
+
+        def rows(head: pa.Array, last: pa.Array | str, counts: np.ndarray) -> pa.RecordBatch:
+            last = pa.repeat(last, len(counts)) if isinstance(last, str) else last
+            return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, head, "\t"), last, pa.array(counts)], ["head", "last", "count"])
+
         text = np.concatenate(parts)
-        yield pa.RecordBatch.from_pydict({"lang": [lang], "length": pa.array([0], pa.int32()), "phrase": [""], "count": [np.count_nonzero(text)]})
+        yield rows(pa.array([""]), "", np.array([np.count_nonzero(text)]))
         for sign, text in indexed_parts(text, longest):
+            shorter = None
             for phrases in PhraseIndex(text, longest).all():
-                columns = [names.take(pa.array(c)) for c in phrases.words.T]
-                n = len(phrases.counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, n), pa.repeat(pa.scalar(len(columns), pa.int32()), n),
-                     pc.binary_join_element_wise(*columns, " "), pa.array(sign * phrases.counts)],
-                    ["lang", "length", "phrase", "count"])
+                length = phrases.words.shape[1]
+                if shorter and length == longest:
+                    ended = shorter.counts - np.bincount(phrases.extended, phrases.counts, len(shorter.counts)).astype(np.int64)
+                    yield rows(heads.filter(pa.array(ended > 0)), "", sign * ended[ended > 0])
+                    yield rows(heads.take(pa.array(phrases.extended)), names.take(pa.array(phrases.words[:, -1])), sign * phrases.counts)
+                else:
+                    heads = pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in phrases.words.T), " ")
+                    if length != longest - 1:
+                        yield rows(heads, "", sign * phrases.counts)
+                shorter = phrases
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: dict[str, tuple[list[np.ndarray], Numbers]] = {}
@@ -100,9 +113,17 @@ def phrase_counts(docs: DataFrame, longest: int = 3, lang_col: str = "lang", tex
         for name, shard in texts.items():
             yield from listed(name, *shard)
 
-    rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    counts = rows.mapInArrow(run, "lang string, length int, phrase string, count long")
-    return counts.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("count"))
+    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    # Phrases of a shard are all different, so adding up before the shuffle would not pay.
+    shared = texts.mapInArrow(run, "head string, last string, count long").repartition("head")
+    of_head = Window.partitionBy("head").orderBy("last")
+    counts = shared.groupBy("head", "last").agg(F.sum("count").alias("count")).select(
+        "*", F.sum("count").over(of_head.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
+        F.row_number().over(of_head).alias("row"))
+    whole = F.when((F.col("last") != "") & (F.col("count") >= least), F.struct(F.concat_ws(" ", "head", "last").alias("phrase"), "count"))
+    head = F.when((F.col("row") == 1) & ((F.col("all") >= least) | F.col("head").endswith("\t")), F.struct(F.col("head").alias("phrase"), F.col("all").alias("count")))
+    found = counts.select(F.explode(F.filter(F.array(whole, head), F.isnotnull)).alias("p")).select("p.*")
+    return found.select(F.regexp_extract("phrase", r"(?s)\A(.*)\t", 1).alias("lang"), F.substring_index("phrase", "\t", -1).alias("phrase"), "count")
 
 
 def firmness(a: str, l: str, r: str) -> Column:
@@ -136,10 +157,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     ``score`` (see :func:`firmness`).  Texts and languages are read as in :func:`phrase_counts`; an empty table gives no rows.
     """
     ws = Workspace(docs.sparkSession, "collocations")
-    every = phrase_counts(docs, longest, lang_col, text_col)
-    counts = ws.save(every.where((F.col("count") >= least) | (F.col("length") == 0)), "counts")
-    sizes = counts.where("length = 0").select("lang", F.col("count").alias("n"))
-    phrases = counts.where("length > 0")
+    counts = ws.save(phrase_counts(docs, longest, least, lang_col, text_col), "counts")
+    sizes = counts.where("phrase = ''").select("lang", F.col("count").alias("n"))
+    phrases = counts.where("phrase <> ''").withColumn("length", F.size(F.split("phrase", " ")))
 
     words = F.split("phrase", " ")
     candidates = phrases.where("length > 1").withColumnRenamed("count", "a")

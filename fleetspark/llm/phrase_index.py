@@ -43,11 +43,15 @@ class Side:
 
 @dataclass
 class Phrases:
-    """Different phrases of one length: a row of word numbers, the count and an interval in each direction."""
+    """Different phrases of one length: a row of word numbers, the count and an interval in each direction.
+
+    ``extended`` tells from which phrase each one was made.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     starts: tuple[np.ndarray, np.ndarray]
+    extended: np.ndarray | None = None
 
 
 class PhraseIndex:
@@ -83,12 +87,12 @@ class PhraseIndex:
         used = words.shape[1] + 3 <= self.longest
         same = np.searchsorted(index.ranks, word << 32 | phrases.starts[side][owner]) if used else other
         words = np.column_stack((words, word) if side else (word, words))
-        return Phrases(words, counts[real], (other, same) if side else (same, other))
+        return Phrases(words, counts[real], (other, same) if side else (same, other), owner)
 
     def all(self) -> Iterator[Phrases]:
-        """Phrases of one word, two words and so on; they grow on the left and the right in turn."""
+        """Phrases of one word, two words and so on; they grow on the left and the right in turn, last on the right."""
         phrases = self.single
         for length in range(1, self.longest + 1):
             yield phrases
             if length < self.longest:
-                phrases = self.extend(phrases, (length + 1) % 2)
+                phrases = self.extend(phrases, (self.longest - length) % 2)

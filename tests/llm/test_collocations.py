@@ -55,7 +55,7 @@ def test_index_lists_every_phrase_once(longest):
     assert got == want
 
 
-@pytest.mark.parametrize("shard", [1 << 21, 50])
+@pytest.mark.parametrize("shard", [1 << 20, 50])
 def test_texts_longer_than_an_index_are_counted_whole(monkeypatch, shard):
     monkeypatch.setattr(co, "SHARD", shard)
     monkeypatch.setattr(co, "CHUNK", 7)

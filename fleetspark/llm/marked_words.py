@@ -19,7 +19,7 @@ from fleetspark.tables import ship_package
 #: What the library writes in place of a space.
 MARK = "▁"
 #: Words of a block; a block is one row, and all its words are looked up together.
-BLOCK = 1 << 18
+BLOCK = 1 << 20
 #: Characters that are split into words at once.
 CHUNK = 1 << 20
 
@@ -69,9 +69,8 @@ def marked_words(text: str) -> Iterator[list[str]]:
 def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text as the library gives them, with the ids that begin and end a text.
 
-    Texts are cut at spaces and kept as word numbers in blocks of bounded size.  Each different word
-    of the whole table is segmented once; every block then looks up its own words and
-    puts their ids in place.  ``model`` is the path of a model file whose pieces do not
+    Texts are cut at spaces and kept as word numbers in blocks of bounded size.  The words of all blocks
+    meet, each different one is segmented once, and its ids go back to the places where it stood.  ``model`` is the path of a model file whose pieces do not
     cross spaces (others are refused).
 
     Returns ``id`` and ``ids``.  Null and empty texts have the first and last id only.
@@ -100,12 +99,19 @@ def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", te
                     first, ends, codes, held, words = i + 1, [], [], 0, {}
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = processor(spec.value)
+        """Ids of words that come in order, so that equal ones are together."""
+        pieces, last, known = processor(spec.value), None, None
         for batch in batches:
-            words = batch.column(0).to_pylist()
+            places = batch.column(2).dictionary_encode()
+            words = places.dictionary.to_pylist()
+            new = words[words[:1] == [last] :]
             # The library puts a mark before every text but the empty one.
-            ids = [i if w else [pieces.piece_to_id(MARK)] for w, i in zip(words, pieces.encode(words, num_threads=1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            ids = [i if w else [pieces.piece_to_id(MARK)] for w, i in zip(new, pieces.encode(new, num_threads=1))]
+            ids = ids if new == words else [known, *ids]
+            if words:
+                last, known = words[-1], ids[-1]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(ids, pa.list_(pa.int32())).take(places.indices)], ["block", "code", "ids"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin, end = processor(spec.value).bos_id(), processor(spec.value).eos_id()
@@ -115,13 +121,13 @@ def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", te
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    blocks = Workspace(spark, "marked-words").save(
+    blocks = Workspace(spark, "marked-words").save_bucketed(
         rows.mapInArrow(number, f"id array<{kind}>, ends array<int>, codes array<int>, words array<string>")
-        .withColumn("block", F.monotonically_increasing_id()), "blocks")
-    table = blocks.select(F.explode("words").alias("word")).distinct().mapInArrow(segment, "word string, ids array<int>")
-    known = blocks.select("block", F.posexplode("words").alias("code", "word")).join(table, "word").groupBy("block").agg(
-        F.collect_list(F.struct("code", "ids")).alias("known"))  # at most the words of one block
-    return blocks.drop("words").join(known, "block", "left").select("id", "ends", "codes", "known").mapInArrow(join, f"id {kind}, ids array<int>")
+        .withColumn("block", F.monotonically_increasing_id()), "blocks", "block", gather=False)
+    words = blocks.select("block", F.posexplode("words").alias("code", "word"))
+    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(segment, "block long, code int, ids array<int>")
+    known = ids.groupBy("block").agg(F.collect_list(F.struct("code", "ids")).alias("known"))  # at most the words of one block
+    return blocks.drop("words").join(known.hint("merge"), "block", "left").select("id", "ends", "codes", "known").mapInArrow(join, f"id {kind}, ids array<int>")
 
 
 def one_list(values: pa.Array) -> pa.ListArray:

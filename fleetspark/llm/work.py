@@ -28,10 +28,14 @@ class Workspace:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def save_bucketed(self, df: DataFrame, name: str, key: str) -> DataFrame:
-        """Write ``df`` in buckets of ``key``; joins on it then leave this side in place."""
+    def save_bucketed(self, df: DataFrame, name: str, key: str, gather: bool = True) -> DataFrame:
+        """Write ``df`` in buckets of ``key``; joins on it then leave this side in place.
+
+        ``gather`` first brings the rows of a bucket together; without it every task writes
+        its own file for each bucket, which saves a shuffle where rows are few and large.
+        """
         n, table = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
-        writer = df.repartition(n, key).write.bucketBy(n, key).sortBy(key)
+        writer = (df.repartition(n, key) if gather else df).write.bucketBy(n, key).sortBy(key)
         writer.option("compression", "zstd").option("path", self._next(name)).saveAsTable(table)
         out = self.spark.table(table)
         self.spark.sql(f"DROP TABLE {table}")  # only the name goes; the files stay

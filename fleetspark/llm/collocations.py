@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.llm.phrase_index import PhraseIndex
+from fleetspark.llm.phrase_index import PhraseIndex, numbering
 from fleetspark.llm.work import Workspace
 from fleetspark.tables import ship_package
 
@@ -24,24 +24,17 @@ CHUNK = 1 << 22
 FOLDED = bytes(ord("\n") if chr(b) in ".,;:!?\n\v\f\r" else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
 
-class Numbers(dict):
-    """A number for every word that is asked for, from 1 in order; zero stands for the end of a piece."""
+#: Stands between pieces and is no part of any text in UTF-8.
+END = b"\xff"
 
-    def __init__(self):
-        self[b"\xff"] = 0  # no part of any text in UTF-8
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = len(self)
-        return self[word]
-
-
-def word_numbers(text: bytes, numbers: Numbers) -> np.ndarray:
-    """The number of every word of ``text`` in order, zero between pieces."""
-    text, at, parts = text.translate(FOLDED), 0, [np.zeros(1, np.int32)]
+def word_numbers(text: bytes, numbers: dict[bytes, int]) -> np.ndarray:
+    """The number of every word of ``text`` in order, that of :data:`END` around pieces."""
+    text, at, parts = text.translate(FOLDED), 0, [np.full(1, numbers[END], np.int32)]
     while at < len(text):
         cut = text.find(b" ", at + CHUNK)
         cut = len(text) if cut < 0 else cut
-        words = text[at:cut].replace(b"\n", b" \xff ").split()
+        words = text[at:cut].replace(b"\n", b" " + END + b" ").split()
         parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         at = cut
     return np.concatenate(parts)
@@ -75,7 +68,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 1, lang_col: s
     """
     ship_package(docs.sparkSession)
 
-    def listed(lang: str, parts: list[np.ndarray], numbers: Numbers) -> Iterator[pa.RecordBatch]:
+    def listed(lang: str, parts: list[np.ndarray], numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
         names = pa.array([b"", *islice(numbers, 1, None)], pa.binary()).cast(pa.string())
 
         def rows(head: pa.Array, last: pa.Array | str, counts: np.ndarray) -> pa.RecordBatch:
@@ -99,11 +92,11 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 1, lang_col: s
                 shorter = phrases
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[str, tuple[list[np.ndarray], Numbers]] = {}
+        texts: dict[str, tuple[list[np.ndarray], dict[bytes, int]]] = {}
         held = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts, numbers = texts.setdefault(lang, ([], Numbers()))
+                parts, numbers = texts.setdefault(lang, ([], numbering()))
                 parts.append(word_numbers(text.as_py() or b"", numbers))
                 held += len(parts[-1])
                 if held >= SHARD:

@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetspark.llm.work import Workspace
+from fleetspark.llm.phrase_index import numbering
 from fleetspark.tables import ship_package
 
 #: What the library writes in place of a space.
 MARK = "▁"
-#: Words of a block; a block is one row, and all its words are looked up together.
-BLOCK = 1 << 20
+#: Words whose ids are put in place together.
+BLOCK = 1 << 18
+#: Different words after which a task begins a new table.
+MOST = 1 << 19
 #: Characters that are split into words at once.
 CHUNK = 1 << 20
 
@@ -66,12 +69,49 @@ def marked_words(text: str) -> Iterator[list[str]]:
         at = end
 
 
+class WordTable:
+    """Ids of every different word so far, each segmented once."""
+
+    def __init__(self, pieces: SentencePieceProcessor):
+        self.pieces, self.numbers = pieces, numbering()
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def number(self, text: str) -> np.ndarray:
+        """The words of ``text`` by number, in order."""
+        parts = [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) for words in marked_words(text)]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+
+    def segment(self) -> None:
+        """Segment the words that are new since the last call."""
+        words = list(islice(self.numbers, len(self.starts) - 1, None))
+        # The library puts a mark before every text but the empty one.
+        ids = [i if w else [self.pieces.piece_to_id(MARK)] for w, i in zip(words, self.pieces.encode(words, num_threads=1))]
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32))
+
+    def join(self, texts: list[np.ndarray]) -> pa.ListArray:
+        """Ids of whole texts, put in place of their numbered words, with the first and the last id."""
+        self.segment()
+        words = np.concatenate(texts)
+        sizes = np.diff(self.starts)[words]
+        done = np.append(0, np.cumsum(sizes))
+        ends = np.cumsum([len(t) for t in texts])
+        until = np.append(0, done[ends] + 2 * np.arange(1, len(texts) + 1))
+        out = np.full(until[-1], self.pieces.eos_id(), np.int32)
+        out[until[:-1]] = self.pieces.bos_id()
+        place = np.arange(done[-1])
+        inner = place + 2 * np.repeat(np.arange(len(texts)), np.diff(done[np.append(0, ends)])) + 1
+        out[inner] = self.ids[np.repeat(self.starts[words] - done[:-1], sizes) + place]
+        return pa.ListArray.from_arrays(until.astype(np.int32), pa.array(out))
+
+
 def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text as the library gives them, with the ids that begin and end a text.
 
-    Texts are cut at spaces and kept as word numbers in blocks of bounded size.  The words of all blocks
-    meet, each different one is segmented once, and its ids go back to the places where it stood.  ``model`` is the path of a model file whose pieces do not
-    cross spaces (others are refused).
+    Texts are cut at spaces.  A task keeps a table of the different words it has met,
+    segments each of them once and joins the ids back by position.  A full table is
+    replaced by a new one, so memory stays bounded.  ``model`` is the path of a model file
+    whose pieces do not cross spaces (others are refused).
 
     Returns ``id`` and ``ids``.  Null and empty texts have the first and last id only.
     Repeated rows are encoded as often as they occur; other columns are ignored.
@@ -80,77 +120,21 @@ def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", te
     ship_package(spark)
     spec = spark.sparkContext.broadcast(read_model(model))  # one file of fixed size
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of texts: their ids, where each text ends, the numbers of its words, and the words."""
-        for batch in batches:
-            first, ends, codes, held, words = 0, [], [], 0, {}
-            for i, text in enumerate(batch.column(1)):
-                for part in marked_words(text.as_py() or ""):
-                    for w in set(part).difference(words):
-                        words[w] = len(words)
-                    codes.append(np.fromiter(map(words.__getitem__, part), np.int32, len(part)))
-                    held += len(part)
-                ends.append(held)
-                if held >= BLOCK or i == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [one_list(batch.column(0)[first : i + 1]), one_list(pa.array(ends, pa.int32())),
-                         one_list(pa.array(np.concatenate([np.zeros(0, np.int32), *codes]))), one_list(pa.array(words, pa.string()))],
-                        ["id", "ends", "codes", "words"])
-                    first, ends, codes, held, words = i + 1, [], [], 0, {}
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of words that come in order, so that equal ones are together."""
-        pieces, last, known = processor(spec.value), None, None
-        for batch in batches:
-            places = batch.column(2).dictionary_encode()
-            words = places.dictionary.to_pylist()
-            new = words[words[:1] == [last] :]
-            # The library puts a mark before every text but the empty one.
-            ids = [i if w else [pieces.piece_to_id(MARK)] for w, i in zip(new, pieces.encode(new, num_threads=1))]
-            ids = ids if new == words else [known, *ids]
-            if words:
-                last, known = words[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(ids, pa.list_(pa.int32())).take(places.indices)], ["block", "code", "ids"])
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begin, end = processor(spec.value).bos_id(), processor(spec.value).eos_id()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(processor(spec.value))
         for batch in batches:
-            for keys, ends, codes, known in zip(*(batch.column(c) for c in ("id", "ends", "codes", "known"))):
-                yield in_place(keys.values, ends.values.to_numpy(), codes.values.to_numpy(), known.values, begin, end)
+            texts, held, first = [], 0, 0
+            for i, text in enumerate(batch.column(1), 1):
+                texts.append(table.number(text.as_py() or ""))
+                held += len(texts[-1])
+                if held >= BLOCK or i == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:i], table.join(texts)], ["id", "ids"])
+                    texts, held, first = [], 0, i
+                    if len(table.numbers) > MOST:
+                        table = WordTable(processor(spec.value))
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    blocks = Workspace(spark, "marked-words").save_bucketed(
-        rows.mapInArrow(number, f"id array<{kind}>, ends array<int>, codes array<int>, words array<string>")
-        .withColumn("block", F.monotonically_increasing_id()), "blocks", "block", gather=False)
-    words = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(segment, "block long, code int, ids array<int>")
-    known = ids.groupBy("block").agg(F.collect_list(F.struct("code", "ids")).alias("known"))  # at most the words of one block
-    return blocks.drop("words").join(known.hint("merge"), "block", "left").select("id", "ends", "codes", "known").mapInArrow(join, f"id {kind}, ids array<int>")
-
-
-def one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def in_place(keys: pa.Array, ends: np.ndarray, codes: np.ndarray, known: pa.StructArray | None, begin: int, end: int) -> pa.RecordBatch:
-    """Ids of the texts of one block, from the ids of its words."""
-    sizes = np.zeros(len(codes), np.int64)
-    if known is not None:
-        lists = known.field("ids")
-        offsets, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-        order = np.argsort(known.field("code").to_numpy())
-        starts, sizes = offsets[:-1][order][codes], np.diff(offsets)[order][codes]
-    done = np.cumsum(np.append(0, sizes))
-    until = done[ends] + 2 * np.arange(1, len(ends) + 1)  # ends of the texts, with two more ids each
-    out = np.full(until[-1], end, np.int32)
-    out[np.append(0, until[:-1])] = begin
-    if len(codes):
-        text = np.repeat(np.searchsorted(ends, np.arange(len(codes)), "right"), sizes)
-        place = np.arange(done[-1])
-        out[place + 2 * text + 1] = ids[np.repeat(starts - done[:-1], sizes) + place]
-    return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(np.append(0, until).astype(np.int32), pa.array(out))], ["id", "ids"])
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode(tokens: DataFrame, model: str | None = None) -> DataFrame:

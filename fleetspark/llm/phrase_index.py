@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 
+def numbering() -> dict:
+    """A table that gives each new key the next number, from zero."""
+    numbers: dict = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Places of ``text``, sorted by the ``depth`` numbers that follow from each.
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fleetspark.llm import collocations as co
-from fleetspark.llm.phrase_index import PhraseIndex
+from fleetspark.llm.phrase_index import PhraseIndex, numbering
 
 
 def made_up_rows(seed: int) -> list[tuple[str | None, str | None]]:
@@ -59,7 +59,7 @@ def test_index_lists_every_phrase_once(longest):
 def test_texts_longer_than_an_index_are_counted_whole(monkeypatch, shard):
     monkeypatch.setattr(co, "SHARD", shard)
     monkeypatch.setattr(co, "CHUNK", 7)
-    numbers = co.Numbers()
+    numbers = numbering()
     for _, text in made_up_rows(1):
         ids, got = co.word_numbers((text or "").encode(), numbers), Counter()
         for sign, part in co.indexed_parts(ids, 3):

@@ -25,6 +25,7 @@ def made_up_texts() -> list[str | None]:
 def test_ids_and_texts_equal_the_library(spark, monkeypatch, block, chunk):
     monkeypatch.setattr(mw, "BLOCK", block)
     monkeypatch.setattr(mw, "CHUNK", chunk)
+    monkeypatch.setattr(mw, "MOST", block)
     texts = made_up_texts()
     if chunk < 100:  # every cut is searched for anew
         texts = texts[:-2]

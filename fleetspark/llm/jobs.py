@@ -11,6 +11,7 @@ import os
 import zlib
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,11 +143,11 @@ def ranked_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded with the SentencePiece vocabulary and decoded again, as digests."""
 
-    @F.pandas_udf("binary")
-    def packed(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: x.astype("<u4").tobytes())
+    @F.arrow_udf("binary")
+    def packed(ids: pa.Array) -> pa.Array:
+        return pa.array([i.values.to_numpy().astype("<u4").tobytes() for i in ids], pa.binary())
 
-    tokens = marked_words.decode(marked_words.encode(read_table(spark, base_dir, "documents")))
+    tokens = marked_words.encode(read_table(spark, base_dir, "documents"), check=True)
     return tokens.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(packed("ids"), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

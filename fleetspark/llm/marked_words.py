@@ -22,7 +22,7 @@ MARK = "▁"
 #: Words whose ids are put in place together.
 BLOCK = 1 << 18
 #: Different words after which a task begins a new table.
-MOST = 1 << 19
+MOST = 1 << 18
 #: Characters that are split into words at once.
 CHUNK = 1 << 20
 
@@ -105,7 +105,12 @@ class WordTable:
         return pa.ListArray.from_arrays(until.astype(np.int32), pa.array(out))
 
 
-def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def decoded(pieces: SentencePieceProcessor, ids: pa.ListArray) -> pa.StringArray:
+    """The text that the library reads from each list of ids; a null list reads as an empty one."""
+    return pa.array([pieces.decode(i.as_py() or []) for i in ids], pa.string())
+
+
+def encode(docs: DataFrame, model: str | None = None, check: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text as the library gives them, with the ids that begin and end a text.
 
     Texts are cut at spaces.  A task keeps a table of the different words it has met,
@@ -113,7 +118,7 @@ def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", te
     replaced by a new one, so memory stays bounded.  ``model`` is the path of a model file
     whose pieces do not cross spaces (others are refused).
 
-    Returns ``id`` and ``ids``.  Null and empty texts have the first and last id only.
+    Returns ``id`` and ``ids``, with ``check`` also ``text``, decoded from the ids.  Null and empty texts have the first and last id only.
     Repeated rows are encoded as often as they occur; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -121,20 +126,23 @@ def encode(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", te
     spec = spark.sparkContext.broadcast(read_model(model))  # one file of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(processor(spec.value))
+        pieces = processor(spec.value)
+        table = WordTable(pieces)
         for batch in batches:
             texts, held, first = [], 0, 0
             for i, text in enumerate(batch.column(1), 1):
                 texts.append(table.number(text.as_py() or ""))
                 held += len(texts[-1])
                 if held >= BLOCK or i == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:i], table.join(texts)], ["id", "ids"])
+                    ids = table.join(texts)
+                    text = [decoded(pieces, ids)] if check else []
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:i], ids, *text], ["id", "ids", "text"][: 2 + check])
                     texts, held, first = [], 0, i
                     if len(table.numbers) > MOST:
-                        table = WordTable(processor(spec.value))
+                        table = WordTable(pieces)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", text string" * check)
 
 
 def decode(tokens: DataFrame, model: str | None = None) -> DataFrame:
@@ -146,8 +154,7 @@ def decode(tokens: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = processor(spec.value)
         for batch in batches:
-            texts = [pieces.decode(ids.as_py() or []) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded(pieces, batch.column(1))], ["id", "ids", "text"])
 
     rows = tokens.select("id", "ids")
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, text string")

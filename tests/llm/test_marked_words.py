@@ -36,6 +36,7 @@ def test_ids_and_texts_equal_the_library(spark, monkeypatch, block, chunk):
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         assert got[i] == (ids, library.decode(ids)), repr(text)[:80]
     assert len(got) == len(texts)
+    assert {r.id: (r.ids, r.text) for r in mw.encode(docs, check=True).collect()} == got
 
 
 def test_no_rows_and_null_ids(spark):

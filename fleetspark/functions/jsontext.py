@@ -66,8 +66,8 @@ def _walk(value, path: str, out: list) -> None:
         out.append((path, str(value)))
 
 
-def flatten_array_text(text: str | None) -> list[dict]:
-    """Leaves of every object element of a JSON array text, as (position, path, value)."""
+def document_leaves(text: str | None) -> list[tuple[int, list[tuple[str, str | None]]]]:
+    """Position and (path, value) leaves of every object element of a JSON array text."""
     if text is None:
         return []
     try:
@@ -76,15 +76,20 @@ def flatten_array_text(text: str | None) -> list[dict]:
         return []
     if not isinstance(root, list) or isinstance(root, _Object):
         return []
-    rows = []
+    documents = []
     for position, element in enumerate(root):
         if isinstance(element, _Object):
             # Leaves are the document's nested values; an empty document has none.
             leaves: list = []
             for key, child in element:
                 _walk(child, key, leaves)
-            rows += [{"position": position, "path": p, "value": v} for p, v in leaves]
-    return rows
+            documents.append((position, leaves))
+    return documents
+
+
+def flatten_array_text(text: str | None) -> list[dict]:
+    """Leaves of every object element of a JSON array text, as (position, path, value)."""
+    return [{"position": i, "path": p, "value": v} for i, leaves in document_leaves(text) for p, v in leaves]
 
 
 @F.pandas_udf(LEAVES)

@@ -44,7 +44,7 @@ def parse_wall_clock(text: Column | str, pattern: str = US_WALL_CLOCK) -> Column
 
 # ISO-8601 instant with 'Z' or a +hh:mm / -hh:mm offset and 1-9 fraction digits.
 ISO_INSTANT = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$"
+    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})\z"
 )
 
 

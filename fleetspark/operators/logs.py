@@ -28,9 +28,9 @@ EMAIL = r"[\p{L}\p{M}\p{Nd}._%+\-]+@[\p{L}\p{Nd}.\-]*\.[\p{L}\p{Nd}.\-]*"
 # Access token: a maximal run of letters, digits, '.', '_' and '-' starting 'eyJ'.
 TOKEN = r"(?<![A-Za-z0-9._\-])eyJ[A-Za-z0-9._\-]*"
 # 'Time Taken : N ms for E'
-TIME_TAKEN = r"^Time Taken : ([0-9]+) ms for (\S+)$"
+TIME_TAKEN = r"^Time Taken : ([0-9]+) ms for (\S+)\z"
 # 'Request received: METHOD /path'
-REQUEST_RECEIVED = r"^Request received: (\S+) (\S+)$"
+REQUEST_RECEIVED = r"^Request received: (\S+) (\S+)\z"
 # 'Started A in S seconds (JVM running for J)'
 STARTED = r"^Started (\w+) in ([0-9]+(?:\.[0-9]+)?) seconds \(JVM running for ([0-9]+(?:\.[0-9]+)?)\)"
 
@@ -80,9 +80,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def service_name(path: Column | str = "file_path") -> Column:
-    """The third '/'-separated segment of the path (logs/<node>/<service>/...)."""
+    """The third '/'-separated segment of the path (logs/<node>/<service>/...), null if there are fewer."""
     path = F.col(path) if isinstance(path, str) else path
-    return F.element_at(F.split(path, "/"), 3)
+    return F.try_element_at(F.split(path, "/"), F.lit(3))
 
 
 def distinct_per_service(lines: DataFrame, *fields: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.jsontext import flattened_leaves
 from fleetspark.operators import diagnostics as dg
+from fleetspark.operators import flat_records as flat
 from fleetspark.sources.sinks import StateTable, write_json
 from fleetspark.tables import read_table, run_dir, ship_package
 
@@ -110,6 +111,21 @@ def diag_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("file_name string, position int, path string, value string").json(target)
 
 
+def diag_flat_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export one flat record per document, with a field for every path found in any; return the records.
+
+    Documents in which two values share a path are written to a table of their own.
+    """
+    out = run_dir(spark, "flat_records")
+    docs = os.path.join(out, "documents")
+    flat.flat_documents(files(spark, base_dir)).write.parquet(docs)
+    documents = spark.read.parquet(docs)
+    records = flat.flat_records(documents)
+    flat.write_wide(records, os.path.join(out, "records"))
+    flat.collisions(documents).write.parquet(os.path.join(out, "collisions"))
+    return records
+
+
 def diag_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse status, root kind and document counts of every export file."""
     return dg.file_inventory(files(spark, base_dir))

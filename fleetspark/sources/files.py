@@ -68,18 +68,17 @@ def read_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """One row per element of each file's top-level JSON array.
 
-    With a schema the multi-line reader types the elements; without one each
-    element is kept as a variant together with the file it came from.
+    With a schema the elements are typed; without one each is kept as a variant together
+    with the file it came from.  A file whose root is no array fails the job.
     """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    refused = F.raise_error(F.concat(F.lit("the root is no JSON array: "), "file_name"))
     if schema is not None:
-        return spark.read.schema(schema).option("multiLine", True).json(path)
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.try_parse_json("value").alias("root")
-    )
-    return whole.select(
-        "file_name",
-        F.posexplode(F.try_variant_get("root", "$", "array<variant>")).alias("position", "doc"),
-    )
+        kind = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        elements = F.when(F.col("value").rlike(r"^\s*\["), F.from_json("value", T.ArrayType(kind))).otherwise(refused)
+        return files.select(F.inline(elements))
+    root = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+    return files.select("file_name", F.posexplode(F.coalesce(root, refused)).alias("position", "doc"))
 
 
 def list_objects(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:

@@ -72,10 +72,9 @@ def telemetry_topic_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "telemetry_dedup")
     sink = os.path.join(out, "telemetry")
     jobs.run(jobs.dedup_stream(
-        _stream(spark, base_dir, "topic_records"), sink, os.path.join(out, "seen_keys"),
-        os.path.join(out, "_checkpoint"),
+        _stream(spark, base_dir, "topic_records"), sink, os.path.join(out, "_checkpoint"),
     ))
-    return jobs.read_batches(spark, sink, TELEMETRY_SCHEMA)
+    return spark.read.schema(TELEMETRY_SCHEMA).parquet(sink)
 
 
 def telemetry_minute_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -295,39 +295,59 @@ def stream_driving_events(
     return start_available(graded.writeStream.format("parquet").option("path", sink), checkpoint, once)
 
 
-def dedup_stream(records: DataFrame, sink: str, keys_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep each (trip, tick) once across micro-batches; the kept keys are the state.
-
-    Within a batch the first record in record order wins; a key kept by an
-    earlier batch suppresses later copies.  Keys and rows of a batch are
-    written under the batch id, so a replayed batch rewrites the same output.
-    Keys are stored in order, so a batch reads only those in its own range of
-    trips and ticks.
-    """
-    spark = records.sparkSession
+#: Ticks of a trip whose copies are known by one entry of the state store, a bit each.
+TICKS = 4096
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        typed = topics.accepted_telemetry(batch)
-        first = topics.first_per_sample(typed).persist()
-        seen = read_batches(spark, keys_dir, "trip long, timestamp long, batch_id int").where(
-            F.col("batch_id") < batch_id
-        )
-        bounds = first.agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("trip", "timestamp"))).first()
-        for c in ("trip", "timestamp"):
-            seen = seen.where(F.col(c).between(bounds[f"min_{c}"], bounds[f"max_{c}"]))
-        keyed = first.where(F.col("trip").isNotNull() & F.col("timestamp").isNotNull())
-        fresh = keyed.join(seen, ["trip", "timestamp"], "left_anti")
-        loose = first.where(F.col("trip").isNull() | F.col("timestamp").isNull())
-        kept = fresh.unionByName(loose).persist()
-        try:
-            write_batch(kept, sink, batch_id)
-            keys = fresh.select("trip", "timestamp").sortWithinPartitions("trip", "timestamp")
-            write_batch(keys, keys_dir, batch_id)
-        finally:
-            kept.unpersist()
-            first.unpersist()
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    return start_available(records.writeStream.foreachBatch(load), checkpoint, once)
+
+def _first_copies(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Records whose tick no earlier one had; records without trip or tick all pass."""
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["record_time", "partition", "offset"])
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(TICKS, np.uint8)
+    keyed, tick = pdf["keyed"].to_numpy(bool), pdf["tick"].to_numpy(np.int64)
+    new = np.zeros(len(pdf), bool)
+    new[np.flatnonzero(keyed)[np.unique(tick[keyed], return_index=True)[1]]] = True
+    new &= seen[tick] == 0
+    if new.any():
+        seen[tick[new]] = 1
+        state.update((np.packbits(seen).tobytes(),))
+    yield pdf.loc[new | ~keyed, ["row"]]
+
+
+def drop_replays(typed: DataFrame) -> DataFrame:
+    """Each (trip, tick) of a telemetry stream once: the first record in record order of the batch that brings it.
+
+    The ticks kept so far are bits in the state store, so a batch reads and writes the
+    state of its own trips and ticks only, however many came before.
+    """
+    ship_package(typed.sparkSession)
+    keyed = F.col("trip").isNotNull() & F.col("timestamp").isNotNull()
+    # Records without a key need no state and are spread by offset.
+    number = F.when(keyed, F.col("timestamp")).otherwise(F.col("offset"))
+    fields = typed.select(*topics.TYPED_COLUMNS).schema.fields
+    # Values travel as text: pandas has no 64-bit integers with nulls.
+    rows = typed.select(
+        "trip", (number - F.pmod(number, F.lit(TICKS))).alias("block"), F.pmod(number, F.lit(TICKS)).alias("tick"), keyed.alias("keyed"),
+        "record_time", "partition", "offset", F.array(*(F.col(f.name).cast("string") for f in fields)).alias("row"))
+    kept = rows.groupBy("trip", "block").applyInPandasWithState(
+        _first_copies, "row array<string>", "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return kept.select(*(F.col("row")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(fields)))
+
+
+def dedup_stream(records: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append telemetry records to a file sink, each (trip, tick) once across micro-batches and restarts.
+
+    The state is kept by RocksDB on the executors' disks and in the checkpoint, not in memory.
+    """
+    conf, name = records.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, ROCKSDB)
+    try:
+        kept = drop_replays(topics.accepted_telemetry(records))
+        return start_available(kept.writeStream.format("parquet").option("path", sink), checkpoint, once)
+    finally:
+        conf.set(name, before)
 
 
 def minute_stats_stream(records: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -146,11 +146,32 @@ def test_grading_resumes_from_checkpoint(spark, sf_odd):
 
 def test_dedup_resumes_without_re_emitting(spark, sf_odd):
     paths = _chunked_source(sf_odd)
-    sink, _keys = _run_in_two_sessions(spark, paths, jobs.dedup_stream, "kept", "keys")
-    got = Counter((r.partition, r.offset) for r in jobs.read_batches(spark, sink, streams.TELEMETRY_SCHEMA).collect())
+    (sink,) = _run_in_two_sessions(spark, paths, jobs.dedup_stream, "kept")
+    rows = lambda df: Counter(map(repr, df.select(*tp.TYPED_COLUMNS).collect()))
+    kept = spark.read.schema(streams.TELEMETRY_SCHEMA).parquet(sink)
     batch = topics.records(spark, sf_odd)
-    want = Counter((r.partition, r.offset) for r in tp.first_per_sample(tp.accepted_telemetry(batch)).collect())
-    assert got == want
+    assert rows(kept) == rows(tp.first_per_sample(tp.accepted_telemetry(batch)))
+
+
+def test_dedup_state_covers_the_ticks_of_its_own_records_only(spark, tmp_path):
+    """One entry per trip and 4,096 ticks, however many batches there were."""
+    def record(i: int, trip: int | None, tick: int | None) -> tuple:
+        wire = dict.fromkeys(["accelX", "accelY", "accelZ", "gyroX", "gyroY", "gyroZ", "Steering angle", "Speed", "Weather"])
+        return "vehicle-telemetry", 0, i, i, json.dumps(wire | {"Trip": trip, "timestamp": tick, "Speed": (1 << 60) + i}).encode()
+
+    source = tmp_path / "in"
+    batches = [[(1, 5), (1, 5), (1, -3), (1, 4096)], [(1, 5), (None, 5), (1, None)], [(1, -3), (None, 5), (1, None), (2, 5)]]
+    for n, keys in enumerate(batches):
+        rows = [record(10 * n + i, *k) for i, k in enumerate(keys)]
+        spark.createDataFrame(rows, "topic string, partition int, offset long, at long, value binary").selectExpr(
+            "topic", "partition", "offset", "timestamp_seconds(at) as timestamp", "value").coalesce(1).write.mode("append").parquet(str(source))
+        stream = jobs.file_stream(spark, str(source))
+        query = jobs.dedup_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        jobs.run(query)
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(r.offset for r in got) == [0, 2, 3, 11, 12, 21, 22, 23]
+    assert all(r.speed == (1 << 60) + r.offset for r in got)
+    assert [o.numRowsTotal for o in query.lastProgress.stateOperators] == [4]
 
 
 def test_message_rows_replayed_batch_leaves_no_duplicates(spark, sf_odd):

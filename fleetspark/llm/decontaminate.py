@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.hashing import mixed, words
+from fleetspark.llm.work import Workspace
 from fleetspark.tables import ship_package
 
 #: Benchmark items that one pass over the documents looks for.
 ITEMS = 20_000
-#: Shortest item, in words.
+#: Shortest item that may be edited, in words; shorter ones are looked up as they are.
 LEAST_WORDS = 5
+#: Words of the parts in which long items are searched for.
+PART = 20
 #: Lengths of items that share their windows differ at most by this factor.
 SPREAD = 1.3
 #: Random walks per length, sampled sets per walk, and places per set.
@@ -66,16 +70,16 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 @dataclass
 class Length:
-    """Items of similar length, with the signatures of their embeddings."""
+    """Parts of items of similar length, with the signatures of their embeddings."""
 
     shortest: int
     longest: int
-    members: list[int] = field(default_factory=list)
+    members: list[tuple[int, int]] = field(default_factory=list)  # an item, and where in it the part begins
     signatures: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
     @property
     def steps(self) -> int:
-        """As many as the shortest item has words, so the pointer never leaves an item."""
+        """As many as the shortest part has words, so the pointer never leaves a part."""
         return self.shortest
 
     def signed(self, text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -90,32 +94,53 @@ class Length:
                 yield mix
 
 
+def phrases(text: np.ndarray, size: int) -> np.ndarray:
+    """One number for every ``size`` words in a row."""
+    out = text[: max(0, len(text) - size + 1)]
+    for k in range(1, size):
+        out = mixed(out * np.uint64(3) ^ text[k : k + len(out)])
+    return out
+
+
 class Index:
-    """Benchmark items, ready for the search in documents."""
+    """Benchmark items, ready for the search in documents.
+
+    A copy with few edits has a part with no more edits per word than the whole.  So long
+    items are found by any of their parts, each of which is easier to hit than the whole.
+    """
 
     def __init__(self, texts: list[str], most_edits: float):
         self.items = [tokens(t.encode())[0] for t in texts]
         self.most_edits = most_edits
         self.lengths: list[Length] = []
-        for i in sorted((i for i, x in enumerate(self.items) if len(x) >= LEAST_WORDS), key=lambda i: len(self.items[i])):
-            n = len(self.items[i])
+        parts = []
+        for i, item in enumerate(self.items):
+            if len(item) >= LEAST_WORDS:
+                cuts = np.linspace(0, len(item), max(1, round(len(item) / PART)) + 1).astype(int).tolist()
+                parts += [(end - start, i, start) for start, end in pairwise(cuts)]
+        for n, i, start in sorted(parts):
             if not self.lengths or n > SPREAD * self.lengths[-1].shortest:
                 self.lengths.append(Length(n, n))
             self.lengths[-1].longest = n
-            self.lengths[-1].members.append(i)
+            self.lengths[-1].members.append((i, start))
         self.known = np.zeros(1 << 22, bool)
         for item in self.items:
             self.known[item & np.uint64((1 << 22) - 1)] = True
+        every, begin = np.concatenate([np.zeros(0, np.uint64), *self.items]), np.cumsum([0, *map(len, self.items)])
         for length in self.lengths:
-            of_items = [np.array(s) for s in zip(*([x[0] for x in length.signed(self.items[i], np.zeros(1, np.int64))] for i in length.members))]
-            for s in of_items:
+            members = np.array(length.members)
+            for s in length.signed(every, begin[members[:, 0]] + members[:, 1]):
                 order = np.argsort(s)
-                length.signatures.append((s[order], np.array(length.members)[order]))
+                length.signatures.append((s[order], members[order]))
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, item in enumerate(self.items):
+            if 0 < len(item) < LEAST_WORDS:
+                self.short.setdefault(len(item), {}).setdefault(int(phrases(item, len(item))[0]), []).append(i)
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int, int]]:
         """``text`` (its number), ``item``, ``start``, ``end`` (bytes), ``edits`` and ``words`` of every match."""
         text, starts, ends = tokens(b"\n".join(texts))
-        if not len(text) or not self.lengths:
+        if not len(text):
             return []
         offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
         bounds = np.searchsorted(starts, offsets)  # the first word of each text
@@ -133,8 +158,13 @@ class Index:
                 lo = np.searchsorted(known, signature)
                 for k in np.flatnonzero(known[np.minimum(lo, len(known) - 1)] == signature):
                     same = items[lo[k] : np.searchsorted(known, signature[k], "right")]
-                    near.update((int(owner[windows[k]]), int(i), int(windows[k])) for i in same)
+                    near.update((int(owner[windows[k]]), i, int(windows[k]) - start) for i, start in same.tolist())
         out, done = [], {}
+        for size, items in self.short.items():
+            found = phrases(text, size)
+            for at in np.flatnonzero(np.isin(found, np.array(list(items), np.uint64)) & (owner[: len(found)] == owner[size - 1 :])).tolist():
+                o = int(owner[at])
+                out += [(o, i, int(starts[at] - offsets[o]), int(ends[at + size - 1] - offsets[o]), 0, size) for i in items[int(found[at])]]
         for o, i, at in sorted(near):
             if at < done.get((o, i), 0):
                 continue
@@ -155,14 +185,15 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, most_edits: floa
 
     Words are compared without case, punctuation and white space.  Windows of an
     item's size are embedded by random walks; a window becomes a candidate when
-    it agrees with an item in a few sampled places of any walk.  With 10 % of the
-    words edited about 99 % of items are found, with 20 % about 90 %, exact copies always.  Candidates are
-    verified by their exact edit distance.
+    it agrees with an item, or with a part of a long one, in a few sampled places of any walk.
+    With 20 % of the words edited more than nine of ten items are found, exact copies always.
+    Candidates are verified by their exact edit distance.  Items of fewer than five words
+    allow no edit and are looked up as they are.
 
-    The benchmark is searched for in blocks of bounded size, each by one pass over the
+    The benchmark is searched for in blocks of bounded size, one after the other, each by one pass over the
     documents.  Returns ``id``, ``item``, ``start``, ``end`` (bytes in the text), ``edits`` and
-    ``words`` for each place found.  Null texts hold nothing; null items and items of
-    fewer than five words are not searched for.  Other columns are ignored.
+    ``words`` for each place found.  Null texts hold nothing; null items and items
+    without words are not searched for.  Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -170,14 +201,15 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, most_edits: floa
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     fields = (f"id {rows.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, "
               "start long, end long, edits long, words long")
-    found, stream = spark.createDataFrame([], fields), items.toLocalIterator()
+    found, stream, ws = spark.createDataFrame([], fields), items.toLocalIterator(), Workspace(spark, "benchmark")
     while block := list(islice(stream, ITEMS)):
-        found = found.unionByName(_search(rows, block, most_edits, fields))
+        index = spark.sparkContext.broadcast(Index([r.text for r in block], most_edits))
+        found = found.unionByName(ws.save(_search(rows, block, index, fields), "found"))
+        index.destroy()
     return found
 
 
-def _search(rows: DataFrame, block: list, most_edits: float, fields: str) -> DataFrame:
-    index = rows.sparkSession.sparkContext.broadcast(Index([r.text for r in block], most_edits))
+def _search(rows: DataFrame, block: list, index: Broadcast, fields: str) -> DataFrame:
     names = pa.array([r.item for r in block])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ such as digests, from the operator's result.
 from __future__ import annotations
 
 import os
+import secrets
 import zlib
 
 import pandas as pd
@@ -106,10 +107,10 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates.
 
-    The key comes from the environment variable ``PII_KEY``; without it a fixed one
-    serves for trials.
+    The key comes from the environment variable ``PII_KEY``, which keeps surrogates the same from
+    run to run.  Without it every run draws a secret key of its own and forgets it.
     """
-    key = os.environ.get("PII_KEY", "trial key").encode()
+    key = os.environ["PII_KEY"].encode() if os.environ.get("PII_KEY") else secrets.token_bytes(32)
     return pii.pseudonymised(read_table(spark, base_dir, "documents"), key).withColumnRenamed("id", "doc_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,19 +18,35 @@ DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFG
 
 #: Forms of address that announce a name, with the ending that marks the gender of a surrogate first name.
 TITLES = {
-    "o": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"),
-    "a": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"),
+    "o": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Pan", "господин", "κύριος", "Κύριος"),
+    "a": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Pani", "госпожа", "κυρία", "Κυρία"),
     "e": ("Dr", "Prof"),
 }
 TITLE = "|".join(t for titles in TITLES.values() for t in titles)
-WORD = r"[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+"
+#: Letters of the Latin, Greek and Cyrillic scripts.
+LETTERS = [c for c in map(chr, range(0x41, 0x530)) if c.isalpha()]
+WORD = rf"[{''.join(c for c in LETTERS if c.isupper())}][^\W\d_]+"
 NAME = f"{WORD}(?:-{WORD})?"
 
 #: Where a name may be mentioned without a form of address: two names, one, or a part of one.
 MENTION = re.compile(rf"\b(?=({NAME} {NAME})?\b)(?=({NAME})\b)({WORD})\b")
 
-#: Letters that take each other's place in names: vowels and consonants by script.
-NAME_LETTERS = [f(x) for f in (str.lower, str.upper) for x in ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуэюя", "бвгджзклмнпрстфхцчш", "äöü", "áéíóúâêîôûàèìòù")]
+#: Letters that take each other's place in names: vowels and consonants by script, and common accents.
+NAME_LETTERS = [f(x) for f in (str.lower, str.upper) for x in (
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуэюя", "бвгджзклмнпрстфхцчш", "äöü", "áéíóúâêîôûàèìòù", "αειουηω", "βγδζθκλμνξπρστφχψ", "άέίόύήώ")]
+
+
+def _other_letters() -> list[str]:
+    """The remaining letters by script, case and whether their base letter is a vowel."""
+    known, groups = set("".join(NAME_LETTERS)), {}
+    for c in LETTERS:
+        if c not in known:
+            base = unicodedata.normalize("NFD", c)[0].lower()
+            groups.setdefault((unicodedata.name(c).split()[0], c.isupper(), base in "aeiouyæœøı"), []).append(c)
+    return ["".join(g) for g in groups.values() if len(g) > 1]
+
+
+NAME_LETTERS += _other_letters()
 
 #: Parts of the names of settings that hold a secret, as in ``ACCESS_TOKEN`` or ``secret-key``.
 SECRET = "password|passwd|pwd|token|secret|api[_-]?key"
@@ -40,9 +57,11 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 ENTITIES = re.compile("|".join((
     rf"(?P<secret>(?i:(?:{SECRET})(?:(?!{SECRET})[\w-])*+)[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?(?P<value>[^\s\"']{{6,}}))",
     r"(?P<accesskey>\bA[KS]IA[A-Z0-9]{16}\b)",
+    r"(?P<token>\beyJ[\w-]{6,}(?:\.[\w-]+)*)",
+    r"(?P<ipv6>(?<![\w:])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){2,6}(?::[\da-fA-F]{1,4}){1,5})(?![\w:]))",
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     rf"(?P<ip>(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d))",
-    r"(?P<card>(?<!\d)\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?!\d))",
+    r"(?P<card>(?<!\d)(?:\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}(?P<space>[ -])\d{6}(?P=space)\d{5})(?!\d))",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
     r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
@@ -50,7 +69,7 @@ ENTITIES = re.compile("|".join((
 )))
 
 #: Spans of text without any of these hold no entity; looking for them is much faster.
-HINT = re.compile(rf"[@\d=:]|\bA[KS]IA[A-Z]|\b(?:{TITLE})\b")
+HINT = re.compile(rf"[@\d=:]|\bA[KS]IA[A-Z]|\beyJ|\b(?:{TITLE})\b")
 
 
 def _number(key: bytes, *parts: str, size: int = 16) -> int:
@@ -59,23 +78,33 @@ def _number(key: bytes, *parts: str, size: int = 16) -> int:
     return int.from_bytes(digest[:size] if size <= len(digest) else hashlib.shake_256(digest).digest(size), "big")
 
 
-def permuted(key: bytes, kind: str, text: str, alphabets: Callable[[str], str | None]) -> str:
+def permuted(key: bytes, kind: str, text: str, alphabets: Callable[[str], str | None], changed: bool = False) -> str:
     """``text`` with its characters replaced within their alphabets, one-to-one.
 
     The halves of the replaceable characters are shifted by keyed numbers in turn
-    (a Feistel network), so different texts of one format stay different.
+    (a Feistel network), so different texts of one format stay different.  Short texts can
+    come out as they were; with ``changed`` none does: the first character moves on by one
+    between the network and its inverse.
     """
     places = [(i, a) for i, c in enumerate(text) if (a := alphabets(c))]
     shape = "".join("*" if alphabets(c) else c for c in text)
     values, half = [a.index(text[i]) for i, a in places], (len(places) + 1) // 2
-    for turn in range(6):
-        moved, fixed = (range(half), range(half, len(places))) if turn % 2 else (range(half, len(places)), range(half))
-        shift = _number(key, kind, shape, "".join(places[i][1][0] for i in range(len(places))), str(turn), *(str(values[i]) for i in fixed),
+
+    def turn(number: int, sign: int) -> None:
+        moved, fixed = (range(half), range(half, len(places))) if number % 2 else (range(half, len(places)), range(half))
+        shift = _number(key, kind, shape, "".join(places[i][1][0] for i in range(len(places))), str(number), *(str(values[i]) for i in fixed),
                         size=max(16, len(moved)))  # a byte for each character, so that long texts change to their end
         for i in moved:
             size = len(places[i][1])
             shift, carry = divmod(shift, size)
-            values[i] = (values[i] + carry) % size
+            values[i] = (values[i] + sign * carry) % size
+
+    for number in range(6):
+        turn(number, 1)
+    if changed and places:
+        values[0] = (values[0] + 1) % len(places[0][1])
+        for number in reversed(range(6)):
+            turn(number, -1)
     out = list(text)
     for (i, a), v in zip(places, values):
         out[i] = a[v]
@@ -143,12 +172,14 @@ def _name_letters(c: str) -> str | None:
 def person(key: bytes, gender: str, name: str) -> str:
     """A name of the same script and pattern of vowels; a first name gets the ending ``gender``, a key of ``TITLES``."""
     first, gap, last = name.rpartition(" ")
-    last = permuted(key, "family", last, _name_letters)
+    last = permuted(key, "family", last, _name_letters, changed=True)
     if not first:
         return last
     if re.search("[А-Яа-я]", first):
         gender = {"o": "р", "a": "а", "e": "е"}[gender]
-    return permuted(key, "first", first, _name_letters) + gender + gap + last
+    elif re.search("[Α-Ωα-ω]", first):
+        gender = {"o": "ος", "a": "α", "e": "η"}[gender]
+    return permuted(key, "first", first, _name_letters, changed=True) + gender + gap + last
 
 
 def people(key: bytes, titled: list[re.Match[str]]) -> dict[str, str]:
@@ -185,8 +216,11 @@ def surrogate(key: bytes, match: re.Match[str]) -> tuple[str, str]:
     if kind == "secret":
         value = match["value"]
         return kind, text[: -len(value)] + _secret(key, value)
-    if kind in ("accesskey", "iban"):
-        head = 4 if kind == "accesskey" else 2
+    if kind == "ipv6":
+        digits = HEX.upper() if re.search("[A-F]", text) else HEX
+        return kind, permuted(key, kind, text if digits == HEX else text.upper(), lambda c: digits if c in digits else None)
+    if kind in ("accesskey", "token", "iban"):
+        head = {"accesskey": 4, "token": 3, "iban": 2}[kind]
         return kind, text[:head] + permuted(key, kind, text[head:], _by_class)
     return kind, {"card": _card, "ip": _ip}.get(kind, lambda k, t: permuted(k, kind, t, _digits))(key, text)
 
@@ -220,7 +254,7 @@ def replaced(key: bytes, text: str) -> tuple[str, list[tuple[str, str, str]]]:
 
 
 def pseudonymised(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace e-mail addresses, phone, card, account and identity numbers, IP addresses, secrets and
+    """Replace e-mail addresses, phone, card, account and identity numbers, IP addresses, secrets, tokens and
     names after a form of address, with all other mentions of the full or family name in the same text.
 
     A surrogate has the type and format of the original: characters stay in their

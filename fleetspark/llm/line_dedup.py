@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.work import Workspace, free_name, numbered
@@ -96,8 +96,14 @@ def drop_repeated_runs(docs: DataFrame, min_chars: int = 200, text_col: str = "t
     later = later.withColumn("opens", (F.col("pos") > F.coalesce(F.max("end").over(before), F.lit(-1))).cast("int"))
     later = later.withColumn("run", F.sum("opens").over(upto))
     spans = later.groupBy("row", "run").agg(F.min("pos").alias("from"), F.max("end").alias("to"))
-    spans = spans.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("from", "to")).alias(runs))
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.exists(runs, lambda r: (r["from"] <= i) & (i < r["to"])))
+    spans = spans.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias(runs))
+
+    def between(lines: Column) -> Column:
+        """The lines outside the runs, cut out gap by gap."""
+        gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), F.col(runs)["to"]).alias("a"), F.concat(F.col(runs)["from"], F.array(F.size(lines))).alias("b"))
+        return F.flatten(F.transform(gaps, lambda g: F.slice(lines, g["a"] + 1, g["b"] - g["a"])))
+
+    kept = F.transform(F.array(F.split(text_col, "\n")), between)[0]  # a list of one, so that the text is split only once
     lost = F.aggregate(runs, F.lit(0).cast("long"), lambda n, r: n + r["to"] - r["from"])
     return rows.join(spans, row, "left").select(
         *(F.when(F.col(runs).isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(f"`{c}`")

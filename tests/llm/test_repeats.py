@@ -115,6 +115,16 @@ def test_short_lines_that_end_a_repeated_run_go_with_it(spark):
     assert got == {0: (f"a\n{copy}\nb", 0), 1: ("c\nd", 3), 2: ("closing line\nbye", 0)}
 
 
+def test_a_very_long_text_with_many_repeated_runs(spark):
+    """Time grows with the text, not with lines times runs."""
+    runs = [f"{i} " + "x" * 220 for i in range(20_000)]
+    text = "\n".join(line for i, run in enumerate(runs) for line in (run, f"own {i}"))
+    docs = spark.createDataFrame([(0, "\n".join(runs)), (1, text)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in drop_repeated_runs(docs).collect()}
+    assert (got[0].n_lines_removed, got[1].n_lines_removed) == (0, 20_000)
+    assert got[1].text == "\n".join(f"own {i}" for i in range(20_000))
+
+
 def test_line_runs_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_runs(docs).count() == 0

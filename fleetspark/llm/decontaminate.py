@@ -171,6 +171,9 @@ class Index:
             item = self.items[i]
             slack = int(self.most_edits * len(item))
             first, last = max(int(bounds[o]), at - slack), min(int(bounds[o + 1]), at + len(item) + slack)
+            # Each word of the item that is missing here takes an edit, which rules most candidates out.
+            if np.count_nonzero(~np.isin(item, text[first:last])) > slack:
+                continue
             edits, begin, end = edit_distance(item, text[first:last])
             if edits <= slack and end > begin:
                 out.append((o, i, int(starts[first + begin] - offsets[o]), int(ends[first + end - 1] - offsets[o]), edits, len(item)))

@@ -2,10 +2,9 @@
 
 The catalog is parsed from DBC text with regular expressions into two small
 dimension tables (signals and value labels).  Decoding joins frames to the
-signals of their message and cuts each bit field out of the payload with
-built-in functions: the bytes that hold the field are read as a
-little-endian integer in DECIMAL(38,0), shifted and masked.  Raw values are
-exact up to 2^64 - 1.
+signals of their message and cuts each bit field, in either byte order, out of
+64-bit words of the payload with built-in functions.  Raw values are exact up
+to 2^64 - 1.
 """
 
 from __future__ import annotations
@@ -21,14 +20,17 @@ BIT31 = 2**31
 
 # 'BO_ <id> <name>: <bytes> <sender>' (white space before ':' optional)
 MESSAGE_LINE = r"^\s*BO_\s+(\d+)\s+(\S+?)\s*:\s*(\d+)\s+(\S+)"
-# 'SG_ <name> [M|m<k>] : <start>|<length>@<order><sign> (<factor>,<offset>) [<min>|<max>] "<unit>" <receivers>'
+# 'SG_ <name> [M|m<k>|m<k>M] : <start>|<length>@<order><sign> (<factor>,<offset>) [<min>|<max>] "<unit>" <receivers>'
 SIGNAL_LINE = (
-    r"^\s*SG_\s+(\S+?)\s*(?:\s(M|m\d+))?\s*:\s*(\d+)\|(\d+)@([01])([+-])\s*"
+    r"^\s*SG_\s+(\S+?)\s*(?:\s(M|m\d+M?))?\s*:\s*(\d+)\|(\d+)@([01])([+-])\s*"
     r"\(\s*([^,\s]+)\s*,\s*([^)\s]+)\s*\)\s*\[\s*([^|\s]+)\s*\|\s*([^\]\s]+)\s*\]\s*\"([^\"]*)\""
 )
 # 'VAL_ <id> <signal> <raw> "<label>" ... ;'
 LABEL_LINE = r"^\s*VAL_\s+(\d+)\s+(\S+)\s+(.*?)\s*;\s*$"
 LABEL_PAIR = r"(-?\d+)\s+\"([^\"]*)\""
+# 'SG_MUL_VAL_ <id> <signal> <selector> <low>-<high>, ... ;'
+RANGES_LINE = r"^\s*SG_MUL_VAL_\s+(\d+)\s+(\S+)\s+(\S+)\s+(.*?)\s*;\s*$"
+RANGE_PAIR = r"(\d+)\s*-\s*(\d+)"
 
 SIGNAL_COLUMNS = [
     "can_id", "is_extended", "message", "frame_bytes", "sender", "signal", "start_bit",
@@ -93,8 +95,8 @@ def signal_catalog(catalog: DataFrame) -> DataFrame:
         g(9).cast("double").alias("minimum"),
         g(10).cast("double").alias("maximum"),
         g(11).alias("unit"),
-        (mux == "M").alias("is_selector"),
-        F.when(mux.startswith("m"), F.substring(mux, 2, 20).cast("int")).alias("mux_value"),
+        mux.endswith("M").alias("is_selector"),
+        F.when(mux.startswith("m"), F.regexp_extract(mux, r"\d+", 0).cast("int")).alias("mux_value"),
     )
 
 
@@ -116,6 +118,17 @@ def value_labels(catalog: DataFrame) -> DataFrame:
     )
 
 
+def selector_ranges(catalog: DataFrame) -> DataFrame:
+    """One row per SG_MUL_VAL_ line: the selector of a signal and the selector values at which it is present."""
+    lines = _lines(catalog).where(F.col("line").rlike(RANGES_LINE))
+    can_id, is_ext = _split_id(F.regexp_extract("line", RANGES_LINE, 1))
+    low, high = (F.regexp_extract_all(F.regexp_extract("line", RANGES_LINE, 4), F.lit(RANGE_PAIR), i) for i in (1, 2))
+    return lines.select(
+        can_id.alias("can_id"), is_ext.alias("is_extended"),
+        F.regexp_extract("line", RANGES_LINE, 2).alias("signal"), F.regexp_extract("line", RANGES_LINE, 3).alias("selector"),
+        F.arrays_zip(low.cast("array<bigint>").alias("low"), high.cast("array<bigint>").alias("high")).alias("ranges"))
+
+
 def messages(signals: DataFrame) -> DataFrame:
     """One row per catalog message: (can_id, is_extended, message, frame_bytes)."""
     return signals.groupBy("can_id", "is_extended").agg(
@@ -184,18 +197,37 @@ def field_from_words(words: Column, size: Column, start: Column, length: Column,
     high = F.when(o + bits > 64, _shl(F.try_element_at(words, w + 2), 64 - o)).otherwise(
         F.lit(0).cast("bigint")
     )
+    masked = low.bitwiseOR(high).bitwiseAND(F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), 64 - bits))
+    return F.when(fits, _number(masked, bits, signed))
+
+
+def big_endian_field(words: Column, size: Column, start: Column, length: Column, signed: Column) -> Column:
+    """Raw value of a big-endian bit field, whose ``start`` is its most significant bit.
+
+    Bits are numbered as in :func:`field_from_words`, but the field runs on to the lower bits of a
+    byte and then to the top of the next byte.  ``words`` holds the payload as big-endian words.
+    """
+    bits = length.cast("int")
+    first = F.floor(start / 8) * 8 + 7 - start % 8
+    w, o = F.floor(first / 64).cast("int"), (first % 64).cast("int")
+    fits = ((first + length) <= size * 8) & (length >= 1) & (length <= 64)
+    rest = F.when(o + bits > 64, F.call_function("shiftrightunsigned", F.try_element_at(words, w + 2), 64 - o))
+    top = _shl(F.try_element_at(words, w + 1), o).bitwiseOR(F.coalesce(rest, F.lit(0).cast("bigint")))
+    return F.when(fits, _number(F.call_function("shiftrightunsigned", top, 64 - bits), bits, signed))
+
+
+def _number(masked: Column, bits: Column, signed: Column) -> Column:
+    """The lowest ``bits`` of a 64-bit value, whose other bits are 0, as a number."""
     all_ones = F.lit(-1).cast("bigint")
-    masked = low.bitwiseOR(high).bitwiseAND(F.call_function("shiftrightunsigned", all_ones, 64 - bits))
     top_bit = F.call_function("shiftrightunsigned", masked, bits - 1).bitwiseAND(F.lit(1).cast("bigint"))
-    extended = F.when(top_bit == 1, masked.bitwiseOR(_shl(all_ones, bits))).otherwise(masked)
+    extended = F.when((top_bit == 1) & (bits < 64), masked.bitwiseOR(_shl(all_ones, bits))).otherwise(masked)
     dec = "decimal(20,0)"
     unsigned64 = F.when(masked < 0, masked.cast("decimal(21,0)") + _pow2(F.lit(64))).otherwise(
         masked.cast("decimal(21,0)")
     )
-    value = F.when(signed, extended.cast(dec)).otherwise(
+    return F.when(signed, extended.cast(dec)).otherwise(
         F.when(bits == 64, unsigned64).otherwise(masked).cast(dec)
     )
-    return F.when(fits, value)
 
 
 def bit_field(payload: Column, start: Column, length: Column) -> Column:
@@ -221,52 +253,94 @@ def _with_selector(signals: DataFrame) -> DataFrame:
     return signals.join(sel, ["can_id", "is_extended"], "left")
 
 
+# Selectors below selectors: no catalog nests deeper.
+MOST_SELECTOR_LEVELS = 16
+
+
+def _with_conditions(signals: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each signal with ``conditions``: the selectors above it and the values that they must have.
+
+    A signal's selector is the one that ``ranges`` names, otherwise its message's outermost one.
+    """
+    key = ["can_id", "is_extended"]
+    outermost = signals.where("is_selector and mux_value is null").groupBy(*key).agg(F.min("signal").alias("outermost"))
+    value = F.col("mux_value").cast("bigint")
+    links = signals.where("mux_value is not null").join(outermost, key, "left").join(ranges, [*key, "signal"], "left").select(
+        *key, F.col("signal").alias("below"), F.coalesce("selector", "outermost").alias("selector"),
+        F.coalesce("ranges", F.array(F.struct(value.alias("low"), value.alias("high")))).alias("ranges"))
+    fields = signals.where("is_selector").select(*key, F.col("signal").alias("selector"), "start_bit", "bit_length", "little_endian")
+    steps = links.join(fields, [*key, "selector"], "left").select(
+        *key, "below", "selector", F.struct("start_bit", "bit_length", "little_endian", "ranges").alias("step"))
+    none = F.array().cast(f"array<{steps.schema['step'].dataType.simpleString()}>")
+    found = signals.select("*", F.col("signal").alias("below"), none.alias("conditions"))
+    for _ in range(MOST_SELECTOR_LEVELS):
+        found = found.join(steps, [*key, "below"], "left").withColumn("below", F.col("selector")).withColumn(
+            "conditions", F.when(F.col("step").isNull(), F.col("conditions")).otherwise(F.concat("conditions", F.array("step")))
+        ).drop("selector", "step")
+        if found.where("below is not null").isEmpty():
+            return found.drop("below")
+    raise ValueError("selectors of the catalog depend on each other in a circle")
+
+
 def _broadcast_if_small(catalog: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Part of a catalog, marked for broadcasting unless it has more than ``most_rows`` rows."""
     return catalog if catalog.limit(most_rows + 1).count() > most_rows else F.broadcast(catalog)
 
 
-def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+def decode(frames: DataFrame, signals: DataFrame, broadcast_limit: int = 100_000, ranges: DataFrame | None = None) -> DataFrame:
     """One row per (frame, emitted signal) with raw and physical value.
 
     The catalog side is broadcast when it has at most ``broadcast_limit``
     signals (a DBC catalog holds hundreds to a few thousand); otherwise the
-    join shuffles on the message key.  Little-endian signals only: a
-    big-endian signal raises rather than being misread.
+    join shuffles on the message key.  ``ranges`` (see :func:`selector_ranges`) tells which
+    selector a signal depends on where a message has several, and at which values.
     """
-    sig = _with_selector(signals)
-    total, big_endian = signals.agg(
-        F.count(F.lit(1)), F.count_if(~F.col("little_endian"))
-    ).first()
-    if big_endian:
-        raise ValueError("big-endian (Motorola) signals are not supported")
-    if total <= broadcast_limit:
+    nested = F.col("is_selector") & F.col("mux_value").isNotNull()
+    facts = signals.select(F.lit(1).alias("total"), (~F.col("little_endian")).cast("int").alias("big"), nested.cast("int").alias("nested"))
+    if ranges is not None:
+        facts = facts.union(ranges.select(F.lit(0), F.lit(0), F.lit(1)))
+    total, big_endian, nested = facts.agg(F.sum("total"), F.sum("big"), F.sum("nested")).first()
+    if nested:
+        none = "can_id bigint, is_extended boolean, signal string, selector string, ranges array<struct<low: bigint, high: bigint>>"
+        sig = _with_conditions(signals, signals.sparkSession.createDataFrame([], none) if ranges is None else ranges)
+    else:
+        sig = _with_selector(signals)
+        if big_endian:
+            order = signals.where("is_selector").select("can_id", "is_extended", F.col("little_endian").alias("sel_little"))
+            sig = sig.join(order, ["can_id", "is_extended"], "left")
+    if (total or 0) <= broadcast_limit:
         sig = F.broadcast(sig)
     unpacked = frames.select(
         "*", payload_words(F.col("payload")).alias("__words"), F.octet_length("payload").alias("__size")
     )
+    if big_endian:
+        unpacked = unpacked.withColumn("__swapped", F.transform("__words", _swap_bytes))
     joined = unpacked.join(sig, ["can_id", "is_extended"])
-    data, size = F.col("__words"), F.col("__size")
-    selector = F.when(
-        F.col("mux_value").isNotNull(),
-        field_from_words(data, size, F.col("sel_start"), F.col("sel_length"), F.lit(False)),
-    )
+
+    def field(start: Column, length: Column, signed: Column, little: Column) -> Column:
+        value = field_from_words(F.col("__words"), F.col("__size"), start, length, signed)
+        if not big_endian:
+            return value
+        return F.when(little, value).otherwise(big_endian_field(F.col("__swapped"), F.col("__size"), start, length, signed))
+
+    def holds(step: Column) -> Column:
+        value = field(step["start_bit"], step["bit_length"], F.lit(False), step["little_endian"])
+        return F.exists(step["ranges"], lambda r: value.between(r["low"], r["high"]))
+
+    if nested:
+        present = F.forall("conditions", holds)
+    else:
+        selector = field(F.col("sel_start"), F.col("sel_length"), F.lit(False), F.col("sel_little") if big_endian else F.lit(True))
+        present = F.col("mux_value").isNull() | (selector == F.col("mux_value").cast("decimal(20,0)"))
     fields = evaluate_once(
-        joined,
-        raw=field_from_words(data, size, F.col("start_bit"), F.col("bit_length"), F.col("signed")),
-        __sel=selector,
-    )
+        joined, raw=field(F.col("start_bit"), F.col("bit_length"), F.col("signed"), F.col("little_endian")), __present=present)
     raw = F.col("raw")
-    emitted = raw.isNotNull() & (
-        F.col("mux_value").isNull() | (F.col("__sel") == F.col("mux_value").cast("decimal(20,0)"))
-    )
-    out = fields.where(emitted).select(
+    return fields.where(raw.isNotNull() & F.col("__present")).select(
         "vehicle_id", "ts", "can_id", "is_extended", "message", "signal",
         raw.alias("raw"),
         (raw.cast("double") * F.col("factor") + F.col("offset")).alias("value"),
         "minimum", "maximum",
     )
-    return out
 
 
 def label(decoded: DataFrame, labels: DataFrame) -> DataFrame:
@@ -334,6 +408,30 @@ def drive_sessions(frames: DataFrame, signals: DataFrame, gap_seconds: int = 600
         *(F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures))
 
 
+def daily_levels(decoded: DataFrame) -> DataFrame:
+    """Median value and number of samples per vehicle, signal and UTC day."""
+    return decoded.groupBy("vehicle_id", "signal", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("samples"), _median("value").alias("level"))
+
+
+def _median(column: str) -> Column:
+    """The smallest value that at least half of the values don't exceed."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})")
+
+
+def drifting_levels(levels: DataFrame, limit: float = 5) -> DataFrame:
+    """Daily levels further than ``limit`` times the usual spread from the signal's usual level in the fleet.
+
+    ``levels`` (see :func:`daily_levels`) is read three times, so it should be stored.
+    Signals that always read the same have no usual spread and are left out.
+    """
+    known = levels.join(levels.groupBy("signal").agg(_median("level").alias("centre")), "signal").withColumn(
+        "distance", F.abs(F.col("level") - F.col("centre")))
+    spread = known.groupBy("signal").agg(_median("distance").alias("spread")).where("spread > 0")
+    return known.join(spread, "signal").where(F.col("distance") > limit * F.col("spread")).select(
+        "vehicle_id", "signal", "day", "samples", "level", "centre", "spread")
+
+
 def signal_stats(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("vehicle_id", "signal").agg(
         F.count(F.lit(1)).alias("samples"),

@@ -27,7 +27,8 @@ def can_value_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, base_dir: str) -> DataFrame:
-    return can.decode(frames(spark, base_dir), can_signal_catalog(spark, base_dir))
+    ranges = can.selector_ranges(read_table(spark, base_dir, "can_catalog"))
+    return can.decode(frames(spark, base_dir), can_signal_catalog(spark, base_dir), ranges=ranges)
 
 
 def can_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,6 +61,13 @@ def can_signal_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return can.daily_profile(decoded(spark, base_dir))
 
 
+def can_signal_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a vehicle's signal reads far from what it usually reads in the fleet."""
+    target = os.path.join(run_dir(spark, "signal_drift"), "levels")
+    can.daily_levels(decoded(spark, base_dir)).write.parquet(target)
+    return can.drifting_levels(spark.read.parquet(target))
+
+
 def can_signal_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the latest value of every vehicle signal into a current-state table and return it."""
     state = StateTable(spark, os.path.join(run_dir(spark, "can_latest"), "can_signal_latest"))

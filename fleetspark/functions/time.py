@@ -42,6 +42,13 @@ def parse_wall_clock(text: Column | str, pattern: str = US_WALL_CLOCK) -> Column
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(read))
 
 
+def wall_clock_as_utc(clock: Column | str) -> Column:
+    """The instant at which a UTC clock shows ``clock`` (a ``timestamp_ntz``)."""
+    clock = F.col(clock) if isinstance(clock, str) else clock
+    since = clock - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros((since.cast("interval second").cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint"))
+
+
 # ISO-8601 instant with 'Z' or a +hh:mm / -hh:mm offset and 1-9 fraction digits.
 ISO_INSTANT = (
     r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})\z"

@@ -254,7 +254,7 @@ def _with_selector(signals: DataFrame) -> DataFrame:
 
 
 # Selectors below selectors: no catalog nests deeper.
-MOST_SELECTOR_LEVELS = 16
+MOST_SELECTOR_LEVELS = 6
 
 
 def _with_conditions(signals: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -320,6 +320,12 @@ def daily_codes(fields: DataFrame) -> DataFrame:
     return codes.groupBy("vin", "diagnosticTroubleCode", "day").agg(F.count(F.lit(1)).alias("reports"))
 
 
+def reported_codes(fields: DataFrame) -> DataFrame:
+    """Every reported code with the ECU that the request named and the time of its document."""
+    return fields.where(_reports_codes()).select(
+        "vin", F.col("request_ecuName").alias("ecuName"), F.explode(listed_codes()).alias("diagnosticTroubleCode"), doc_time().alias("at"))
+
+
 def code_reports(fields: DataFrame) -> DataFrame:
     """Code rows of vehicle-summary DTC lists and fault scans, null codes left out."""
     return code_elements(fields.where(_reports_codes())).where(F.col("diagnosticTroubleCode").isNotNull())
@@ -497,20 +503,31 @@ def cleared_codes(fields: DataFrame, block_ticks="auto") -> DataFrame:
     ).distinct()
 
 
-def resolution_times(fields: DataFrame, block_ticks="auto") -> DataFrame:
-    """How long each code of a vehicle's ECU stood from its first report to its removal.
+CODE_KEYS = ["vin", "ecuName", "diagnosticTroubleCode"]
 
-    A code that returns after a removal starts anew; codes that were never removed are left out.
+
+def _reports_and_removals(fields: DataFrame, block_ticks="auto") -> DataFrame:
+    """Every report and removal of each code of a vehicle's ECU, with its place in ``reported`` or ``removed``.
+
+    ``__prior_max`` is the place of the last removal before it.
     """
-    keys = ["vin", "ecuName", "diagnosticTroubleCode"]
+    keys = CODE_KEYS
     lists = code_lists(fields)
     reports = lists.where("scan or not fault").select(
         *keys[:2], F.explode("codes").alias(keys[2]), "day", "ord", F.col("ord").alias("reported"))
     removals = code_removals(lists, block_ticks).select(*keys, "day", F.col("removed").alias("ord"), "removed")
     history = reports.unionByName(removals, allowMissingColumns=True)
-    # Reports belong to the first removal after them: all of these rows share the removal before.
-    history = with_prior_max(
+    return with_prior_max(
         history, keys, [F.col("day").asc_nulls_first(), F.col("ord").asc()], "removed", "day", block_ticks, auto_block=7)
+
+
+def resolution_times(fields: DataFrame, block_ticks="auto") -> DataFrame:
+    """How long each code of a vehicle's ECU stood from its first report to its removal.
+
+    A code that returns after a removal starts anew; codes that were never removed are left out.
+    """
+    keys, history = CODE_KEYS, _reports_and_removals(fields, block_ticks)
+    # Reports belong to the first removal after them: all of these rows share the removal before.
     spans = history.groupBy(*keys, "__prior_max").agg(F.min("reported").alias("reported"), F.max("removed").alias("removed"))
     since, until = F.col("reported.at"), F.col("removed.at")
     return spans.where("removed is not null").select(
@@ -518,6 +535,48 @@ def resolution_times(fields: DataFrame, block_ticks="auto") -> DataFrame:
         (until - since).cast("interval second").cast("bigint").alias("resolution_seconds")).distinct()
 
 
+def recurrences(fields: DataFrame, block_ticks="auto") -> DataFrame:
+    """Per ECU, how many removals of trouble codes were followed by a new report of the code, and how soon.
+
+    The median counts days of 86,400 seconds between readable times only.
+    """
+    history = _reports_and_removals(fields, block_ticks)
+    # A removal and the reports up to the next one share its place.
+    removals = history.withColumn("removal", F.coalesce("removed", "__prior_max")).where("removal is not null").groupBy(
+        *CODE_KEYS, "removal").agg(F.min("reported").alias("back"))
+    returned = F.col("back").isNotNull()
+    days = (F.col("back.at") - F.col("removal.at")).cast("interval second").cast("bigint") / 86_400
+    return removals.groupBy("ecuName").agg(
+        F.count(F.lit(1)).alias("removals"), F.count_if(returned).alias("returned"),
+        F.avg(returned.cast("double")).alias("return_share"),
+        F.count_distinct(F.when(returned, F.col("vin"))).alias("vehicles"), F.percentile(days, F.lit(0.5)).alias("median_days"))
+
+
+def status_reports(fields: DataFrame) -> DataFrame:
+    """Every reported ECU status with its document's time and place."""
+    return accepted(fields, "ecu_coordinates").select(
+        "vin", _payload_field("ecuName", "string").alias("ecuName"), _payload_field("ecuStatus", "string").alias("ecuStatus"),
+        doc_time().alias("at"), "file_name", "position")
+
+
+def status_periods(reports: DataFrame, block_ticks="auto") -> DataFrame:
+    """Periods in which successive reports of a vehicle's ECU show the same status, numbered from 1."""
+    keys, order = ["vin", "ecuName"], ["day", "at", "file_name", "position"]
+    dated = reports.withColumn("day", F.unix_date(F.to_date("at"))).withColumn("ord", F.struct("at", "file_name", "position"))
+    seen = with_previous(dated, keys, order, ["ecuStatus"], tick="day", block_ticks=block_ticks)
+    opens = F.col("__first") | ~F.col("ecuStatus").eqNullSafe(F.col("__p1_ecuStatus"))
+    opened = seen.select(*keys, "ecuStatus", "day", "ord", F.when(opens, F.col("ord")).alias("start"))
+    opened = with_prior_max(
+        opened, keys, [F.col("day").asc_nulls_first(), F.col("ord").asc()], "start", "day", block_ticks, auto_block=7)
+    periods = opened.groupBy(*keys, F.coalesce("start", "__prior_max").alias("start")).agg(
+        F.first("ecuStatus").alias("ecuStatus"), F.count(F.lit(1)).alias("documents"))
+    in_time = Window.partitionBy(*keys).orderBy("start")
+    following = F.lead("start").over(in_time)
+    return periods.select(
+        *keys, F.row_number().over(in_time).cast("bigint").alias("version"), "ecuStatus", F.col("start.at").alias("valid_from"),
+        following["at"].alias("valid_to"), following.isNull().alias("current"), "documents")
+
+
 def route_documents(fields: DataFrame, routes=None) -> dict[str, DataFrame]:
     """Fan one parsed input out to one table per route (persist ``fields`` when writing several)."""
     routes = routes or list(TARGETS) + ["hardware_requests"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.jsontext import evaluate_once, json_kind_of_text, parse_whole
@@ -193,6 +193,34 @@ def time_normalize(parsed: DataFrame) -> DataFrame:
     )
 
 
+def concurrency(requests: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Per service and UTC hour: requests received, those never finished, and the most in flight at one instant.
+
+    Takes ``service``, ``requested_at`` and ``completed_at``; both instants belong to the request.  A
+    request is counted in every hour that it touches, so hours are independent of each other.
+    """
+    step = seconds * 1000
+    begin, end = F.unix_millis("requested_at"), F.unix_millis("completed_at")
+    rows = requests.select("service", begin.alias("begin"), F.when(end >= begin, end).alias("end"), F.col("completed_at").isNull().alias("open"))
+    first, last = (F.floor(F.col(c) / step) for c in ("begin", "end"))
+    rows = rows.withColumn("first", first).withColumn("slot", F.explode(F.sequence("first", F.coalesce(last, "first"))))
+    # An end counts from the instant after it; ends in later hours need no mark.
+    marks = F.array(
+        F.struct(F.greatest("begin", F.col("slot") * step).alias("at"), F.when(F.col("end").isNull(), 0).otherwise(1).alias("change")),
+        F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change")))
+    received = (F.col("slot") == F.col("first")).cast("int")
+    changes = rows.select("service", "slot", received.alias("received"), "open", F.posexplode(marks).alias("i", "mark")).where(
+        F.col("mark.at") < (F.col("slot") + 1) * step)
+    instants = changes.groupBy("service", "slot", "mark.at").agg(
+        F.sum("mark.change").alias("change"), F.sum(F.when(F.col("i") == 0, F.col("received"))).alias("requests"),
+        F.sum(F.when((F.col("i") == 0) & F.col("open"), F.col("received"))).alias("unfinished"))
+    so_far = Window.partitionBy("service", "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    hours = instants.withColumn("in_flight", F.sum("change").over(so_far)).groupBy("service", "slot").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("requests", "unfinished")), F.max("in_flight").alias("peak_in_flight"))
+    return hours.select("service", F.timestamp_millis(F.col("slot") * step).alias("hour"), "requests", "unfinished",
+                        F.greatest("peak_in_flight", F.lit(0)).cast("bigint").alias("peak_in_flight"))
+
+
 def request_pairs(parsed: DataFrame, tolerance_ms: int = 1_000) -> DataFrame:
     """Pair each 'Request received' line with the 'Time Taken' line that completes it.
 

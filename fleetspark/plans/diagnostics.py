@@ -175,13 +175,33 @@ def cleared_dtcs(spark: SparkSession, base_dir: str) -> DataFrame:
     return dg.cleared_codes(fields(spark, base_dir))
 
 
-def dtc_resolution_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Time from the first report of each trouble code to its removal, over exports and follow-up visits."""
+def ecu_status_history(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge reported ECU statuses into the history stored in ``state_dir`` and return the periods of each status.
+
+    A file that arrives late changes the periods that it falls into.
+    """
+    state = StateTable(spark, state_dir or run_dir(spark, "ecu_history"))
+    reports = dg.status_reports(fields(spark, base_dir))
+    return dg.status_periods(state.add_rows(reports, ["vin", "ecuName"], ["file_name", "position"]))
+
+
+def all_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents of the exports and of follow-up visits with their request fields."""
     visits = dg.documents(read_table(spark, base_dir, "followup_files", spread=True))
     # Where file names tie, documents of follow-up files come last.
     visits = visits.withColumn("position", F.col("position") + F.lit(1 << 31))
     docs = dg.documents(files(spark, base_dir)).unionByName(visits)
-    return dg.resolution_times(dg.document_fields(docs))
+    return dg.document_fields(docs)
+
+
+def dtc_resolution_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from the first report of each trouble code to its removal, over exports and follow-up visits."""
+    return dg.resolution_times(all_visits(spark, base_dir))
+
+
+def dtc_recurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often, and how soon, trouble codes return after they were removed, per ECU."""
+    return dg.recurrences(all_visits(spark, base_dir))
 
 
 def vehicle_activity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import driving as dv
-from fleetspark.operators import quality, reports
+from fleetspark.operators import quality, reports, series
 from fleetspark.sources.sinks import StateTable
 from fleetspark.tables import read_table, run_dir
 
@@ -103,6 +103,13 @@ def telemetry_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.drop_exact_repeats(telemetry(spark, base_dir))
 
 
+def telemetry_clean_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one clean sensor series per trip, with short gaps filled, and return it."""
+    target = os.path.join(run_dir(spark, "clean_series"), "series")
+    series.clean_series(telemetry(spark, base_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def first_rows(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` samples ordered by trip, then sample order."""
     return reports.first_rows(telemetry(spark, base_dir), n, reports.trip_first_order())

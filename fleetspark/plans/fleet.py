@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.time import floor_utc, utc_date
+from fleetspark.functions.text import trim_white
+from fleetspark.functions.time import floor_utc, utc_date, wall_clock_as_utc
 from fleetspark.operators import can as cn
 from fleetspark.operators import diagnostics as dg
 from fleetspark.operators import driving as dv
@@ -88,6 +89,31 @@ def event_signal_context(spark: SparkSession, base_dir: str, seconds: int = 60)
         *events.columns, "signal", F.col("last.ts").alias("read_at"), "last.raw", "last.value")
 
 
+def vehicle_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips, severe driving events, trouble codes and their removals of every vehicle, each once, with its time.
+
+    Vehicles are matched whatever the case of their vin and the white space around it.
+    """
+    log = read_table(spark, base_dir, "trip_log").select("trip", "vin", "started_at")
+    trips = log.select("trip", F.lit("trip").alias("kind"), F.lit(1).cast("bigint").alias("tick"))
+    graded = dv.driving_events(driving.telemetry(spark, base_dir), driving.TRIP, keep=("trip", "timestamp"))
+    severe = [F.when(F.col(e) == 2, F.lit(e)) for e in dv.EVENT_COLUMNS if e != "overspeeding"]
+    events = graded.select("trip", F.explode(F.array_compact(F.array(*severe))).alias("kind"), F.col("timestamp").alias("tick"))
+    fast = driving.overspeed_episodes(spark, base_dir).select("trip", F.lit("overspeeding").alias("kind"), F.col("start_tick").alias("tick"))
+    at = F.timestamp_micros(F.unix_micros("started_at") + (F.col("tick") - 1) * 1_000_000)
+    driven = trips.unionByName(events.unionByName(fast).distinct()).join(log, "trip").select(
+        "vin", at.alias("event_time"), "kind", "trip")
+
+    visits = diagnostics.all_visits(spark, base_dir)
+    code = "diagnosticTroubleCode"
+    faults = dg.reported_codes(visits).select("vin", wall_clock_as_utc("at").alias("event_time"), F.lit("fault").alias("kind"), "ecuName", code)
+    cleared = dg.resolution_times(visits).select(
+        "vin", wall_clock_as_utc("cleared_at").alias("event_time"), F.lit("cleared").alias("kind"), "ecuName", code)
+    entries = driven.unionByName(faults.unionByName(cleared), allowMissingColumns=True)
+    return entries.withColumn("vin", F.upper(trim_white(F.col("vin")))).where(
+        "vin is not null and vin <> '' and event_time is not null").distinct()
+
+
 def vehicle_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Driving, CAN and trouble-code sums per vehicle and week (weeks counted from the epoch)."""
     def week(day: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import logs as lg
-from fleetspark.tables import read_table, run_dir
+from fleetspark.tables import read_table, run_dir, spread_rows
 
 
 def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,3 +101,10 @@ def log_time_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_request_pairing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests with the completions that agree with their logged duration; unpaired ones are kept."""
     return lg.request_pairs(lg.parse_lines(read_table(spark, base_dir, "service_logs", spread=True)))
+
+
+def service_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, unfinished requests and the most requests in flight per service and hour."""
+    lines = read_table(spark, base_dir, "service_logs").unionByName(read_table(spark, base_dir, "request_logs"))
+    pairs = lg.request_pairs(lg.parse_lines(spread_rows(lines)))
+    return lg.concurrency(pairs.where(F.col("requested_at").isNotNull()))

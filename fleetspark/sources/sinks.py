@@ -138,6 +138,17 @@ class StateTable:
 
         return self._merge(updates, keys, latest)
 
+    def add_rows(self, updates: DataFrame, group: Sequence[str], identity: Sequence[str]) -> DataFrame:
+        """Add rows to their groups; one that the group already holds, by ``identity``, is replaced."""
+
+        def together(current: DataFrame, new: DataFrame) -> DataFrame:
+            same = [*group, *identity]
+            older = current.join(new.select(*(F.col(c).alias(f"__{c}") for c in same)).distinct(),
+                                 [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in same], "left_anti")
+            return older.unionByName(new)
+
+        return self._merge(updates, group, together)
+
     def replace_groups(self, updates: DataFrame, group: Sequence[str], stamp: str) -> DataFrame:
         """Replace all rows of a group by the update's rows when the update is not older.
 

@@ -6,8 +6,10 @@ as a dict; nothing is read from the environment.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,34 @@ def read_table(
     return reader.load()
 
 
+def cut_points_sql(table: str, column: str, partitions: int) -> str:
+    """Query for the least value of each of ``partitions`` equally large shares of the rows, in order of ``column``."""
+    shares = f"SELECT {column} AS c, NTILE({partitions}) OVER (ORDER BY {column}) AS share FROM {table} WHERE {column} IS NOT NULL"
+    return f"SELECT MIN(c) AS c FROM ({shares}) shares GROUP BY share"
+
+
+def range_predicates(column: str, cuts: Iterable) -> list[str]:
+    """Conditions of which every row meets exactly one: the ranges between the cut points, the first with the nulls."""
+    # The least cut point has no rows below it.
+    points = [sql_literal(c) for c in sorted(set(cuts))[1:]]
+    if not points:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in pairwise(points)]
+    return [f"{column} < {points[0]} OR {column} IS NULL", *between, f"{column} >= {points[-1]}"]
+
+
+def read_table_evenly(spark: SparkSession, conn: dict, table: str, column: str, partitions: int = 8) -> DataFrame:
+    """Full scan of a table by range queries that return about equally many rows, however the values are spread.
+
+    The database sorts ``column`` once, so it should have an index.  Rows that share one value stay together.
+    """
+    cuts = spark.read.format("jdbc").options(**conn).option("query", cut_points_sql(table, column, partitions)).load()
+    options = {k: v for k, v in conn.items() if k != "url"}
+    # One cut point for each partition.
+    predicates = range_predicates(column, (r[0] for r in cuts.collect() if r[0] is not None))
+    return spark.read.jdbc(conn["url"], table, predicates=predicates, properties=options)
+
+
 def append_table(df: DataFrame, conn: dict, table: str, batch_size: int = 10_000) -> None:
     """Append rows in batched inserts; the table is created when missing.  Errors fail the job."""
     df.write.format("jdbc").options(**conn).option("dbtable", table).option(

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import xxhash
 
+from fleetspark.llm import embedding_dedup
 from fleetspark.llm.components import connected_components
 from fleetspark.llm.embedding_dedup import near_duplicate_vectors
 from fleetspark.llm.simhash import linked_fingerprints, near_duplicates, roots, shard_masks, simhash
@@ -95,3 +96,27 @@ def test_vectors_equal_all_pairs(spark):
         top = smallest_reachable(len(rows), links)
         assert got == {i: (counts[i], top[i]) for i in range(len(rows))}
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_in_several_parts_give_the_same_links(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(40, 64)), 12, axis=0) + rng.normal(size=(480, 64)) * 0.1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    whole = sorted(near_duplicate_vectors(table).collect())
+    monkeypatch.setattr(embedding_dedup, "PART", 150)
+    assert sorted(near_duplicate_vectors(table).collect()) == whole
+    assert sum(r.n_links for r in whole) > 1000
+
+
+def test_vector_search_writes_no_more_than_a_few_times_its_input(spark, tmp_path, monkeypatch):
+    x = np.random.default_rng(6).normal(size=(3000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(embedding_dedup, "Workspace", lambda session, job: _workspace_in(session, job, tmp_path))
+    assert near_duplicate_vectors(table).where("n_links > 0").count() == 0
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 2 * x.nbytes
+
+
+def _workspace_in(session, job, folder):
+    ws = Workspace(session, job)
+    ws.root = str(folder)
+    return ws

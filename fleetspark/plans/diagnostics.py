@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.jsontext import flattened_leaves
+from fleetspark.functions.jsontext import flattened_documents
 from fleetspark.operators import diagnostics as dg
 from fleetspark.operators import flat_records as flat
 from fleetspark.sources.sinks import StateTable, write_json
@@ -99,9 +99,7 @@ def diag_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def diag_flatten_frame(diag_files: DataFrame) -> DataFrame:
     """Path/value leaves of every object document of every array file."""
     ship_package(diag_files.sparkSession)
-    return diag_files.select("file_name", F.explode(flattened_leaves("body")).alias("leaf")).select(
-        "file_name", "leaf.position", "leaf.path", "leaf.value"
-    )
+    return flattened_documents(diag_files).select("file_name", "position", F.inline("leaves"))
 
 
 def diag_flatten(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,34 +2,23 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetspark.functions.jsontext import document_leaves
+from fleetspark.functions.jsontext import flattened_documents
 from fleetspark.tables import ship_package
 
 #: Most different paths that one export file format may have.
 MOST_PATHS = 50_000
 
 
-LEAF = T.StructType([T.StructField("path", T.StringType()), T.StructField("value", T.StringType())])
-
-
-@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("position", T.IntegerType()), T.StructField("leaves", T.ArrayType(LEAF))])))
-def _leaves(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda body: [{"position": p, "leaves": [{"path": k, "value": v} for k, v in leaves]} for p, leaves in document_leaves(body)])
-
-
 def flat_documents(files: DataFrame) -> DataFrame:
     """Every object document of every JSON array body, with its leaves and the paths that more than one of them has.
 
     Returns ``file_name``, ``position``, ``leaves`` (path and value, in order of path) and ``colliding``.
     """
     ship_package(files.sparkSession)
-    docs = files.select("file_name", F.explode(_leaves("body")).alias("d")).select(
-        "file_name", "d.position", F.array_sort("d.leaves").alias("leaves"))
+    docs = flattened_documents(files).withColumn("leaves", F.array_sort("leaves"))
     paths = F.col("leaves.path")
     again = F.filter(paths, lambda p, i: (i > 0) & (F.get(paths, i - 1) == p))
     return docs.withColumn("colliding", F.array_distinct(again))

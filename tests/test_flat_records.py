@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.functions.jsontext import MOST_LEAVES, document_batches
 from fleetspark.operators import flat_records as flat
 from fleetspark.operators import logs
 from fleetspark.plans import diagnostics as diag
@@ -63,3 +65,11 @@ def test_short_log_paths_and_messages_with_a_line_feed(spark):
     lines = spark.createDataFrame(rows, "file_path string, line string")
     calls = logs.calls(logs.distinct_per_service(lines, "message")).collect()
     assert [(r.service, r.endpoint, r.ms) for r in calls] == [(None, "/a", 5)]
+
+
+def test_documents_leave_python_in_small_batches():
+    body = json.dumps([{f"k{i}": i for i in range(1000)}] * 50)
+    files = pa.RecordBatch.from_pydict({"file_name": ["a", "b"], "body": [body, body]})
+    sizes = [len(b.column(2).flatten()) for b in document_batches(iter([files]))]
+    assert sum(sizes) == 100_000
+    assert max(sizes) <= MOST_LEAVES

@@ -81,9 +81,13 @@ def event_signal_context(spark: SparkSession, base_dir: str, seconds: int = 60)
         "trip", "timestamp", "vin", F.timestamp_micros(at).alias("event_time"), *dv.EVENT_COLUMNS)
     window = F.expr(f"interval {seconds} seconds")
     slots = F.array(floor_utc("event_time", seconds), floor_utc("event_time", seconds) - window)
-    readings = can.can_decode(spark, base_dir).select(
+    wanted = events.withColumn("slot", F.explode(slots))
+    # Frames are several times smaller than their signals, so those far from any event go before decoding.
+    frames = read_table(spark, base_dir, "can_frames").withColumn("slot", floor_utc("ts", seconds)).join(
+        wanted.select(F.col("vin").alias("vehicle_id"), "slot").distinct(), ["vehicle_id", "slot"], "left_semi")
+    readings = can.decoded(spark, base_dir, frames.drop("slot")).select(
         F.col("vehicle_id").alias("vin"), floor_utc("ts", seconds).alias("slot"), "signal", "ts", "raw", "value")
-    near = events.withColumn("slot", F.explode(slots)).join(readings, ["vin", "slot"]).where(
+    near = wanted.join(readings, ["vin", "slot"]).where(
         (F.col("ts") <= F.col("event_time")) & (F.col("ts") > F.col("event_time") - window))
     return near.groupBy(*events.columns, "signal").agg(F.max(F.struct("ts", "raw", "value")).alias("last")).select(
         *events.columns, "signal", F.col("last.ts").alias("read_at"), "last.raw", "last.value")

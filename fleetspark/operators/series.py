@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.tables import deal_rows
+
 SENSORS = ["speed", "steering_angle", "accel_x", "accel_y", "accel_z", "gyro_x", "gyro_y", "gyro_z"]
 
 # Ticks that one task takes at a time.
@@ -33,7 +35,7 @@ def clean_series(telemetry: DataFrame, max_gap: int = 10, top_speed: int = 250)
     between two values are filled on a straight line.  Trips are cut into blocks of ticks that
     also hold the ``max_gap`` ticks on either side, so a long trip is spread over many tasks.
     """
-    readings = telemetry.where("trip is not null and timestamp is not null").groupBy("trip", "timestamp").agg(
+    readings = deal_rows(telemetry.where("trip is not null and timestamp is not null"), "trip", "timestamp").groupBy("trip", "timestamp").agg(
         *(F.collect_set(_reading(c, top_speed)).alias(c) for c in SENSORS))
     ticks = readings.select("trip", "timestamp", *(_mean(F.col(c)).alias(c) for c in SENSORS))
     ticks = ticks.where(F.coalesce(*SENSORS).isNotNull())

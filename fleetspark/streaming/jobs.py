@@ -200,6 +200,8 @@ def ingest_diag_files(
 
 # --- stateful operators ------------------------------------------------------
 
+#: Graded records that leave Python at once.
+GRADED_ROWS = 10_000
 GRADED_STATE = "last_tick long, last_speed long, last_acc double, last_steer long"
 GRADED_FEATURES = (
     "partition int, offset long, trip long, timestamp long, late boolean, acceleration double, "
@@ -216,13 +218,15 @@ def _grade_trip(
     whose tick is null or not above the highest tick taken so far is late:
     it gets null features and leaves the state alone.
     """
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(),
-                        pdf["record_time"].to_numpy()))
-    pdf = pdf.iloc[order].reset_index(drop=True)
+    # Only the numbers of a trip are kept whole, not the frames that they come in.
+    names = ("record_time", "partition", "offset", "timestamp", "speed", "steering_angle", "gyro_z")
+    parts = [[c[n].to_numpy() if i < 3 else c[n].to_numpy(dtype="float64", na_value=np.nan) for i, n in enumerate(names)] for c in chunks]
+    columns = dict(zip(names, (np.concatenate(x) for x in zip(*parts))))
+    del parts
+    order = np.lexsort((columns["offset"], columns["partition"], columns["record_time"]))
 
     def floats(name: str) -> np.ndarray:
-        return pdf[name].to_numpy(dtype="float64", na_value=np.nan)
+        return columns.pop(name)[order]
 
     tick, speed, steer, gyro = floats("timestamp"), floats("speed"), floats("steering_angle"), floats("gyro_z")
     has_prev = state.exists
@@ -246,21 +250,33 @@ def _grade_trip(
     g = gyro[ok]
     yaw = np.where(np.isnan(g), 0.0, g)
 
-    def spread(values: np.ndarray, dtype: str) -> pd.Series:
-        """Values of the on-time records in place; late records get a null."""
-        full = np.zeros(len(pdf))
-        full[ok] = values
-        if dtype == "Int64":
-            full = full.astype("int64")
-        return pd.Series(pd.array(full, dtype=dtype)).where(ok, pd.NA)
-
-    out = pd.DataFrame({
-        "partition": pdf["partition"], "offset": pdf["offset"], "trip": pdf["trip"],
-        "timestamp": pdf["timestamp"], "late": late,
-        "acceleration": spread(acc, "Float64"), "jerk": spread(jerk, "Float64"),
-        "speed_variation": spread(sv, "Int64"), "steering_variation": spread(stv, "Int64"),
-        "overspeed_value": spread(limit - np.nan_to_num(s), "Int64"), "yaw_rate": spread(yaw, "Float64"),
-    })
+    place = np.cumsum(ok) - 1
+    over = limit - np.nan_to_num(s)
+    trip = None if key[0] is None or key[0] != key[0] else int(key[0])
+
+    def frame(rows: slice) -> pd.DataFrame:
+        on_time, at = ok[rows], place[rows]
+
+        def spread(values: np.ndarray, dtype: str) -> pd.Series:
+            """Values of the on-time records in place; late records get a null."""
+            full = np.zeros(len(at))
+            full[on_time] = values[at[on_time]]
+            if dtype == "Int64":
+                full = full.astype("int64")
+            return pd.Series(pd.array(full, dtype=dtype)).where(on_time, pd.NA)
+
+        taken, ticks = order[rows], tick[rows]
+        missing = np.isnan(ticks)
+        return pd.DataFrame({
+            "partition": columns["partition"][taken], "offset": columns["offset"][taken],
+            "trip": pd.array([trip] * len(at), dtype="Int64"),
+            "timestamp": pd.Series(pd.array(np.where(missing, 0, ticks).astype("int64"), dtype="Int64")).where(~missing, pd.NA),
+            "late": late[rows],
+            "acceleration": spread(acc, "Float64"), "jerk": spread(jerk, "Float64"),
+            "speed_variation": spread(sv, "Int64"), "steering_variation": spread(stv, "Int64"),
+            "overspeed_value": spread(over, "Int64"), "yaw_rate": spread(yaw, "Float64"),
+        })
+
     if ok.any():
         i = np.flatnonzero(ok)[-1]
         state.update((
@@ -269,7 +285,8 @@ def _grade_trip(
             float(acc[-1]),
             None if np.isnan(steer[i]) else int(steer[i]),
         ))
-    yield out
+    for k in range(0, len(order), GRADED_ROWS):
+        yield frame(slice(k, k + GRADED_ROWS))
 
 
 def grade_stream(typed: DataFrame, thresholds: dv.Thresholds = dv.DEFAULT) -> DataFrame:

@@ -171,7 +171,8 @@ def ingest_log_files(
     """Load new log lines: well-formed rows to the log table, malformed lines to quarantine."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = lg.parse_lines(batch).persist()
+        # Stored log lines are small for their length, so a split of a large file holds too many for one task.
+        parsed = lg.parse_lines(batch.hint("rebalance")).persist()
         try:
             write_batch(lg.well_formed(parsed), table, batch_id)
             write_batch(lg.rejected(parsed), quarantine, batch_id)

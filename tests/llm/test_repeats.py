@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 
+from fleetspark.llm.jobs import substring_digests
 from fleetspark.llm.line_dedup import drop_repeated_runs
 from fleetspark.llm.substring_dedup import anchors, drop_repeated_substrings
 
@@ -60,6 +62,20 @@ def test_substrings_of_odd_tables(spark):
     assert sorted((r.n_bytes, len(r.kept)) for r in drop_repeated_substrings(nulls).collect()) == [(0, 0), (500, 0)]
 
 
+def test_digests_of_passages_shared_by_documents(spark, tmp_path):
+    """Made-up passages of over 50 words: one of 400 bytes goes from every document, one of 399 stays."""
+    rng = random.Random(8)
+    long, short = (" ".join("".join(rng.choices("abcde", k=6)) for _ in range(60))[:n] for n in (400, 399))
+    assert min(len(long.split()), len(short.split())) > 50
+    texts = [f"own {i}{p}{i} end" for i, p in enumerate([long, short, long, short, long + "|" + short, ""])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in substring_digests(spark, str(tmp_path)).collect()}
+    kept = [t.replace(long, "") for t in texts]
+    removed = [400, 0, 400, 0, 400, 0]
+    assert got == {i: (len(t), n, n // 400, hashlib.sha256(k.encode()).hexdigest())
+                   for i, (t, n, k) in enumerate(zip(texts, removed, kept))}
+
+
 def test_equal_windows_have_equal_anchors():
     rng = np.random.default_rng(5)
     shared = rng.integers(97, 100, 700, dtype=np.uint8).tobytes()

service_concurrency: parse each log line once, and only lines that can matter

Symptom: pairing requests with their completions took far more CPU than reading the logs: 59 MB of shuffle, but 4,695 JVM CPU seconds per input GB.
Evidence: four stages each read and parsed all 639,010 lines, as both kinds of line are used twice. In each, trimming with a pattern that searches the whole line and reading times with six patterns took more than the JSON itself.
Fix: request and completion lines are parsed once, stored without repeats and paired from there; lines without their words or an escape are not parsed. Trimming uses the built-in btrim, and times are cast after one pattern check.
Effect: at 1 GB of input CPU 1471 -> 532 s, shuffle 0.77 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.32 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6848 -> 1697 s, shuffle 4.26 -> 3.59 GB, spill 0.00 -> 0.01 GB, read 4.40 -> 2.17 GB, longest task 60 -> 38 s, peak JVM execution memory of a task 1244 -> 1244 MB; with hot keys, at 1 GB of input CPU 1340 -> 459 s, shuffle 0.77 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.32 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 # A plain or exponent decimal number, e.g. '81.5', '-3', '.5', '8.2e+01'.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# All characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def trim_white(text: Column) -> Column:
-    """Remove white space (any Unicode space) at both ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    """Remove white space (any Unicode space) at both ends; bytes that are not UTF-8 become U+FFFD."""
+    # The pattern gives the same but searches the whole text, so it is left to texts whose bytes need replacing.
+    return F.when(F.is_valid_utf8(text), F.btrim(text, F.lit(WHITE_SPACE))).otherwise(
+        F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def parse_whole_text(text: Column) -> Column:

@@ -61,16 +61,7 @@ def parse_iso_instant(text: Column | str) -> Column:
     Fractions beyond microseconds are cut; text of any other form gives null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    frac = F.regexp_extract(text, ISO_INSTANT, 3)
-    zone = F.regexp_extract(text, ISO_INSTANT, 4)
-    canonical = F.concat(
-        F.regexp_extract(text, ISO_INSTANT, 1),
-        F.lit("T"),
-        F.regexp_extract(text, ISO_INSTANT, 2),
-        F.when(frac != "", F.concat(F.lit("."), F.substring(frac, 1, 6))).otherwise(F.lit("")),
-        F.when(zone == "Z", F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(canonical))
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 
 def iso_offset_minutes(text: Column | str) -> Column:

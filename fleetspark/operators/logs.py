@@ -7,6 +7,7 @@ blank lines are skipped; anything that is not a JSON object is a reject.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.jsontext import evaluate_once, json_kind_of_text, parse_whole
 from fleetspark.functions.text import strip_chars, trim_white
 from fleetspark.functions.time import floor_utc, iso_offset_minutes, parse_iso_instant, utc_date
+from fleetspark.tables import run_dir
 
 LOG_FIELDS = [
     ("@timestamp", "string"), ("@version", "string"), ("message", "string"),
@@ -221,6 +223,31 @@ def concurrency(requests: DataFrame, seconds: int = 3600) -> DataFrame:
                         F.greatest("peak_in_flight", F.lit(0)).cast("bigint").alias("peak_in_flight"))
 
 
+def request_steps(parsed: DataFrame) -> DataFrame:
+    """The 'Request received' lines (with ``method``) and 'Time Taken' lines (with ``ms``), repeated ones once.
+
+    ``at`` is the time of the line in milliseconds, null if unreadable; ``line`` tells where it stands first.
+    """
+    # Lines without these words are not parsed, unless an escape may hide them.
+    text = F.col("text")
+    hints = text.contains("Request received: ") | text.contains("Time Taken : ") | text.contains("\\")
+    rows = evaluate_once(
+        parsed.where(hints & ~F.col("blank") & F.col("reason").isNull()).select("file_path", "line_no", "v"),
+        message=F.try_variant_get(F.col("v"), "$.message", "string"),
+        thread=F.try_variant_get(F.col("v"), "$.thread_name", "string"),
+        ts_text=F.try_variant_get(F.col("v"), "$['@timestamp']", "string"),
+    )
+    msg = F.col("message")
+    received = msg.rlike(REQUEST_RECEIVED)
+    return rows.where(received | msg.rlike(TIME_TAKEN)).groupBy(
+        service_name("file_path").alias("service"), F.coalesce("thread", F.lit("")).alias("thread"),
+        F.when(received, F.regexp_extract(msg, REQUEST_RECEIVED, 2)).otherwise(F.regexp_extract(msg, TIME_TAKEN, 2)).alias("endpoint"),
+        F.when(received, F.regexp_extract(msg, REQUEST_RECEIVED, 1)).alias("method"),
+        F.when(~received, F.regexp_extract(msg, TIME_TAKEN, 1).try_cast("bigint")).alias("ms"),
+        F.unix_millis(parse_iso_instant("ts_text")).alias("at"),
+    ).agg(F.min(F.struct("file_path", "line_no")).alias("line"))
+
+
 def request_pairs(parsed: DataFrame, tolerance_ms: int = 1_000) -> DataFrame:
     """Pair each 'Request received' line with the 'Time Taken' line that completes it.
 
@@ -230,24 +257,14 @@ def request_pairs(parsed: DataFrame, tolerance_ms: int = 1_000) -> DataFrame:
     Lines repeated in copied files count once.  Requests without a completion and
     completions without a request are kept, with nulls for the missing side.
     """
-    rows = evaluate_once(
-        parsed.where(~F.col("blank") & F.col("reason").isNull()).select("file_path", "line_no", "v"),
-        message=F.try_variant_get(F.col("v"), "$.message", "string"),
-        thread=F.try_variant_get(F.col("v"), "$.thread_name", "string"),
-        ts_text=F.try_variant_get(F.col("v"), "$['@timestamp']", "string"),
-    ).select(
-        service_name("file_path").alias("service"), "message", F.coalesce("thread", F.lit("")).alias("thread"),
-        F.unix_millis(parse_iso_instant(F.col("ts_text"))).alias("at"), F.struct("file_path", "line_no").alias("line"),
-    ).where(F.col("at").isNotNull())
-    msg, near = F.col("message"), F.floor(F.col("begin") / tolerance_ms)
-    requests = rows.where(msg.rlike(REQUEST_RECEIVED)).groupBy(
-        "service", "thread", F.regexp_extract(msg, REQUEST_RECEIVED, 2).alias("endpoint"),
-        F.regexp_extract(msg, REQUEST_RECEIVED, 1).alias("method"), F.col("at").alias("begin"),
-    ).agg(F.min("line").alias("request")).withColumn("slot", near)
-    done = rows.where(msg.rlike(TIME_TAKEN)).groupBy(
-        "service", "thread", F.regexp_extract(msg, TIME_TAKEN, 2).alias("endpoint"),
-        F.regexp_extract(msg, TIME_TAKEN, 1).try_cast("bigint").alias("ms"), "at",
-    ).agg(F.min("line").alias("completion"))
+    # Both kinds of line are looked up twice below, so they are parsed once and stored.
+    path = os.path.join(run_dir(parsed.sparkSession, "request_pairs"), "steps")
+    request_steps(parsed).write.parquet(path)
+    steps = parsed.sparkSession.read.parquet(path).where("at is not null")
+    near = F.floor(F.col("begin") / tolerance_ms)
+    requests = steps.where("method is not null").select(
+        "service", "thread", "endpoint", "method", F.col("at").alias("begin"), F.col("line").alias("request")).withColumn("slot", near)
+    done = steps.where("method is null").select("service", "thread", "endpoint", "ms", "at", F.col("line").alias("completion"))
     keys = ["service", "endpoint", "thread"]
     begun = done.select(*keys, "completion", (F.col("at") - F.col("ms")).alias("begin"))
     begun = begun.select(*keys, "completion", F.col("begin").alias("told"), F.explode(F.array(near - 1, near, near + 1)).alias("slot"))

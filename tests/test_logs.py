@@ -75,6 +75,32 @@ def test_iso_times_with_offsets(spark):
     assert out[3].u is None and out[3].o is None and out[4].u is None
 
 
+def test_white_space_is_trimmed_at_both_ends_only(spark):
+    # Made-up bytes; some are not UTF-8.
+    spaces = "\t\r\n\x0b\x85\xa0\u1680\u2003\u2028\u202f\u3000 ".encode()
+    texts = [b"", spaces, spaces + b"a \n b" + spaces, b"\x00a\xef\xbb\xbf ", b" a\xff b\xed\xa0\x80 ", None]
+    rows = spark.createDataFrame([(i, t and bytearray(t)) for i, t in enumerate(texts)], "i int, b binary")
+    trimmed = lg.trim_white(F.col("b").cast("string"))
+    assert [r[0] for r in rows.orderBy("i").select(trimmed).collect()] == ["", "", "a \n b", "\x00a\ufeff", "a\ufffd b\ufffd", None]
+
+
+def test_requests_are_paired_without_parsing_lines_again(spark):
+    # Made-up lines; the last request is written with escapes, and one line has no time.
+    def line(at: str, message: str) -> str:
+        return json.dumps({"@timestamp": at, "message": message, "thread_name": None})
+
+    lines = [
+        line("2024-01-01T00:00:01Z", "Request received: GET /a"), line("2024-01-01T00:00:03Z", "Time Taken : 2000 ms for /a"),
+        line("2024-01-01T00:00:09Z", "Request received: PUT /b").replace("Request", "\\u0052equest"),
+        line("soon", "Request received: GET /c"), line("2024-01-01T00:00:09Z", "Time Taken : " + "9" * 30 + " ms for /d"),
+        "Request received: GET /e", "", None]
+    table = spark.createDataFrame([("logs/n/s/a.log", i, x) for i, x in enumerate(lines)], "file_path string, line_no int, line string")
+    pairs = lg.request_pairs(lg.parse_lines(table))
+    assert "parseJson" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.endpoint, r.method, r.time_taken_ms, r.line_no) for r in pairs.collect()} == {
+        ("/a", "GET", 2000, 0), ("/b", "PUT", None, 2), ("/d", None, None, 4)}
+
+
 def test_column_name_collision_is_refused(spark):
     df = spark.createDataFrame([(1, 2)], "`@a` int, a int")
     with pytest.raises(ValueError):

event_signal_context: match each event with one reading instead of sorting all pairs

Symptom: tasks spilled to disk, 6 MB over 0.06 GB of input, while matching events with CAN readings; one task held up to 514 MB.
Evidence: the join paired an event with every reading of two minutes, and the pairs, each with all columns of the event, were sorted and shuffled again only to keep the last reading of a signal.
Fix: a reading now counts from its time until the same signal is read again, a minute at most, so an event meets one reading of a signal and nothing is grouped after the join. One shuffle by vehicle and minute serves both the look-ahead and the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1634 -> 1046 s, shuffle 6.48 -> 4.86 GB, spill 6.17 -> 0.00 GB, read 1.30 -> 1.29 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 3263 -> 471 MB; at 6 GB of input CPU 7060 -> 4335 s, shuffle 38.87 -> 29.20 GB, spill 25.46 -> 0.00 GB, read 7.76 -> 7.75 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 1283 -> 856 MB; with hot keys, at 1 GB of input CPU 1412 -> 996 s, shuffle 5.84 -> 4.51 GB, spill 3.37 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 3037 -> 471 MB.

@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.text import trim_white
@@ -77,20 +77,23 @@ def event_signal_context(spark: SparkSession, base_dir: str, seconds: int = 60)
         *(F.max(e).alias(e) for e in dv.EVENT_COLUMNS)).where(F.greatest(*dv.EVENT_COLUMNS) == 2)
     log = read_table(spark, base_dir, "trip_log").where("vin is not null and started_at is not null")
     at = F.unix_micros("started_at") + (F.col("timestamp") - 1) * 1_000_000
-    events = severe.join(log.select("trip", "vin", "started_at"), "trip").select(
+    events = severe.join(log.select("trip", "vin", "started_at").distinct(), "trip").select(
         "trip", "timestamp", "vin", F.timestamp_micros(at).alias("event_time"), *dv.EVENT_COLUMNS)
     window = F.expr(f"interval {seconds} seconds")
-    slots = F.array(floor_utc("event_time", seconds), floor_utc("event_time", seconds) - window)
-    wanted = events.withColumn("slot", F.explode(slots))
+    slot = floor_utc("event_time", seconds)
     # Frames are several times smaller than their signals, so those far from any event go before decoding.
+    wanted = events.select(F.col("vin").alias("vehicle_id"), F.explode(F.array(slot, slot - window)).alias("slot"))
     frames = read_table(spark, base_dir, "can_frames").withColumn("slot", floor_utc("ts", seconds)).join(
-        wanted.select(F.col("vin").alias("vehicle_id"), "slot").distinct(), ["vehicle_id", "slot"], "left_semi")
+        wanted.distinct(), ["vehicle_id", "slot"], "left_semi")
+    # A reading counts for events of its own slot and the next, until the signal is read again.
+    slots = F.array(floor_utc("ts", seconds), floor_utc("ts", seconds) + window)
     readings = can.decoded(spark, base_dir, frames.drop("slot")).select(
-        F.col("vehicle_id").alias("vin"), floor_utc("ts", seconds).alias("slot"), "signal", "ts", "raw", "value")
-    near = wanted.join(readings, ["vin", "slot"]).where(
-        (F.col("ts") <= F.col("event_time")) & (F.col("ts") > F.col("event_time") - window))
-    return near.groupBy(*events.columns, "signal").agg(F.max(F.struct("ts", "raw", "value")).alias("last")).select(
-        *events.columns, "signal", F.col("last.ts").alias("read_at"), "last.raw", "last.value")
+        F.col("vehicle_id").alias("vin"), F.explode(slots).alias("slot"), "signal", "ts", "raw", "value").repartition("vin", "slot")
+    in_order = Window.partitionBy("vin", "slot", "signal").orderBy("ts", "raw", "value")
+    lasting = readings.withColumn("until", F.least(F.col("ts") + window, F.lead("ts").over(in_order)))
+    return lasting.join(events.withColumn("slot", slot), ["vin", "slot"]).where(
+        (F.col("ts") <= F.col("event_time")) & (F.col("event_time") < F.col("until"))).select(
+        *events.columns, "signal", F.col("ts").alias("read_at"), "raw", "value")
 
 
 def vehicle_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,6 +138,36 @@ def test_signals_at_events(spark, sf_odd):
     assert got == want != {}
 
 
+def _made_up_events(spark, folder: str) -> None:
+    """One speeding vehicle with repeated rows: events at 12:01:00 and 12:01:30, frames of one signal around them."""
+    def write(name: str, rows: list, schema: str) -> None:
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def frame(clock: str, value: int) -> tuple:
+        return "V1", dt.datetime.fromisoformat(f"2024-01-01T{clock}+00:00"), 5, False, bytearray([value])
+
+    still = (0, "Sunny", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+    samples = [(1, 1, 120, *still), (1, 1, 120, *still), (1, 31, 120, *still), (2, 1, 120, *still), (None, 1, 120, *still), (1, None, 120, *still)]
+    write("telemetry", samples, "trip bigint, timestamp bigint, speed bigint, steering_angle bigint, weather string, "
+          "accel_x double, accel_y double, accel_z double, gyro_x double, gyro_y double, gyro_z double")
+    started = dt.datetime.fromisoformat("2024-01-01T12:01:00+00:00")
+    write("trip_log", [(1, "V1", started), (1, "V1", started), (2, None, started)], "trip bigint, vin string, started_at timestamp")
+    write("can_frames", [
+        frame("12:00:00", 1), frame("12:00:30", 2), frame("12:00:30", 4), frame("12:00:30", 3), frame("12:00:30", 4), frame("12:01:31", 9)],
+        "vehicle_id string, ts timestamp, can_id bigint, is_extended boolean, payload binary")
+    write("can_catalog", [("a.dbc", 'BO_ 5 M: 1 X\n SG_ speed : 0|8@1+ (1,0) [0|0] "" X')], "file_name string, body string")
+
+
+def test_events_take_the_last_reading_in_time_once(spark, tmp_path):
+    _made_up_events(spark, str(tmp_path))
+    got = fleet.event_signal_context(spark, str(tmp_path))
+    # 12:00:30 lies within the minute up to the first event, and exactly a minute before the second.
+    assert [(r.trip, r.timestamp, r.signal, r.raw, r.value) for r in got.collect()] == [(1, 1, "speed", 4, 4.0)]
+    # Each event meets one reading of a signal, so the pairs need no grouping, which would hold them all.
+    above_the_join = got._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above_the_join
+
+
 def _resolutions(base):
     """Resolution times by one pass over all documents in their order."""
     docs = []
